@@ -52,7 +52,7 @@ def order_time_from_text(text: Column) -> Column:
 def run_date_from_source_file(source_file: Column) -> Column:
     """The run date a landing file is named after."""
     digits = F.regexp_extract(source_file, RUN_DATE_IN_PATH, 1)
-    return F.try_to_date(F.nullif(digits, F.lit("")), F.lit("yyyyMMdd"))
+    return F.try_to_date(F.nullif(digits, F.lit("")), "yyyyMMdd")
 
 
 def plain_customer_id(customer_id: Column) -> Column:

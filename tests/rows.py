@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from decimal import Decimal
 import os
 
 import duckdb
@@ -17,6 +18,8 @@ TABLES = ["landing_lines", "order_messages", "customer_updates", "products", "cr
 def _canon(value):
     if value is None or value is pd.NaT or value is pd.NA:
         return None
+    if isinstance(value, Decimal):
+        value = float(value)
     if isinstance(value, float):
         if math.isnan(value):
             return None
@@ -59,8 +62,9 @@ def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
     result = con.sql(sql)
-    frame = result.df()
-    return list(result.columns), canonical_rows(frame)
+    columns = list(result.columns)
+    rows = [tuple(_canon(v) for v in row) for row in result.fetchall()]
+    return columns, sorted(rows, key=repr)
 
 
 def assert_matches_sql(df, data_dir: str, sql: str) -> None:
