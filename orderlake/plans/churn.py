@@ -134,7 +134,7 @@ FROM crm_scores WHERE churn_label IS NOT NULL"""
 
 RFM_FEATURES_AS_OF_SQL = f"""WITH {SILVER_CTE}
 SELECT customer_id,
-       CAST(date_diff('day', CAST(max(invoice_date) AS DATE), DATE '2024-01-01') AS INTEGER) AS recency_days,
+       CAST(date_diff('day', CAST(max(invoice_date) AT TIME ZONE 'UTC' AS DATE), DATE '2024-01-01') AS INTEGER) AS recency_days,
        count(DISTINCT invoice_id) AS frequency,
        {money_sum_sql('revenue')} AS monetary
 FROM silver
@@ -143,7 +143,7 @@ GROUP BY customer_id"""
 
 EXTENDED_FEATURES_SQL = f"""WITH {SILVER_CTE}, {CUTOFF_CTE}
 SELECT i.customer_id,
-       CAST(date_diff('day', CAST(max(i.invoice_date) AS DATE), CAST(any_value(b.cutoff) AS DATE)) AS INTEGER) AS recency_days,
+       CAST(date_diff('day', CAST(max(i.invoice_date) AT TIME ZONE 'UTC' AS DATE), CAST(any_value(b.cutoff) AT TIME ZONE 'UTC' AS DATE)) AS INTEGER) AS recency_days,
        count(DISTINCT i.invoice_id) AS frequency,
        {money_sum_sql('i.revenue')} AS monetary,
        count(DISTINCT p.category) AS categories,

@@ -60,7 +60,7 @@ def money_sum_sql(expr: str) -> str:
 # Per-customer RFM over feature rows, and the churn label joined to it.
 RFM_SELECT = r"""
 SELECT i.customer_id,
-       CAST(date_diff('day', CAST(max(i.invoice_date) AS DATE), CAST(any_value(b.cutoff) AS DATE)) AS INTEGER) AS recency_days,
+       CAST(date_diff('day', CAST(max(i.invoice_date) AT TIME ZONE 'UTC' AS DATE), CAST(any_value(b.cutoff) AT TIME ZONE 'UTC' AS DATE)) AS INTEGER) AS recency_days,
        count(DISTINCT i.invoice_id) AS frequency,
        CAST(SUM(TRY_CAST(i.revenue AS DECIMAL(18,4))) AS DOUBLE) AS monetary
 FROM identified i, bounds b
@@ -76,3 +76,56 @@ labels AS (SELECT rfm.*, CASE WHEN returned.customer_id IS NULL THEN 1 ELSE 0 EN
 
 # Silver, cutoff and labelled customers, ready for a final SELECT.
 LABELLED_CTES = f"{SILVER_CTE}, {CUTOFF_CTE}, {LABELS_CTE}"
+
+# Order messages decoded the way the stream decodes them: a mistyped field reads
+# null, a value that is not a JSON object reads all null.
+PARSED_MESSAGES_CTE = r"""
+msg AS (
+  SELECT *, CASE WHEN coalesce(json_valid(value), false) THEN value END AS checked FROM order_messages
+),
+doc AS (
+  SELECT *, CASE WHEN json_type(checked) = 'OBJECT' THEN checked END AS d FROM msg
+),
+parsed AS (
+  SELECT topic, "partition", "offset", "timestamp", timestampType,
+    json_extract_string(d, '$.Invoice') AS Invoice,
+    json_extract_string(d, '$.StockCode') AS StockCode,
+    json_extract_string(d, '$.Description') AS Description,
+    CASE WHEN json_type(d, '$.Quantity') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract(d, '$.Quantity') AS INTEGER) END AS Quantity,
+    json_extract_string(d, '$.InvoiceDate') AS InvoiceDate,
+    CASE WHEN json_type(d, '$.Price') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract(d, '$.Price') AS DOUBLE) END AS Price,
+    json_extract_string(d, '$."Customer ID"') AS "Customer ID",
+    json_extract_string(d, '$.Country') AS Country,
+    json_extract_string(d, '$.Channel') AS Channel
+  FROM doc
+),
+messages AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(InvoiceDate, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN try_strptime(InvoiceDate, '%Y-%m-%d %H:%M:%S') AT TIME ZONE 'UTC' END AS invoice_date,
+    Quantity * Price AS revenue
+  FROM parsed
+)"""
+
+# The type-2 customer dimension built from the change feed.
+DIM_CUSTOMER_CTE = r"""
+changes AS (SELECT DISTINCT * FROM customer_updates WHERE country IS NOT NULL),
+seq AS (
+  SELECT customer_id, change_id, updated_at, trim(country) AS country, lower(trim(country)) AS norm,
+         lag(lower(trim(country))) OVER (PARTITION BY customer_id ORDER BY updated_at, change_id) AS prev
+  FROM changes
+),
+opening AS (SELECT * FROM seq WHERE prev IS NULL OR prev <> norm),
+dim AS (
+  SELECT customer_id, CAST(row_number() OVER w AS INTEGER) AS version, country,
+         updated_at AS valid_from, lead(updated_at) OVER w AS valid_to, lead(1) OVER w IS NULL AS is_current
+  FROM opening
+  WINDOW w AS (PARTITION BY customer_id ORDER BY updated_at, change_id)
+)"""
+
+
+def utc_date_sql(expr: str) -> str:
+    """DuckDB: the UTC calendar date of a timestamp with time zone."""
+    return f"CAST(({expr}) AT TIME ZONE 'UTC' AS DATE)"
