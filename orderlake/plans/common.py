@@ -22,26 +22,36 @@ def silver(spark: SparkSession, data_dir: str, ingested_at=RUN_TIME) -> DataFram
     return conform_transactions(read_landing(spark, data_dir), ingested_at)
 
 
-# The same silver table written for DuckDB, used by the reference SQL of the jobs.
-SILVER_CTE = r"""
-silver AS (
+def silver_cte_sql(source: str = "landing_lines", extra: str = "", name: str = "silver") -> str:
+    """The silver table written for DuckDB over ``source``, carrying ``extra``
+    source columns after the silver ones; used by the reference SQL of the jobs."""
+    quantity = "CASE WHEN regexp_full_match(quantity, '[+-]?[0-9]+') THEN TRY_CAST(quantity AS INTEGER) END"
+    price = r"CASE WHEN regexp_full_match(price, '[+-]?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(price AS DOUBLE) END"
+    extra = f", {extra}" if extra else ""
+    return f"""
+{name} AS (
   SELECT
     invoice AS invoice_id,
     stock_code AS product_id,
     description,
-    CASE WHEN regexp_full_match(quantity, '[+-]?[0-9]+') THEN TRY_CAST(quantity AS INTEGER) END AS quantity,
-    CASE WHEN regexp_full_match(invoice_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    {quantity} AS quantity,
+    CASE WHEN regexp_full_match(invoice_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
          THEN try_strptime(invoice_date, '%Y-%m-%d %H:%M:%S') AT TIME ZONE 'UTC' END AS invoice_date,
-    CASE WHEN regexp_full_match(price, '[+-]?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(price AS DOUBLE) END AS price,
+    {price} AS price,
     customer_id,
     country,
     TIMESTAMPTZ '2024-01-01 00:00:00+00' AS ingested_at,
-    (CASE WHEN regexp_full_match(quantity, '[+-]?[0-9]+') THEN TRY_CAST(quantity AS INTEGER) END)
-      * (CASE WHEN regexp_full_match(price, '[+-]?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(price AS DOUBLE) END) AS revenue
-  FROM landing_lines
+    ({quantity}) * ({price}) AS revenue{extra}
+  FROM {source}
   WHERE invoice IS NOT NULL
 )"""
 
+
+SILVER_CTE = silver_cte_sql()
+
+# DuckDB: the run date a landing file is named after.
+RUN_DATE_SQL = r"CAST(strptime(regexp_extract(source_file, 'lines_([0-9]{8})\.csv$', 1), '%Y%m%d') AS DATE)"
+
 CUTOFF_CTE = r"""
 identified AS (SELECT * FROM silver WHERE customer_id IS NOT NULL),
 bounds AS (

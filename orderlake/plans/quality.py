@@ -115,7 +115,7 @@ def _rule_counts_sql(group: str | None) -> str:
   FROM ({{source}}) src{tail}"""
 
 
-def _rules_sql(group: str | None, source: str = "SELECT * FROM landing_lines") -> str:
+def rules_sql(group: str | None, source: str = "SELECT * FROM landing_lines") -> str:
     keys = f"{group}, " if group else ""
     parts = []
     rules = [("expect_column_values_to_not_be_null", "invoice", "Invoice", "n", "b0", "1"),
@@ -133,24 +133,24 @@ FROM counts""")
     return f"WITH counts AS ({counts}),\nrules AS (" + "\nUNION ALL\n".join(parts) + ")"
 
 
-EXPECT_NOT_NULL_SQL = f"""{_rules_sql(None)}
+EXPECT_NOT_NULL_SQL = f"""{rules_sql(None)}
 SELECT "column", CAST(mostly AS DOUBLE) AS mostly, element_count, unexpected_count, success
 FROM rules WHERE rule = 'expect_column_values_to_not_be_null'"""
 
-EXPECT_INTEGER_TYPE_SQL = f"""{_rules_sql(None)}
+EXPECT_INTEGER_TYPE_SQL = f"""{rules_sql(None)}
 SELECT "column", element_count, unexpected_count, success FROM rules WHERE "column" = 'quantity'"""
 
-EXPECT_PRICE_RANGE_SQL = f"""{_rules_sql(None)}
+EXPECT_PRICE_RANGE_SQL = f"""{rules_sql(None)}
 SELECT "column", element_count, null_count, unexpected_count, success FROM rules WHERE "column" = 'price'"""
 
-LANDING_QUALITY_GATE_SQL = f"""{_rules_sql(None)}
+LANDING_QUALITY_GATE_SQL = f"""{rules_sql(None)}
 SELECT rule, "column", element_count, unexpected_count, success, bool_and(success) OVER () AS passed
 FROM rules"""
 
-VALIDATE_LANDING_SQL = f"""{_rules_sql("source_file")}
+VALIDATE_LANDING_SQL = f"""{rules_sql("source_file")}
 SELECT source_file, rule, "column", element_count, unexpected_count, success FROM rules"""
 
-GATE_ALL_DROPS_SQL = f"""{_rules_sql("run_date", '''SELECT *, CAST(strptime(regexp_extract(source_file, 'lines_([0-9]{8})\\.csv$', 1), '%Y%m%d') AS DATE) AS run_date FROM landing_lines''')}
+GATE_ALL_DROPS_SQL = f"""{rules_sql("run_date", '''SELECT *, CAST(strptime(regexp_extract(source_file, 'lines_([0-9]{8})\\.csv$', 1), '%Y%m%d') AS DATE) AS run_date FROM landing_lines''')}
 SELECT run_date, any_value(element_count) AS rows, bool_and(success) AS passed,
        list_sort(coalesce(list(header) FILTER (WHERE NOT success), [])) AS failed_columns
 FROM rules GROUP BY run_date"""
