@@ -13,9 +13,10 @@ from orderlake.operators import marts
 from orderlake.operators.conform import deduplicate_silver as dedupe
 from orderlake.operators.masking import mask_customer_pii as mask
 from orderlake.operators.scd2 import dim_customer_scd2 as build_dim_customer
-from orderlake.operators.scd2 import latest_per_key
+from orderlake.operators.scd2 import apply_change_batch, latest_per_key
 from orderlake.plans.common import (
     DIM_CUSTOMER_CTE,
+    RUN_TIME,
     SILVER_CTE,
     money_sum_sql,
     silver,
@@ -100,6 +101,66 @@ def customer_master_merge(spark: SparkSession, data_dir: str, split_at: dt.datet
     return read_stored(spark, write_version(merged, f"{folder}/v2"))
 
 
+def dim_customer_scd2_incremental(spark: SparkSession, data_dir: str,
+                                  folder: str | None = None) -> DataFrame:
+    """Maintain the customer dimension by applying the change feed in monthly
+    batches (by UTC month of extraction), oldest first. After every batch the
+    dimension and its change log are stored as a new version and read back, so
+    each month is a short plan over stored tables. The loop runs over calendar
+    months, never over rows."""
+    changes = _changes(spark, data_dir)
+    folder = folder or run_folder(spark, "dim_customer")
+    month = F.date_trunc("month", F.col("extracted_at"))
+    months = [r[0] for r in changes.select(month.alias("m")).distinct().orderBy("m").collect()]
+    dimension = history = None
+    for i, start in enumerate(months):
+        batch = changes.where(month == F.lit(start))
+        dimension, history = apply_change_batch(dimension, history, batch)
+        dimension = read_stored(spark, write_version(dimension, f"{folder}/dim/v{i:04d}"))
+        history = read_stored(spark, write_version(history, f"{folder}/history/v{i:04d}"))
+    if dimension is None:
+        return build_dim_customer(changes)
+    return dimension
+
+
+GOLD_TABLES = ("fact_orders", "dim_customer", "dim_product", "daily_sales", "monthly_sales",
+               "customer_value", "product_performance")
+
+
+def gold_refresh(spark: SparkSession, data_dir: str, ingested_at: dt.datetime = RUN_TIME,
+                 folder: str | None = None) -> DataFrame:
+    """Nightly rebuild of the gold layer from one stored copy of silver.
+
+    Silver is conformed once and stored, then every mart reads that table. All
+    marts of a run are written into one version folder, so readers switch from
+    one night's gold layer to the next at once. Returns one row per table with
+    its row count and location."""
+    use_utc(spark)
+    folder = folder or run_folder(spark, "gold")
+    silver_path = write_version(silver(spark, data_dir, ingested_at), f"{folder}/silver")
+    tx = read_stored(spark, silver_path)
+    dim_customer = build_dim_customer(_changes(spark, data_dir))
+    dim_path = write_version(dim_customer, f"{folder}/gold/dim_customer")
+    catalog = read_table(spark, data_dir, "products")
+    marts_by_name = {
+        "fact_orders": marts.fact_orders(tx, read_stored(spark, dim_path)),
+        "dim_product": marts.dim_product(tx, catalog),
+        "daily_sales": marts.sales_by_period(tx, "day"),
+        "monthly_sales": marts.sales_by_period(tx, "month"),
+        "customer_value": marts.customer_value(tx),
+        "product_performance": marts.product_performance(tx),
+    }
+    for name, frame in marts_by_name.items():
+        write_version(frame, f"{folder}/gold/{name}")
+    counts = None
+    for name in GOLD_TABLES:
+        path = f"{folder}/gold/{name}"
+        count = read_stored(spark, path).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table"), "rows", F.lit(path).alias("path"))
+        counts = count if counts is None else counts.unionByName(count)
+    return counts
+
+
 # Reference SQL (DuckDB).
 
 _MONEY = money_sum_sql("revenue")
@@ -179,3 +240,5 @@ CUSTOMER_MASTER_MERGE_SQL = """SELECT change_id, customer_id, full_name, email,
 FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC, change_id DESC) AS rn
       FROM (SELECT DISTINCT * FROM customer_updates) c) r
 WHERE rn = 1"""
+
+DIM_CUSTOMER_SCD2_INCREMENTAL_SQL = DIM_CUSTOMER_SCD2_SQL
