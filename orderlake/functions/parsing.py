@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 # A number in plain decimal notation: optional sign, digits, optional fraction.
 DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-# The one order-time layout the source system writes.
+# The one order-time layout the source system writes, and its shape.
 ORDER_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+ORDER_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 # Landing files are named lines_YYYYMMDD.csv after their run date.
 RUN_DATE_IN_PATH = r"lines_([0-9]{8})\.csv$"
 
@@ -45,8 +46,10 @@ def decimal_from_text(text: Column) -> Column:
 
 
 def order_time_from_text(text: Column) -> Column:
-    """Order time text read in the session clock (UTC); other layouts give null."""
-    return F.try_to_timestamp(text, F.lit(ORDER_TIME_FORMAT))
+    """Order time text read in the session clock (UTC); other layouts give null.
+    A shape test runs first: it is far cheaper than a failed parse, which
+    matters when free text such as a description is tested for being a time."""
+    return F.when(text.rlike(ORDER_TIME_SHAPE), F.try_to_timestamp(text, F.lit(ORDER_TIME_FORMAT)))
 
 
 def run_date_from_source_file(source_file: Column) -> Column:

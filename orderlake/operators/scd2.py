@@ -48,26 +48,19 @@ def latest_per_key(changes: DataFrame, key: str, order_by: list[str]) -> DataFra
     return latest.select("row.*")
 
 
-def change_log(changes: DataFrame) -> DataFrame:
-    """The part of the change feed the dimension depends on, one row per change."""
-    return changes.select("customer_id", "change_id", "updated_at", "country").dropDuplicates()
-
-
-def apply_change_batch(dimension: DataFrame | None, history: DataFrame | None,
-                       batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+def apply_change_batch(dimension: DataFrame | None, known_changes: DataFrame,
+                       batch: DataFrame) -> DataFrame:
     """Merge one batch of changes into a stored dimension.
 
-    ``history`` is the change log behind the stored dimension. The customers the
-    batch touches are rebuilt from their whole history plus the batch, so a
-    change captured late is slotted in by ``updated_at`` and re-sequences the
-    versions exactly as a full rebuild would; other customers keep their rows.
-    Reapplying a batch adds nothing to the history and rebuilds the same rows.
-    Returns the new (dimension, history)."""
-    incoming = change_log(batch)
-    merged_history = incoming if history is None else history.unionByName(incoming).dropDuplicates()
-    touched = incoming.select("customer_id").distinct()
-    rebuilt = dim_customer_scd2(merged_history.join(touched, "customer_id", "left_semi"))
+    ``known_changes`` is every change received up to and including this batch
+    (the retained change feed). The customers the batch touches are rebuilt from
+    their known changes, so a change captured late is slotted in by
+    ``updated_at`` and re-sequences the versions exactly as a full rebuild
+    would; other customers keep their stored rows. Reapplying a batch rebuilds
+    the same rows, so it changes nothing."""
+    touched = batch.select("customer_id").distinct()
+    rebuilt = dim_customer_scd2(known_changes.join(touched, "customer_id", "left_semi"))
     if dimension is None:
-        return rebuilt, merged_history
+        return rebuilt.select(*DIM_COLUMNS)
     kept = dimension.join(touched, "customer_id", "left_anti").select(*DIM_COLUMNS)
-    return kept.unionByName(rebuilt.select(*DIM_COLUMNS)), merged_history
+    return kept.unionByName(rebuilt.select(*DIM_COLUMNS))

@@ -105,19 +105,20 @@ def dim_customer_scd2_incremental(spark: SparkSession, data_dir: str,
                                   folder: str | None = None) -> DataFrame:
     """Maintain the customer dimension by applying the change feed in monthly
     batches (by UTC month of extraction), oldest first. After every batch the
-    dimension and its change log are stored as a new version and read back, so
-    each month is a short plan over stored tables. The loop runs over calendar
-    months, never over rows."""
+    dimension is stored as a new version and read back, so each month is a
+    short plan over stored tables; the change feed itself is retained, so it
+    serves as the history late changes are slotted into. The loop runs over
+    calendar months, never over rows."""
     changes = _changes(spark, data_dir)
     folder = folder or run_folder(spark, "dim_customer")
     month = F.date_trunc("month", F.col("extracted_at"))
     months = [r[0] for r in changes.select(month.alias("m")).distinct().orderBy("m").collect()]
-    dimension = history = None
+    dimension = None
     for i, start in enumerate(months):
         batch = changes.where(month == F.lit(start))
-        dimension, history = apply_change_batch(dimension, history, batch)
-        dimension = read_stored(spark, write_version(dimension, f"{folder}/dim/v{i:04d}"))
-        history = read_stored(spark, write_version(history, f"{folder}/history/v{i:04d}"))
+        known = changes.where(month <= F.lit(start))
+        dimension = apply_change_batch(dimension, known, batch)
+        dimension = read_stored(spark, write_version(dimension, f"{folder}/v{i:04d}"))
     if dimension is None:
         return build_dim_customer(changes)
     return dimension
