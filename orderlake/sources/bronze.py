@@ -20,21 +20,15 @@ def utc_today() -> dt.date:
     return dt.datetime.now(dt.timezone.utc).date()
 
 
-# Writers per partition value: each date is spread over at most this many tasks
-# (and files), so a date holding a large share of the rows is still written in
-# parallel, while a small date stays in few files.
-WRITERS_PER_PARTITION = 8
-
-
 def replace_partitions(df: DataFrame, path: str, partition: str = PARTITION) -> None:
     """Write ``df`` partitioned by ``partition``, replacing only the partitions it
     holds; the others stay as they were. Output is committed per job, so a lost
     executor's tasks are retried without leaving partial partitions behind.
 
-    Rows are spread by the partition value plus a salt taken from a hash of the
-    row itself, so a retried task receives exactly the same rows."""
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(WRITERS_PER_PARTITION))
-    (df.repartition(F.col(partition), salt)
+    The rows are rebalanced on the partition column first: adaptive execution
+    then splits a partition value holding a large share of the rows over several
+    writers and packs small values together, so files come out evenly sized."""
+    (df.hint("rebalance", partition)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition)

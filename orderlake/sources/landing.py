@@ -30,10 +30,10 @@ def with_run_date(landing: DataFrame) -> DataFrame:
 def drop_for(landing: DataFrame, run_date: dt.date | str | Column) -> DataFrame:
     """The lines of one run date's drop (all files named after that date)."""
     if isinstance(run_date, Column):
-        wanted = run_date
-    else:
-        wanted = F.lit(dt.date.fromisoformat(str(run_date)))
-    return landing.where(run_date_from_source_file(F.col("source_file")) == wanted)
+        return landing.where(run_date_from_source_file(F.col("source_file")) == run_date)
+    day = dt.date.fromisoformat(str(run_date))
+    # A suffix test on the file name; unlike the parsed date it reaches the scan.
+    return landing.where(F.col("source_file").endswith(f"lines_{day:%Y%m%d}.csv"))
 
 
 def read_landing_csv(spark: SparkSession, path: str) -> DataFrame:
