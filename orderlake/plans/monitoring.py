@@ -27,7 +27,8 @@ LIVE_START = dt.date(2023, 3, 1)
 
 
 def parsed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every captured order message decoded as the live stream decodes it."""
+    """Every captured order message decoded as the live stream decodes it: broker
+    metadata, the nine message fields, the parsed order time and revenue."""
     use_utc(spark)
     return parse_order_messages(read_table(spark, data_dir, "order_messages"))
 
@@ -72,6 +73,8 @@ def publish_order_messages(spark: SparkSession, data_dir: str, target: str | Non
 
 # Reference SQL (DuckDB).
 
+PARSED_MESSAGES_SQL = f"WITH {PARSED_MESSAGES_CTE} SELECT * FROM messages"
+
 ORDER_TOTALS_EXACT_SQL = f"""WITH {PARSED_MESSAGES_CTE}
 SELECT count(DISTINCT Invoice) AS total_orders, {money_sum_sql('revenue')} AS total_revenue,
        CAST(sum(Quantity) AS BIGINT) AS total_items_sold
