@@ -39,8 +39,16 @@ def churn_cutoff(silver: DataFrame, holdout_days: int = HOLDOUT_DAYS,
 
 
 def cutoff_of(silver: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> Column:
-    """The churn cutoff as a scalar subquery, so plans stay lazy and need no join."""
-    return churn_cutoff(silver, holdout_days).select("cutoff").scalar()
+    """The churn cutoff as a literal.
+
+    One small aggregate finds it and a single number (epoch microseconds, so no
+    client time zone can shift it) reaches the driver; the feature plans then
+    carry a constant instead of re-running the aggregate wherever the cutoff
+    appears. Null when there is no identified dated row."""
+    micros = churn_cutoff(silver, holdout_days).select(F.unix_micros("cutoff")).first()[0]
+    if micros is None:
+        return F.lit(None).cast("timestamp")
+    return F.timestamp_micros(F.lit(micros))
 
 
 def window_of(invoice_date: Column, cutoff: Column, horizon_days: int) -> Column:
