@@ -79,8 +79,8 @@ def sales_by_period(silver: DataFrame, grain: str = "day") -> DataFrame:
     period before and the change from it.
 
     The previous period is matched by date arithmetic (a day or a month back),
-    not by row order, so a gap reads null. The per-period table is small after
-    aggregation; the self-join on the shifted period needs no global window."""
+    not by row order, so a gap reads null. Silver is scanned once; the pairing
+    with the previous period happens on the small per-period table."""
     if grain not in GRAINS:
         raise ValueError(f"grain must be one of {sorted(GRAINS)}")
     dated = silver.where(F.col("invoice_date").isNotNull())
@@ -97,8 +97,21 @@ def sales_by_period(silver: DataFrame, grain: str = "day") -> DataFrame:
         following = F.date_add("period", 1)
     else:
         following = F.add_months("period", 1)
-    previous = per_period.select(following.alias("period"), F.col("revenue").alias("prev_revenue"))
-    return per_period.join(previous, "period", "left").select(
+    # Each period emits its own row and a carrier of its revenue into the next
+    # period; one small aggregate then pairs them without rescanning silver.
+    own = F.struct(F.col("period"), F.col("orders"), F.col("units"), F.col("revenue"),
+                   F.lit(None).cast("double").alias("prev_revenue"), F.lit(True).alias("own"))
+    carrier = F.struct(following.alias("period"), F.lit(None).cast("bigint").alias("orders"),
+                       F.lit(None).cast("bigint").alias("units"), F.lit(None).cast("double").alias("revenue"),
+                       F.col("revenue").alias("prev_revenue"), F.lit(False).alias("own"))
+    paired = per_period.select(F.inline(F.array(own, carrier))).groupBy("period").agg(
+        F.max("own").alias("own"),
+        F.max("orders").alias("orders"),
+        F.max("units").alias("units"),
+        F.max("revenue").alias("revenue"),
+        F.max("prev_revenue").alias("prev_revenue"),
+    ).where("own")
+    return paired.select(
         "period", "orders", "units", "revenue", "prev_revenue",
         (F.col("revenue") - F.col("prev_revenue")).alias("revenue_change"),
     )

@@ -11,14 +11,16 @@ DIM_COLUMNS = ["customer_id", "version", "country", "valid_from", "valid_to", "i
 def dim_customer_scd2(changes: DataFrame) -> DataFrame:
     """Type-2 customer dimension keyed by (customer_id, version).
 
-    Identical repeated change rows count once and changes without a country are
-    ignored. Per customer, changes are ordered by ``updated_at`` then
-    ``change_id``; a change opens a new version when its country, trimmed and
-    compared without case, differs from the previous change's. Validity is
-    half-open ``[valid_from, valid_to)`` and only the last version is current.
+    Changes without a country are ignored. Per customer, changes are ordered by
+    ``updated_at`` then ``change_id``; a change opens a new version when its
+    country, trimmed and compared without case, differs from the previous
+    change's. Validity is half-open ``[valid_from, valid_to)`` and only the last
+    version is current. An identical repeated change sits next to its copy with
+    the same country, so it never opens a version: repeats count once without a
+    separate de-duplication shuffle.
 
-    The window is partitioned by customer, and both windows share one sort."""
-    distinct = changes.dropDuplicates().where(F.col("country").isNotNull())
+    One shuffle by customer; both windows share its sort."""
+    distinct = changes.where(F.col("country").isNotNull())
     ordered = Window.partitionBy("customer_id").orderBy("updated_at", "change_id")
     normalized = F.lower(F.trim(F.col("country")))
     opening = (

@@ -90,7 +90,9 @@ def customer_master_merge(spark: SparkSession, data_dir: str, split_at: dt.datet
     """Golden customer records: the master holds each customer's last change
     before ``split_at``; the last change of each customer since then is merged
     into it by customer id, and the merged master is stored as a new version."""
-    changes = _changes(spark, data_dir).dropDuplicates()
+    # Identical repeated changes need no de-duplication: a copy can never change
+    # which row is the last of its customer.
+    changes = _changes(spark, data_dir)
     order = ["updated_at", "change_id"]
     folder = folder or run_folder(spark, "customer_master")
     master_path = write_version(
