@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 DIM_COLUMNS = ["customer_id", "version", "country", "valid_from", "valid_to", "is_current"]
 
 
-def dim_customer_scd2(changes: DataFrame) -> DataFrame:
+# Width of the time buckets a customer's changes are ranked in. Buckets are
+# ranges of the change order, so per-bucket results stitch together exactly.
+BUCKET_SECONDS = 3600
+
+
+def dim_customer_scd2(changes: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Type-2 customer dimension keyed by (customer_id, version).
 
     Changes without a country are ignored. Per customer, changes are ordered by
@@ -16,26 +21,52 @@ def dim_customer_scd2(changes: DataFrame) -> DataFrame:
     country, trimmed and compared without case, differs from the previous
     change's. Validity is half-open ``[valid_from, valid_to)`` and only the last
     version is current. An identical repeated change sits next to its copy with
-    the same country, so it never opens a version: repeats count once without a
-    separate de-duplication shuffle.
+    the same country, so it never opens a version.
 
-    One shuffle by customer; both windows share its sort."""
-    distinct = changes.where(F.col("country").isNotNull())
-    ordered = Window.partitionBy("customer_id").orderBy("updated_at", "change_id")
-    normalized = F.lower(F.trim(F.col("country")))
-    opening = (
-        distinct.select("customer_id", "change_id", "updated_at",
-                        F.trim(F.col("country")).alias("country"), normalized.alias("normalized"))
-        .withColumn("previous", F.lag("normalized").over(ordered))
-        .where(F.col("previous").isNull() | (F.col("previous") != F.col("normalized")))
+    Skew-safe: no window holds all of one customer's changes. Changes are
+    ranked inside (customer, time bucket) partitions, and the few facts that
+    cross a bucket boundary (the country before the bucket, the number of
+    versions opened in earlier buckets, the start of the next version) come from
+    small per-bucket tables. A customer with a third of all changes is spread
+    over as many tasks as it has active hours."""
+    bucket = F.floor(F.unix_micros("updated_at") / F.lit(bucket_seconds * 1_000_000)).cast("bigint")
+    rows = changes.where(F.col("country").isNotNull()).select(
+        "customer_id", "change_id", "updated_at",
+        F.trim(F.col("country")).alias("country"),
+        F.lower(F.trim(F.col("country"))).alias("normalized"),
+        bucket.alias("bucket"),
+    )
+    in_bucket = Window.partitionBy("customer_id", "bucket").orderBy("updated_at", "change_id")
+    across = Window.partitionBy("customer_id").orderBy("bucket")
+    ranked = rows.withColumn("local_previous", F.lag("normalized").over(in_bucket)) \
+        .withColumn("position", F.row_number().over(in_bucket))
+    # The country each bucket ends with, handed to the next bucket.
+    bucket_ends = ranked.groupBy("customer_id", "bucket").agg(
+        F.max_by("normalized", F.struct("updated_at", "change_id")).alias("last_normalized"))
+    handed = bucket_ends.select(
+        "customer_id", "bucket", F.lag("last_normalized").over(across).alias("bucket_previous"))
+    previous = F.when(F.col("position") == 1, F.col("bucket_previous")).otherwise(F.col("local_previous"))
+    opening = ranked.join(handed, ["customer_id", "bucket"]) \
+        .where(previous.isNull() | (previous != F.col("normalized")))
+    # Versions opened before each bucket, and where the next bucket's first version starts.
+    opened = opening.groupBy("customer_id", "bucket").agg(
+        F.count(F.lit(1)).alias("opened"),
+        F.min("updated_at").alias("first_opened_at"))
+    offsets = opened.select(
+        "customer_id", "bucket",
+        (F.sum("opened").over(across) - F.col("opened")).alias("opened_before"),
+        F.lead("first_opened_at").over(across).alias("next_bucket_start"),
+        F.lead("opened").over(across).isNull().alias("last_bucket"),
     )
-    return opening.select(
+    numbered = opening.join(offsets, ["customer_id", "bucket"])
+    next_start = F.lead("updated_at").over(in_bucket)
+    return numbered.select(
         "customer_id",
-        F.row_number().over(ordered).cast("int").alias("version"),
+        (F.col("opened_before") + F.row_number().over(in_bucket)).cast("int").alias("version"),
         "country",
         F.col("updated_at").alias("valid_from"),
-        F.lead("updated_at").over(ordered).alias("valid_to"),
-        F.lead(F.lit(True)).over(ordered).isNull().alias("is_current"),
+        F.coalesce(next_start, F.col("next_bucket_start")).alias("valid_to"),
+        (next_start.isNull() & F.col("last_bucket")).alias("is_current"),
     )
 
 
