@@ -172,3 +172,25 @@ def order_totals(orders: DataFrame, invoice_col: str = "invoice_id", quantity_co
         money_sum(F.col("revenue")).alias("total_revenue"),
         F.sum(quantity_col).cast("bigint").alias("total_items_sold"),
     )
+
+
+def cohort_retention(silver: DataFrame) -> DataFrame:
+    """Monthly acquisition cohorts and how many of their customers are active in
+    each later month.
+
+    A customer's cohort is the UTC month of its first dated identified line;
+    any dated line, refunds included, makes it active in a month. Lines are
+    first reduced to distinct (customer, month) pairs, so even the largest
+    account contributes one row per month before anything is joined."""
+    month = F.trunc(F.to_date("invoice_date"), "month")
+    active = (silver.where(F.col("customer_id").isNotNull() & F.col("invoice_date").isNotNull())
+              .select("customer_id", month.alias("active_month")).distinct())
+    cohorts = active.groupBy("customer_id").agg(F.min("active_month").alias("cohort_month"))
+    months_since = F.months_between("active_month", "cohort_month").cast("int")
+    counts = active.join(cohorts, "customer_id").groupBy("cohort_month", months_since.alias("months_since")) \
+        .agg(F.count(F.lit(1)).alias("customers"))
+    sizes = counts.where(F.col("months_since") == 0).select("cohort_month", F.col("customers").alias("cohort_size"))
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "customers", "cohort_size",
+        (F.col("customers") / F.col("cohort_size")).alias("retention"),
+    )

@@ -70,6 +70,11 @@ def product_performance(spark: SparkSession, data_dir: str, k: int = 20) -> Data
     return marts.product_performance(silver(spark, data_dir), k)
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each monthly acquisition cohort active in every later month."""
+    return marts.cohort_retention(silver(spark, data_dir))
+
+
 def deduplicate_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver with exact repeats and re-sent lines removed."""
     return dedupe(silver(spark, data_dir))
@@ -245,3 +250,18 @@ FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_at
 WHERE rn = 1"""
 
 DIM_CUSTOMER_SCD2_INCREMENTAL_SQL = DIM_CUSTOMER_SCD2_SQL
+
+COHORT_RETENTION_SQL = f"""WITH {SILVER_CTE},
+active AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', {utc_date_sql('invoice_date')}) AS DATE) AS active_month
+  FROM silver WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL
+),
+cohorts AS (SELECT customer_id, min(active_month) AS cohort_month FROM active GROUP BY customer_id),
+counts AS (
+  SELECT c.cohort_month,
+         CAST((year(a.active_month) - year(c.cohort_month)) * 12 + month(a.active_month) - month(c.cohort_month) AS INTEGER) AS months_since,
+         count(*) AS customers
+  FROM active a JOIN cohorts c USING (customer_id) GROUP BY 1, 2
+)
+SELECT c.cohort_month, c.months_since, c.customers, s.customers AS cohort_size, c.customers / s.customers AS retention
+FROM counts c JOIN counts s ON s.cohort_month = c.cohort_month AND s.months_since = 0"""

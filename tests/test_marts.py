@@ -12,6 +12,7 @@ CASES = [
     (gold.daily_sales, gold.DAILY_SALES_SQL),
     (gold.monthly_sales, gold.MONTHLY_SALES_SQL),
     (gold.customer_value, gold.CUSTOMER_VALUE_SQL),
+    (gold.cohort_retention, gold.COHORT_RETENTION_SQL),
     (gold.product_performance, gold.PRODUCT_PERFORMANCE_SQL),
     (gold.deduplicate_silver, gold.DEDUPLICATE_SILVER_SQL),
     (gold.mask_customer_pii, gold.MASK_CUSTOMER_PII_SQL),
