@@ -6,7 +6,6 @@ every later scoring job apply the same preparation."""
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier

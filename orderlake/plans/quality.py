@@ -4,7 +4,6 @@ type inference and schema drift."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlake.operators import quality as q
 from orderlake.operators.drift import infer_types, schema_drift
