@@ -63,17 +63,17 @@ def append_table(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parq
 
 
 def check_merge_keys(source: DataFrame, keys: list[str]) -> None:
-    """Refuse a merge source with a null or repeated key. One aggregate over the
-    source; only the offending count reaches the driver."""
+    """Refuse a merge source with a null or repeated key. One grouped count over
+    the source; at most one offending key reaches the driver."""
     any_null = F.lit(False)
     for key in keys:
         any_null = any_null | F.col(key).isNull()
-    nulls = source.where(any_null).limit(1).count()
-    if nulls:
-        raise MergeKeyError(f"merge source has a null key in {keys}")
-    repeated = source.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count()
-    if repeated:
-        raise MergeKeyError(f"merge source repeats a key of {keys}")
+    offending = (source.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+                 .where(any_null | (F.col("rows") > 1)).limit(1).collect())
+    if offending:
+        row = offending[0]
+        problem = "a null key" if any(row[k] is None for k in keys) else "a repeated key"
+        raise MergeKeyError(f"merge source has {problem} in {keys}")
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: list[str], check: bool = True) -> DataFrame:

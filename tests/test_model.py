@@ -202,3 +202,23 @@ def test_push_with_missing_model_fails_before_writing(spark, sf001, scratch):
         jobs.push_churn_scores(spark, sf001, model_path=f"{scratch}/absent", folder=f"{scratch}/crm")
     import os
     assert not os.path.exists(f"{scratch}/crm")
+
+
+def test_report_reproduces_published_figures(spark):
+    from orderlake.ml.report import classification_report
+    pairs = [(0, 0)] * 211 + [(0, 1)] * 117 + [(1, 0)] * 113 + [(1, 1)] * 568
+    report = {r["label"]: r for r in classification_report(
+        spark.createDataFrame(pairs, "y int, p int"), "y", "p").collect()}
+    rounded = {k: (round(r["precision"], 2), round(r["recall"], 2), round(r["f1"], 2), r["support"])
+               for k, r in report.items()}
+    assert rounded["0"] == (0.65, 0.64, 0.65, 328)
+    assert rounded["1"] == (0.83, 0.83, 0.83, 681)
+    assert rounded["accuracy"][:3] == (0.77, 0.77, 0.77) and rounded["accuracy"][3] == 1009
+    assert rounded["macro avg"][2] == 0.74 and rounded["weighted avg"][2] == 0.77
+
+
+def test_report_with_an_empty_class_reads_zero(spark):
+    from orderlake.ml.report import classification_report
+    report = {r["label"]: r for r in classification_report(
+        spark.createDataFrame([(1, 1), (1, 1)], "y int, p int"), "y", "p").collect()}
+    assert report["0"]["precision"] == 0.0 and report["0"]["f1"] == 0.0 and report["accuracy"]["f1"] == 1.0
