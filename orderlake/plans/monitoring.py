@@ -20,28 +20,30 @@ from orderlake.plans.common import (
 )
 from orderlake.session import run_folder, use_utc
 from orderlake.sources.landing import read_landing, read_table, with_run_date
-from orderlake.sources.messages import encode_order_messages, parse_order_messages, publish_order_messages as publish
+from orderlake.sources.messages import encode_order_messages
+from orderlake.sources.messages import parse_order_messages as decode_messages
+from orderlake.sources.messages import publish_order_messages as publish
 
 # Live orders are published from this date on; earlier days have no live side.
 LIVE_START = dt.date(2023, 3, 1)
 
 
-def parsed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every captured order message decoded as the live stream decodes it: broker
     metadata, the nine message fields, the parsed order time and revenue."""
     use_utc(spark)
-    return parse_order_messages(read_table(spark, data_dir, "order_messages"))
+    return decode_messages(read_table(spark, data_dir, "order_messages"))
 
 
 def order_totals_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live order totals over all captured messages with an exact invoice count."""
-    return order_totals(parsed_messages(spark, data_dir), "Invoice", "Quantity", exact=True)
+    return order_totals(parse_order_messages(spark, data_dir), "Invoice", "Quantity", exact=True)
 
 
 def reconcile_live_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily live counts and revenue from the topic against batch values from silver."""
     since = F.to_date("invoice_date") >= F.lit(LIVE_START)
-    live_lines = parsed_messages(spark, data_dir).where(
+    live_lines = parse_order_messages(spark, data_dir).where(
         F.col("Invoice").isNotNull() & F.col("invoice_date").isNotNull() & since)
     batch_lines = silver(spark, data_dir).where(since)
     return monitoring.reconcile(
@@ -52,7 +54,7 @@ def reconcile_live_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per broker day that arrived more than two minutes after the order."""
-    return monitoring.stream_lag(parsed_messages(spark, data_dir))
+    return monitoring.stream_lag(parse_order_messages(spark, data_dir))
 
 
 def freshness_report(spark: SparkSession, data_dir: str, as_of: dt.datetime = RUN_TIME) -> DataFrame:
