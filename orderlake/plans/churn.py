@@ -102,7 +102,7 @@ def churn_rate_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.churn_rate_by_horizon(silver(spark, data_dir))
 
 
-# Reference SQL (DuckDB) for the jobs above, over the same tables.
+# DuckDB SQL stating what each job above returns, over the same tables; the tests compare the jobs with it.
 
 IDENTIFIED_TRANSACTIONS_SQL = f"WITH {SILVER_CTE} SELECT * FROM silver WHERE customer_id IS NOT NULL"
 

@@ -181,7 +181,7 @@ def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibrated.select("customer_id", "churn_probability", F.col("prediction").alias("calibrated"))
 
 
-# Reference SQL (DuckDB).
+# DuckDB SQL stating what each job above returns; the tests compare the jobs with it.
 
 STRATIFIED_SPLIT_SQL = f"""WITH {LABELLED_CTES},
 counts AS (SELECT churned, count(*) AS n_c FROM labels GROUP BY churned),

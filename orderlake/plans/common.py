@@ -24,7 +24,7 @@ def silver(spark: SparkSession, data_dir: str, ingested_at=RUN_TIME) -> DataFram
 
 def silver_cte_sql(source: str = "landing_lines", extra: str = "", name: str = "silver") -> str:
     """The silver table written for DuckDB over ``source``, carrying ``extra``
-    source columns after the silver ones; used by the reference SQL of the jobs."""
+    source columns after the silver ones; used by the expected-result SQL of the jobs."""
     quantity = "CASE WHEN regexp_full_match(quantity, '[+-]?[0-9]+') THEN TRY_CAST(quantity AS INTEGER) END"
     price = r"CASE WHEN regexp_full_match(price, '[+-]?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(price AS DOUBLE) END"
     extra = f", {extra}" if extra else ""

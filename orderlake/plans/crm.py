@@ -64,7 +64,7 @@ def score_report_vs_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification_report(truth.join(stored, "customer_id"), "churned", "churn_label")
 
 
-# Reference SQL (DuckDB).
+# DuckDB SQL stating what each job above returns; the tests compare the jobs with it.
 
 RANK_CHURN_RISK_SQL = """SELECT CAST(row_number() OVER (ORDER BY churn_probability DESC, monetary DESC NULLS LAST, customer_id) AS INTEGER) AS rank,
        customer_id, churn_probability, monetary

@@ -169,7 +169,7 @@ def gold_refresh(spark: SparkSession, data_dir: str, ingested_at: dt.datetime =
     return counts
 
 
-# Reference SQL (DuckDB).
+# DuckDB SQL stating what each job above returns; the tests compare the jobs with it.
 
 _MONEY = money_sum_sql("revenue")
 

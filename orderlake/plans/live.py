@@ -80,7 +80,7 @@ def score_requests_stream(spark: SparkSession, data_dir: str, model_path: str |
     return read_appended(spark, f"{folder}/answers")
 
 
-# Reference SQL (DuckDB).
+# DuckDB SQL stating what each job above returns; the tests compare the jobs with it.
 
 STREAM_TO_SILVER_SQL = f"""WITH {PARSED_MESSAGES_CTE}
 SELECT Invoice AS invoice_id, StockCode AS product_id, Description AS description, Quantity AS quantity,

@@ -73,7 +73,7 @@ def publish_order_messages(spark: SparkSession, data_dir: str, target: str | Non
     return spark.read.text(target)
 
 
-# Reference SQL (DuckDB).
+# DuckDB SQL stating what each job above returns; the tests compare the jobs with it.
 
 PARSED_MESSAGES_SQL = f"WITH {PARSED_MESSAGES_CTE} SELECT * FROM messages"
 

@@ -93,7 +93,7 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_drift(landing, "source_file", EXPECTED_LANDING_TYPES, FILE_METADATA)
 
 
-# Reference SQL (DuckDB).
+# DuckDB SQL stating what each job above returns; the tests compare the jobs with it.
 
 _INT_TEXT = "regexp_full_match({c}, '[+-]?[0-9]+')"
 _DEC_TEXT = r"regexp_full_match({c}, '[+-]?[0-9]+(\.[0-9]+)?')"

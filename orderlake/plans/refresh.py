@@ -102,7 +102,7 @@ def backfill_silver(spark: SparkSession, data_dir: str, ingested_at: dt.datetime
     """Replay the daily refresh for every run date in landing as one distributed
     job, and return the complete silver table.
 
-    Every date is gated on its own rows by one grouped aggregate; the verdicts
+    Every date is gated on its own rows by one grouped aggregate; the decisions
     (one row per date, failing rules named) are stored beside the lake. Passing
     dates are snapshotted into bronze and conformed into silver, one partition
     per date, with dynamic partition overwrite, so the result is the same for
@@ -110,9 +110,9 @@ def backfill_silver(spark: SparkSession, data_dir: str, ingested_at: dt.datetime
     one row per calendar day, so broadcasting it is bounded by the calendar."""
     lake = lake or run_folder(spark, "lake")
     landing = with_run_date(_landing(spark, data_dir)).where(F.col("run_date").isNotNull())
-    verdicts = gate_by(landing, ["run_date"])
-    verdicts.write.mode("overwrite").parquet(f"{lake}/gate_verdicts")
-    stored = spark.read.parquet(f"{lake}/gate_verdicts")
+    decisions = gate_by(landing, ["run_date"])
+    decisions.write.mode("overwrite").parquet(f"{lake}/gate_decisions")
+    stored = spark.read.parquet(f"{lake}/gate_decisions")
     passing = stored.where("passed").select("run_date")
     drops = landing.join(F.broadcast(passing), "run_date", "left_semi")
     land_bronze_by_date(drops, f"{lake}/bronze")
@@ -124,7 +124,7 @@ def backfill_silver(spark: SparkSession, data_dir: str, ingested_at: dt.datetime
 
 def failing_drops(spark: SparkSession, lake: str) -> DataFrame:
     """The run dates a backfill held back, with the header names of failing rules."""
-    return spark.read.parquet(f"{lake}/gate_verdicts").where(~F.col("passed"))
+    return spark.read.parquet(f"{lake}/gate_decisions").where(~F.col("passed"))
 
 
 def append_silver(spark: SparkSession, data_dir: str, ingested_at: dt.datetime = RUN_TIME,
@@ -141,7 +141,7 @@ def append_silver(spark: SparkSession, data_dir: str, ingested_at: dt.datetime =
     return read_stored(spark, path)
 
 
-# Reference SQL (DuckDB).
+# DuckDB SQL stating what each job above returns; the tests compare the jobs with it.
 
 _DATED = f"dated AS (SELECT *, {RUN_DATE_SQL} AS run_date FROM landing_lines)"
 _LANDING_COLUMNS = ", ".join(LANDING_COLUMNS)
@@ -154,16 +154,16 @@ READ_BRONZE_SNAPSHOT_SQL = f"""WITH {_DATED}
 SELECT {_LANDING_COLUMNS}, run_date AS ingest_date FROM dated
 WHERE run_date = CAST(now() AT TIME ZONE 'UTC' AS DATE)"""
 
-_VERDICTS = f"""{rules_sql("run_date", f"SELECT *, {RUN_DATE_SQL} AS run_date FROM landing_lines")},
-verdicts AS (SELECT run_date, bool_and(success) AS passed FROM rules GROUP BY run_date),
+_DECISIONS = f"""{rules_sql("run_date", f"SELECT *, {RUN_DATE_SQL} AS run_date FROM landing_lines")},
+decisions AS (SELECT run_date, bool_and(success) AS passed FROM rules GROUP BY run_date),
 {_DATED},
-passing AS (SELECT dated.* FROM dated JOIN verdicts USING (run_date) WHERE verdicts.passed),
+passing AS (SELECT dated.* FROM dated JOIN decisions USING (run_date) WHERE decisions.passed),
 {silver_cte_sql("passing", "run_date AS ingest_date")}"""
 
-DAILY_REFRESH_SQL = f"""{_VERDICTS}
-SELECT * FROM silver WHERE ingest_date = (SELECT max(run_date) FROM verdicts WHERE passed)"""
+DAILY_REFRESH_SQL = f"""{_DECISIONS}
+SELECT * FROM silver WHERE ingest_date = (SELECT max(run_date) FROM decisions WHERE passed)"""
 
-BACKFILL_SILVER_SQL = f"{_VERDICTS} SELECT * FROM silver"
+BACKFILL_SILVER_SQL = f"{_DECISIONS} SELECT * FROM silver"
 
 APPEND_SILVER_SQL = f"""WITH {_DATED},
 {silver_cte_sql("dated", "CASE WHEN run_date >= DATE '2023-07-01' THEN channel END AS channel, run_date")}

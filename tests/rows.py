@@ -1,4 +1,4 @@
-"""Comparing a Spark result with reference rows, order-insensitively."""
+"""Comparing a Spark result with expected rows, order-insensitively."""
 
 from __future__ import annotations
 

@@ -28,11 +28,11 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, sf001, job, sql):
+def test_job_matches_its_sql(spark, sf001, job, sql):
     assert_matches_sql(job(spark, sf001), sf001, sql)
 
 
-def test_published_messages_parse_to_the_reference_encoding(spark, sf001, scratch):
+def test_published_messages_parse_to_the_expected_encoding(spark, sf001, scratch):
     written = monitoring.publish_order_messages(spark, sf001, f"{scratch}/topic")
     got = sorted(json.dumps(json.loads(r["value"]), sort_keys=True) for r in written.collect())
     _, rows = duckdb_rows(sf001, monitoring.PUBLISH_ORDER_MESSAGES_SQL)

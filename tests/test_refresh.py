@@ -35,8 +35,8 @@ def test_append_silver_matches_sql(spark, sf001, scratch):
 
 
 def _passing_days(spark, data_dir, n):
-    verdicts = refresh.gate_by(refresh.with_run_date(refresh._landing(spark, data_dir)), ["run_date"])
-    return [r[0] for r in verdicts.where("passed").orderBy(F.col("run_date").desc()).limit(n).collect()]
+    decisions = refresh.gate_by(refresh.with_run_date(refresh._landing(spark, data_dir)), ["run_date"])
+    return [r[0] for r in decisions.where("passed").orderBy(F.col("run_date").desc()).limit(n).collect()]
 
 
 def test_read_bronze_snapshot_of_one_date(spark, sf001, scratch):
@@ -67,8 +67,8 @@ def test_missing_drop_fails_and_writes_nothing(spark, sf001, scratch):
 
 
 def test_failing_gate_writes_nothing(spark, sf001, scratch):
-    verdicts = refresh.gate_by(refresh.with_run_date(refresh._landing(spark, sf001)), ["run_date"])
-    failing_day = verdicts.where("NOT passed").agg(F.min("run_date")).first()[0]
+    decisions = refresh.gate_by(refresh.with_run_date(refresh._landing(spark, sf001)), ["run_date"])
+    failing_day = decisions.where("NOT passed").agg(F.min("run_date")).first()[0]
     with pytest.raises(QualityGateError):
         refresh.daily_refresh(spark, sf001, failing_day, lake=scratch)
     assert not os.path.exists(f"{scratch}/bronze")
