@@ -97,9 +97,11 @@ def feature_importances(spark: SparkSession, data_dir: str, folder: str | None =
     return spark.read.parquet(f"{train(spark, data_dir, folder).folder}/importances")
 
 
-def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RFM features at the training cutoff: the labelled customers, label unused."""
-    return ops.rfm_features(silver(spark, data_dir))
+def scoring_features(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """RFM features at the training cutoff (the labelled customers, label
+    unused), or at ``as_of`` for fresh scoring that includes recent customers."""
+    tx = silver(spark, data_dir)
+    return ops.rfm_features(tx) if as_of is None else ops.rfm_features_as_of(tx, F.lit(as_of))
 
 
 def _model(spark: SparkSession, data_dir: str, model_path: str | None) -> PipelineModel:
@@ -111,10 +113,11 @@ def _model(spark: SparkSession, data_dir: str, model_path: str | None) -> Pipeli
 
 
 def score_customers(spark: SparkSession, data_dir: str, model_path: str | None = None,
-                    scored_at: dt.datetime = RUN_TIME) -> DataFrame:
-    """Churn probability and label for every labelled customer at the cutoff."""
+                    scored_at: dt.datetime = RUN_TIME, as_of: dt.datetime | None = None) -> DataFrame:
+    """Churn probability and label for every labelled customer at the cutoff
+    (or for every customer with history before ``as_of``)."""
     model = _model(spark, data_dir, model_path)
-    return churn_model.score_customers(model, scoring_features(spark, data_dir), F.lit(scored_at))
+    return churn_model.score_customers(model, scoring_features(spark, data_dir, as_of), F.lit(scored_at))
 
 
 def compare_churn_models(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -139,12 +142,13 @@ def compare_churn_models(spark: SparkSession, data_dir: str, folder: str | None
 
 
 def push_churn_scores(spark: SparkSession, data_dir: str, model_path: str | None = None,
-                      scored_at: dt.datetime = RUN_TIME, folder: str | None = None) -> DataFrame:
+                      scored_at: dt.datetime = RUN_TIME, folder: str | None = None,
+                      as_of: dt.datetime | None = None) -> DataFrame:
     """Score every labelled customer with the saved model and merge the scores
     into the CRM churn table in one keyed merge; the merged table is stored as a
     new version and returned."""
     model = _model(spark, data_dir, model_path)
-    scores = churn_model.score_customers(model, scoring_features(spark, data_dir), F.lit(scored_at))
+    scores = churn_model.score_customers(model, scoring_features(spark, data_dir, as_of), F.lit(scored_at))
     source = scores.select(
         "customer_id", "churn_probability", "churn_label", F.col("recency_days").cast("int"),
         F.col("frequency").cast("int"), "monetary", "scored_at")

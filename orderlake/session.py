@@ -10,10 +10,23 @@ from pyspark.sql import SparkSession
 UTC = "UTC"
 
 
+# Target size of one shuffle partition; adaptive execution coalesces smaller ones.
+PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, cores: int, partition_bytes: int = PARTITION_BYTES) -> int:
+    """Shuffle partitions for a job reading ``input_bytes``: enough that each
+    holds about ``partition_bytes`` (so it fits executor memory without
+    spilling), and at least two per core. Adaptive execution merges the excess
+    at run time, while too few partitions could only be split for skew."""
+    return max(2 * cores, -(-input_bytes // partition_bytes))
+
+
 def build_session(app_name: str = "orderlake", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """A session configured the way the jobs expect: UTC clock, ANSI SQL, adaptive
-    execution with skew handling, Arrow for pandas transfers and no web UI."""
+    execution with skew handling and partition sizing, Arrow for pandas
+    transfers and no web UI."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -23,6 +36,8 @@ def build_session(app_name: str = "orderlake", master: str | None = None,
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(PARTITION_BYTES))
+        .config("spark.sql.files.maxPartitionBytes", str(PARTITION_BYTES))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
     )

@@ -45,3 +45,18 @@ def test_gold_refresh_writes_every_mart(spark, sf001, scratch):
         "customer_value": gold.customer_value(spark, sf001).count(),
         "product_performance": gold.product_performance(spark, sf001).count(),
     }
+
+
+def test_scoring_as_of_includes_recent_customers(spark, sf001, scratch):
+    import datetime as dt
+    model_path = churn_model.train(spark, sf001, scratch).model_path
+    as_of = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    fresh = churn_model.score_customers(spark, sf001, model_path, as_of=as_of)
+    assert fresh.count() == churn.rfm_features_as_of(spark, sf001, as_of).count()
+    assert fresh.count() >= churn.rfm_features(spark, sf001).count()
+
+
+def test_partition_sizing():
+    from orderlake.session import PARTITION_BYTES, shuffle_partitions_for
+    assert shuffle_partitions_for(0, 8) == 16
+    assert shuffle_partitions_for(100 * 1024 ** 4, 8000) == 100 * 1024 ** 4 // PARTITION_BYTES
