@@ -23,7 +23,7 @@ from orderlake.sources.bronze import (
     utc_today,
 )
 from orderlake.sources.bronze import land_bronze as snapshot_drop
-from orderlake.sources.landing import drop_for, read_landing, with_run_date
+from orderlake.sources.landing import drop_for, read_landing, read_landing_csv, with_run_date
 from orderlake.sources.tables import append_table, read_stored
 
 # Files dated from this day on carry the channel column.
@@ -68,17 +68,14 @@ def read_bronze_snapshot(spark: SparkSession, data_dir: str, run_date: dt.date |
     return read_bronze(spark, bronze, run_date)
 
 
-def daily_refresh(spark: SparkSession, data_dir: str, run_date: dt.date | str | None = None,
-                  ingested_at: dt.datetime = RUN_TIME, lake: str | None = None) -> DataFrame:
-    """Gate one run date's drop (default: today's), snapshot it into bronze and
-    replace that date's silver partition with its conformed rows.
+def refresh_drop(spark: SparkSession, drop: DataFrame, run_date: dt.date, lake: str,
+                 ingested_at: dt.datetime = RUN_TIME) -> DataFrame:
+    """Gate one run date's drop, snapshot it into bronze and replace that date's
+    silver partition with its conformed rows; returns the silver partition.
 
     A missing or empty drop, or a failing gate, stops the run before anything is
     written. A rerun of the date rewrites the same rows and touches no other
-    date. Returns the date's silver partition."""
-    run_date = utc_today() if run_date is None else dt.date.fromisoformat(str(run_date))
-    lake = lake or run_folder(spark, "lake")
-    drop = drop_for(_landing(spark, data_dir), run_date)
+    date."""
     if drop.isEmpty():
         raise MissingDropError(f"no landing drop for run date {run_date}")
     enforce_gate(gate_report(drop))
@@ -89,6 +86,31 @@ def daily_refresh(spark: SparkSession, data_dir: str, run_date: dt.date | str |
     return spark.read.parquet(f"{lake}/silver").where(F.col(PARTITION) == F.lit(run_date))
 
 
+def daily_refresh(spark: SparkSession, data_dir: str, run_date: dt.date | str | None = None,
+                  ingested_at: dt.datetime = RUN_TIME, lake: str | None = None) -> DataFrame:
+    """The daily refresh of one run date (default: today) from the landing table."""
+    run_date = utc_today() if run_date is None else dt.date.fromisoformat(str(run_date))
+    drop = drop_for(_landing(spark, data_dir), run_date)
+    return refresh_drop(spark, drop, run_date, lake or run_folder(spark, "lake"), ingested_at)
+
+
+def daily_refresh_csv(spark: SparkSession, landing_folder: str, run_date: dt.date | str | None = None,
+                      ingested_at: dt.datetime = RUN_TIME, lake: str | None = None) -> DataFrame:
+    """The daily refresh of one run date from the CSV files a source system drops
+    under ``<landing_folder>/<source>/lines_YYYYMMDD.csv``; only that date's
+    files are read."""
+    use_utc(spark)
+    run_date = utc_today() if run_date is None else dt.date.fromisoformat(str(run_date))
+    pattern = f"{landing_folder.rstrip('/')}/*/lines_{run_date:%Y%m%d}.csv"
+    try:
+        drop = read_landing_csv(spark, pattern).select(*LANDING_COLUMNS)
+    except Exception as error:
+        if "PATH_NOT_FOUND" in str(error):
+            raise MissingDropError(f"no landing drop for run date {run_date}") from error
+        raise
+    return refresh_drop(spark, drop, run_date, lake or run_folder(spark, "lake"), ingested_at)
+
+
 def refresh_newest_drop(spark: SparkSession, data_dir: str, ingested_at: dt.datetime = RUN_TIME,
                         lake: str | None = None) -> DataFrame:
     """The daily refresh of the newest drop that passes the gate: the catch-up

@@ -90,3 +90,32 @@ def test_append_refuses_conflicting_type(spark, scratch):
     assert added == ["channel"]
     rows = sorted(spark.read.option("mergeSchema", "true").parquet(path).collect(), key=lambda r: r["quantity"])
     assert [r["channel"] for r in rows] == [None, "web"]
+
+
+# Made-up landing files for the test: one clean drop and one with a missing invoice.
+CLEAN = '''Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country
+2001,A1,MUG,6,2011-03-01 09:00:00,2.5,101.0,United Kingdom
+2001,B2,"LAMP, TALL",1,2011-03-01 09:00:00,12.0,101.0,United Kingdom
+C2002,A1,MUG,-1,2011-03-01 10:00:00,2.5,102.0,France
+'''
+BROKEN = '''Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country
+,A1,MUG,6,2011-03-02 09:00:00,2.5,101.0,United Kingdom
+'''
+
+
+def test_refresh_from_csv_drops(spark, scratch):
+    import datetime as dt
+    for name, text in (("lines_20110301.csv", CLEAN), ("lines_20110302.csv", BROKEN)):
+        os.makedirs(f"{scratch}/landing/s001", exist_ok=True)
+        with open(f"{scratch}/landing/s001/{name}", "w", encoding="utf-8") as handle:
+            handle.write(text)
+    silver = refresh.daily_refresh_csv(spark, f"{scratch}/landing", "2011-03-01", lake=f"{scratch}/lake")
+    rows = silver.collect()
+    assert len(rows) == 3 and {r["ingest_date"] for r in rows} == {dt.date(2011, 3, 1)}
+    assert sum(r["revenue"] for r in rows) == pytest.approx(24.5)
+    with pytest.raises(QualityGateError):
+        refresh.daily_refresh_csv(spark, f"{scratch}/landing", "2011-03-02", lake=f"{scratch}/lake")
+    with pytest.raises(MissingDropError):
+        refresh.daily_refresh_csv(spark, f"{scratch}/landing", "2011-03-03", lake=f"{scratch}/lake")
+    days = {r[0] for r in spark.read.parquet(f"{scratch}/lake/bronze").select("ingest_date").distinct().collect()}
+    assert days == {dt.date(2011, 3, 1)}
