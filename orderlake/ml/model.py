@@ -62,7 +62,8 @@ def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
 
 
 def save_model(model: PipelineModel, path: str) -> str:
-    model.write().overwrite().save(path)
+    """Save to a new folder; an existing model is never replaced in place."""
+    model.write().save(path)
     return path
 
 

@@ -60,7 +60,7 @@ class TrainedModel:
 
 def _stored_split(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     path = f"{folder}/labelled"
-    stratified_split(spark, data_dir).write.mode("overwrite").parquet(path)
+    stratified_split(spark, data_dir).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -133,7 +133,7 @@ def backfill_silver(spark: SparkSession, data_dir: str, ingested_at: dt.datetime
     lake = lake or run_folder(spark, "lake")
     landing = with_run_date(_landing(spark, data_dir)).where(F.col("run_date").isNotNull())
     decisions = gate_by(landing, ["run_date"])
-    decisions.write.mode("overwrite").parquet(f"{lake}/gate_decisions")
+    replace_partitions(decisions, f"{lake}/gate_decisions", partition="run_date")
     stored = spark.read.parquet(f"{lake}/gate_decisions")
     passing = stored.where("passed").select("run_date")
     drops = landing.join(F.broadcast(passing), "run_date", "left_semi")

@@ -101,13 +101,13 @@ def write_version(df: DataFrame, path: str, fmt: str = "parquet") -> str:
 def materialize(spark: SparkSession, df: DataFrame, name: str, kind: str = "view",
                 path: str | None = None) -> DataFrame:
     """Store a query under a name later queries use: a temporary view, or a
-    table written to ``path`` and exposed as a view over that path."""
+    table written to a new folder ``path`` and exposed as a view over it."""
     if kind == "view":
         df.createOrReplaceTempView(name)
     elif kind == "table":
         if path is None:
             raise ValueError("a stored table needs a path")
-        df.write.mode("overwrite").parquet(path)
+        write_version(df, path)
         spark.read.parquet(path).createOrReplaceTempView(name)
     else:
         raise ValueError(f"unknown kind {kind}")

@@ -112,6 +112,7 @@ def _expected_error(body):
     return None
 
 
+# Made-up request bodies for the test, valid and malformed.
 BODIES = [
     '{"recency_days": 10, "frequency": 5, "monetary": 150.0}',
     '{"recency_days": 183.0, "frequency": "12", "monetary": "1.5"}',
