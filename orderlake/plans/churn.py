@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderlake.functions import money_sum
 from orderlake.operators import churn as ops
 from orderlake.operators.conform import identified_transactions as keep_identified
+from orderlake.operators.segments import rfm_segments as segment_customers
 from orderlake.plans.common import (
     CUTOFF_CTE,
     LABELLED_CTES,
@@ -67,6 +68,11 @@ def rfm_features_as_of(spark: SparkSession, data_dir: str,
     return ops.rfm_features_as_of(silver(spark, data_dir), F.lit(as_of))
 
 
+def rfm_segments(spark: SparkSession, data_dir: str, as_of: dt.datetime = RUN_TIME) -> DataFrame:
+    """RFM quintile scores and marketing segment of every customer at ``as_of``."""
+    return segment_customers(ops.rfm_features_as_of(silver(spark, data_dir), F.lit(as_of)))
+
+
 def extended_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """RFM features plus category diversity and return rate per customer.
 
