@@ -46,7 +46,7 @@ def forest_pipeline(weighted: bool = True) -> Pipeline:
 
 
 def boosted_pipeline(weighted: bool = True) -> Pipeline:
-    boosted = GBTClassifier(labelCol=LABEL, featuresCol="features", maxIter=50, maxDepth=5,
+    boosted = GBTClassifier(labelCol=LABEL, featuresCol="features", maxIter=30, maxDepth=5,
                             seed=SEED, weightCol=WEIGHT if weighted else None)
     return Pipeline(stages=[*_prepare(), boosted])
 
