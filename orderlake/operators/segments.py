@@ -67,3 +67,40 @@ def rfm_segments(features: DataFrame) -> DataFrame:
                  F.col("m_score").cast("string")).alias("rfm_code"),
         segment.alias("segment"),
     )
+
+
+def population_stability(expected: DataFrame, actual: DataFrame, score: str, bins: int = 10,
+                         floor_share: float = 1e-4) -> DataFrame:
+    """Population stability of ``actual`` scores against ``expected`` ones.
+
+    Bins are the quantiles of the expected scores (one aggregate; ``bins - 1``
+    boundaries reach the driver). Per bin: both shares and the stability term
+    (a - e) * ln(a / e), shares floored at ``floor_share`` so an empty bin stays
+    finite. The sum of the terms is the population stability index."""
+    cuts = [i / bins for i in range(1, bins)]
+    bounds = expected.agg(F.percentile_approx(F.col(score), cuts, ACCURACY)).first()[0] or []
+    edges = sorted(set(bounds))
+
+    def binned(df: DataFrame, side: str) -> DataFrame:
+        position = F.lit(1)
+        for edge in edges:
+            position = position + F.when(F.col(score) > F.lit(edge), 1).otherwise(0)
+        counted = df.where(F.col(score).isNotNull()).groupBy(position.alias("bin")).agg(
+            F.count(F.lit(1)).alias(f"{side}_rows"))
+        total = counted.agg(F.sum(f"{side}_rows")).scalar()
+        return counted.select("bin", (F.col(f"{side}_rows") / total).alias(f"{side}_share"))
+
+    lowers = [None, *edges]
+    uppers = [*edges, None]
+    frame = expected.sparkSession.createDataFrame(
+        [(i + 1, lowers[i], uppers[i]) for i in range(len(edges) + 1)],
+        "bin int, lower double, upper double")
+    shares = frame.join(binned(expected, "expected"), "bin", "left").join(binned(actual, "actual"), "bin", "left")
+    e = F.greatest(F.coalesce(F.col("expected_share"), F.lit(0.0)), F.lit(floor_share))
+    a = F.greatest(F.coalesce(F.col("actual_share"), F.lit(0.0)), F.lit(floor_share))
+    return shares.select(
+        "bin", "lower", "upper",
+        F.coalesce(F.col("expected_share"), F.lit(0.0)).alias("stored_share"),
+        F.coalesce(F.col("actual_share"), F.lit(0.0)).alias("fresh_share"),
+        ((a - e) * F.log(a / e)).alias("stability_term"),
+    )

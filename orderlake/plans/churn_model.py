@@ -22,6 +22,7 @@ from orderlake.ml.serving import score_requests
 from orderlake.ml.split import balanced_class_weights as class_weights
 from orderlake.ml.split import stratified_split as split_labels
 from orderlake.operators import churn as ops
+from orderlake.operators.segments import population_stability
 from orderlake.plans.churn import churn_labels
 from orderlake.plans.common import LABELLED_CTES, RUN_TIME, silver
 from orderlake.schemas import CRM_COLUMNS
@@ -172,6 +173,17 @@ def serve_churn_predictions(spark: SparkSession, data_dir: str, model_path: str
     return score_requests(model, requests)
 
 
+def score_drift(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                as_of: dt.datetime = RUN_TIME) -> DataFrame:
+    """How far fresh churn scores at ``as_of`` have drifted from the scores stored
+    in the CRM: shares per decile of the stored scores and each decile's
+    population stability term (their sum is the index; above 0.25 is usually
+    read as a shift worth a look before pushing the new scores)."""
+    fresh = score_customers(spark, data_dir, model_path, as_of=as_of)
+    stored = read_table(spark, data_dir, "crm_scores")
+    return population_stability(stored, fresh, "churn_probability")
+
+
 def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Isotonic map from stored churn probability to observed churn, applied to
     every CRM score. Fitting pairs are CRM customers that are also labelled."""

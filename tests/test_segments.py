@@ -40,3 +40,30 @@ def _segment(r, f):
     if r <= 2 and f >= 3:
         return "at_risk"
     return "hibernating"
+
+
+def test_population_stability_against_brute_force(spark):
+    import math
+    from orderlake.operators.segments import population_stability
+    rng = np.random.default_rng(3)
+    stored = [float(x) for x in rng.beta(2, 5, 400)] + [None]
+    fresh = [float(x) for x in rng.beta(3, 4, 300)]
+    expected = spark.createDataFrame([(x,) for x in stored], "p double")
+    actual = spark.createDataFrame([(x,) for x in fresh], "p double")
+    rows = sorted(population_stability(expected, actual, "p").collect(), key=lambda r: r["bin"])
+    values = [x for x in stored if x is not None]
+    edges = sorted({_inverted_cdf(values, i / 10) for i in range(1, 10)})
+    assert [r["upper"] for r in rows[:-1]] == edges
+
+    def share(sample, low, high):
+        inside = [x for x in sample if (low is None or x > low) and (high is None or x <= high)]
+        return len(inside) / len(sample)
+
+    total = 0.0
+    for r in rows:
+        e, a = share(values, r["lower"], r["upper"]), share(fresh, r["lower"], r["upper"])
+        assert math.isclose(r["stored_share"], e) and math.isclose(r["fresh_share"], a)
+        e, a = max(e, 1e-4), max(a, 1e-4)
+        assert math.isclose(r["stability_term"], (a - e) * math.log(a / e), abs_tol=1e-12)
+        total += r["stability_term"]
+    assert total > 0.0
