@@ -132,9 +132,9 @@ def backfill_silver(spark: SparkSession, data_dir: str, ingested_at: dt.datetime
     one row per calendar day, so broadcasting it is bounded by the calendar."""
     lake = lake or run_folder(spark, "lake")
     landing = with_run_date(_landing(spark, data_dir)).where(F.col("run_date").isNotNull())
-    decisions = gate_by(landing, ["run_date"])
-    replace_partitions(decisions, f"{lake}/gate_decisions", partition="run_date")
-    stored = spark.read.parquet(f"{lake}/gate_decisions")
+    decisions = gate_by(landing, ["run_date"]).withColumn("run_month", F.trunc("run_date", "month"))
+    replace_partitions(decisions, f"{lake}/gate_decisions", partition="run_month")
+    stored = spark.read.parquet(f"{lake}/gate_decisions").drop("run_month")
     passing = stored.where("passed").select("run_date")
     drops = landing.join(F.broadcast(passing), "run_date", "left_semi")
     land_bronze_by_date(drops, f"{lake}/bronze")
@@ -146,7 +146,7 @@ def backfill_silver(spark: SparkSession, data_dir: str, ingested_at: dt.datetime
 
 def failing_drops(spark: SparkSession, lake: str) -> DataFrame:
     """The run dates a backfill held back, with the header names of failing rules."""
-    return spark.read.parquet(f"{lake}/gate_decisions").where(~F.col("passed"))
+    return spark.read.parquet(f"{lake}/gate_decisions").where(~F.col("passed")).drop("run_month")
 
 
 def append_silver(spark: SparkSession, data_dir: str, ingested_at: dt.datetime = RUN_TIME,
