@@ -8,6 +8,7 @@ landing drop with an exit status a scheduler can act on.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from orderlake.operators.quality import QualityGateError, enforce_gate
@@ -32,6 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("data_dir")
     run.add_argument("--output", help="folder for the result; printed when omitted")
+    run.add_argument("--run-date", help="run date for jobs that take one (YYYY-MM-DD)")
     gate = commands.add_parser("gate", help="exit 1 when a landing drop fails the quality gate")
     gate.add_argument("data_dir")
     gate.add_argument("--run-date", help="run date (default: every landing line)")
@@ -47,7 +49,13 @@ def main(argv: list[str] | None = None) -> int:
             print(error, file=sys.stderr)
             return 1
         return 0
-    result = find_job(args.job)(spark, args.data_dir)
+    job = find_job(args.job)
+    options = {}
+    if args.run_date:
+        if "run_date" not in inspect.signature(job).parameters:
+            raise SystemExit(f"{args.job} takes no run date")
+        options["run_date"] = args.run_date
+    result = job(spark, args.data_dir, **options)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:
