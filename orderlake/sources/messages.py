@@ -57,15 +57,18 @@ def encode_order_messages(landing: DataFrame) -> DataFrame:
     return landing.select(body.alias("value"))
 
 
-def publish_order_messages(messages: DataFrame, target: str, fmt: str = "text",
+def publish_order_messages(messages: DataFrame, target: str | None = None, fmt: str = "text",
                            options: dict[str, str] | None = None) -> None:
-    """Write encoded messages to a folder of text lines, or to a topic through
-    any sink format Spark has (``kafka`` with ``topic`` in ``options``)."""
+    """Write encoded messages to a folder of text lines (``target``), or to a
+    topic through a sink format such as ``kafka``, configured by ``options``
+    (``kafka.bootstrap.servers`` and ``topic``)."""
     writer = messages.write.options(**(options or {}))
     if fmt == "text":
+        if target is None:
+            raise ValueError("a text sink needs a target folder")
         writer.mode("append").text(target)
     else:
-        writer.format(fmt).save(target)
+        writer.format(fmt).save()
 
 
 def parse_order_messages(messages: DataFrame) -> DataFrame:
