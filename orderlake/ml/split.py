@@ -59,6 +59,8 @@ def balanced_class_weights(train: DataFrame, label: str = "churned") -> DataFram
     """One row per class present in ``train``: its rows and the weight
     n / (classes * rows), so that every class carries the same total weight."""
     per_class = train.groupBy(label).agg(F.count(F.lit(1)).alias("train_rows"))
-    n = per_class.agg(F.sum("train_rows")).scalar()
-    k = per_class.agg(F.count(F.lit(1))).scalar()
+    # The totals span the per-class table, one row per class.
+    classes = Window.partitionBy()
+    n = F.sum("train_rows").over(classes)
+    k = F.count(F.lit(1)).over(classes)
     return per_class.select(label, "train_rows", (n / (k * F.col("train_rows"))).alias("weight"))

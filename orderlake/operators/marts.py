@@ -179,18 +179,20 @@ def cohort_retention(silver: DataFrame) -> DataFrame:
     each later month.
 
     A customer's cohort is the UTC month of its first dated identified line;
-    any dated line, refunds included, makes it active in a month. Lines are
-    first reduced to distinct (customer, month) pairs, so even the largest
-    account contributes one row per month before anything is joined."""
+    any dated line, refunds included, makes it active in a month. Silver is
+    scanned once: lines reduce to distinct (customer, month) pairs, the cohort
+    is a window over each customer's few months, and the cohort size a window
+    over each cohort's few rows, so no intermediate result is read twice."""
     month = F.trunc(F.to_date("invoice_date"), "month")
     active = (silver.where(F.col("customer_id").isNotNull() & F.col("invoice_date").isNotNull())
               .select("customer_id", month.alias("active_month")).distinct())
-    cohorts = active.groupBy("customer_id").agg(F.min("active_month").alias("cohort_month"))
+    cohort = F.min("active_month").over(Window.partitionBy("customer_id"))
     months_since = F.months_between("active_month", "cohort_month").cast("int")
-    counts = active.join(cohorts, "customer_id").groupBy("cohort_month", months_since.alias("months_since")) \
-        .agg(F.count(F.lit(1)).alias("customers"))
-    sizes = counts.where(F.col("months_since") == 0).select("cohort_month", F.col("customers").alias("cohort_size"))
-    return counts.join(sizes, "cohort_month").select(
-        "cohort_month", "months_since", "customers", "cohort_size",
-        (F.col("customers") / F.col("cohort_size")).alias("retention"),
+    counts = (active.withColumn("cohort_month", cohort)
+              .groupBy("cohort_month", months_since.alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("customers")))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.select(
+        "cohort_month", "months_since", "customers", size.alias("cohort_size"),
+        (F.col("customers") / size).alias("retention"),
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 QUINTILES = [0.2, 0.4, 0.6, 0.8]
@@ -87,7 +87,8 @@ def population_stability(expected: DataFrame, actual: DataFrame, score: str, bin
             position = position + F.when(F.col(score) > F.lit(edge), 1).otherwise(0)
         counted = df.where(F.col(score).isNotNull()).groupBy(position.alias("bin")).agg(
             F.count(F.lit(1)).alias(f"{side}_rows"))
-        total = counted.agg(F.sum(f"{side}_rows")).scalar()
+        # The total spans the per-bin table, at most ``bins`` rows.
+        total = F.sum(f"{side}_rows").over(Window.partitionBy())
         return counted.select("bin", (F.col(f"{side}_rows") / total).alias(f"{side}_share"))
 
     lowers = [None, *edges]

@@ -34,8 +34,12 @@ log = logging.getLogger(__name__)
 
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = churn_model.SEED) -> DataFrame:
-    """Labelled customers split 80/20 with exact class shares."""
-    return split_labels(churn_labels(spark, data_dir), seed=seed)
+    """Labelled customers split 80/20 with exact class shares.
+
+    The split reads its input three times (class counts, bucket counts,
+    ranking), so the labels are checkpointed into the shared folder first and
+    the order history is scanned once."""
+    return split_labels(churn_labels(spark, data_dir).checkpoint(eager=True), seed=seed)
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
