@@ -20,6 +20,7 @@ CASES = [
     (crm.rank_churn_risk, crm.RANK_CHURN_RISK_SQL),
     (crm.upsert_scores, crm.UPSERT_SCORES_SQL),
     (crm.score_report_vs_outcomes, crm.SCORE_REPORT_VS_OUTCOMES_SQL),
+    (monitoring.parse_order_messages, monitoring.PARSED_MESSAGES_SQL),
     (monitoring.order_totals_exact, monitoring.ORDER_TOTALS_EXACT_SQL),
     (monitoring.reconcile_live_batch, monitoring.RECONCILE_LIVE_BATCH_SQL),
     (monitoring.stream_lag_report, monitoring.STREAM_LAG_REPORT_SQL),
