@@ -37,36 +37,47 @@ def dim_customer_scd2(changes: DataFrame, bucket_seconds: int = BUCKET_SECONDS)
         bucket.alias("bucket"),
     )
     in_bucket = Window.partitionBy("customer_id", "bucket").orderBy("updated_at", "change_id")
+    local_previous = F.lag("normalized").over(in_bucket)
+    ranked = rows.select(
+        "*",
+        F.row_number().over(in_bucket).alias("position"),
+        (local_previous.isNotNull() & (local_previous != F.col("normalized"))).alias("opens_inside"),
+    )
+    # One row per bucket: how it starts and ends, and the versions it opens
+    # after its first change.
+    order = F.struct("updated_at", "change_id")
+    buckets = ranked.groupBy("customer_id", "bucket").agg(
+        F.min_by("normalized", order).alias("first_normalized"),
+        F.max_by("normalized", order).alias("last_normalized"),
+        F.min("updated_at").alias("first_at"),
+        F.count_if("opens_inside").alias("opened_inside"),
+        F.min(F.when(F.col("opens_inside"), F.col("updated_at"))).alias("first_inside_at"),
+    )
     across = Window.partitionBy("customer_id").orderBy("bucket")
-    ranked = rows.withColumn("local_previous", F.lag("normalized").over(in_bucket)) \
-        .withColumn("position", F.row_number().over(in_bucket))
-    # The country each bucket ends with, handed to the next bucket.
-    bucket_ends = ranked.groupBy("customer_id", "bucket").agg(
-        F.max_by("normalized", F.struct("updated_at", "change_id")).alias("last_normalized"))
-    handed = bucket_ends.select(
-        "customer_id", "bucket", F.lag("last_normalized").over(across).alias("bucket_previous"))
-    previous = F.when(F.col("position") == 1, F.col("bucket_previous")).otherwise(F.col("local_previous"))
-    opening = ranked.join(handed, ["customer_id", "bucket"]) \
-        .where(previous.isNull() | (previous != F.col("normalized")))
-    # Versions opened before each bucket, and where the next bucket's first version starts.
-    opened = opening.groupBy("customer_id", "bucket").agg(
-        F.count(F.lit(1)).alias("opened"),
-        F.min("updated_at").alias("first_opened_at"))
-    offsets = opened.select(
-        "customer_id", "bucket",
+    later = across.rowsBetween(1, Window.unboundedFollowing)
+    before = F.lag("last_normalized").over(across)
+    first_opens = before.isNull() | (before != F.col("first_normalized"))
+    stitched = buckets.select(
+        "customer_id", "bucket", first_opens.alias("first_opens"),
+        (F.col("opened_inside") + F.when(first_opens, 1).otherwise(0)).alias("opened"),
+        F.when(first_opens, F.col("first_at")).otherwise(F.col("first_inside_at")).alias("first_opened_at"),
+    )
+    offsets = stitched.select(
+        "customer_id", "bucket", "first_opens",
         (F.sum("opened").over(across) - F.col("opened")).alias("opened_before"),
-        F.lead("first_opened_at").over(across).alias("next_bucket_start"),
-        F.lead("opened").over(across).isNull().alias("last_bucket"),
+        F.first("first_opened_at", ignorenulls=True).over(later).alias("next_bucket_start"),
+        F.coalesce(F.max("opened").over(later), F.lit(0)).alias("opened_after"),
     )
-    numbered = opening.join(offsets, ["customer_id", "bucket"])
+    opening = ranked.join(offsets, ["customer_id", "bucket"]).where(
+        F.when(F.col("position") == 1, F.col("first_opens")).otherwise(F.col("opens_inside")))
     next_start = F.lead("updated_at").over(in_bucket)
-    return numbered.select(
+    return opening.select(
         "customer_id",
         (F.col("opened_before") + F.row_number().over(in_bucket)).cast("int").alias("version"),
         "country",
         F.col("updated_at").alias("valid_from"),
         F.coalesce(next_start, F.col("next_bucket_start")).alias("valid_to"),
-        (next_start.isNull() & F.col("last_bucket")).alias("is_current"),
+        (next_start.isNull() & (F.col("opened_after") == 0)).alias("is_current"),
     )
 
 
