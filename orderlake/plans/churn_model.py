@@ -26,7 +26,7 @@ from orderlake.operators.segments import population_stability
 from orderlake.plans.churn import churn_labels
 from orderlake.plans.common import LABELLED_CTES, RUN_TIME, silver
 from orderlake.schemas import CRM_COLUMNS
-from orderlake.session import run_folder, use_utc
+from orderlake.session import run_folder, shared_root, use_utc
 from orderlake.sources.landing import read_table
 from orderlake.sources.tables import read_stored, upsert, write_version
 
@@ -39,6 +39,7 @@ def stratified_split(spark: SparkSession, data_dir: str, seed: int = churn_model
     The split reads its input three times (class counts, bucket counts,
     ranking), so the labels are checkpointed into the shared folder first and
     the order history is scanned once."""
+    shared_root(spark)
     return split_labels(churn_labels(spark, data_dir).checkpoint(eager=True), seed=seed)
 
 

@@ -57,7 +57,8 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that store tables, models or stream checkpoints of their own write below
-    it, so every executor and a restarted driver see the same files."""
+    it, so every executor and a restarted driver see the same files; the same
+    folder backs ``DataFrame.checkpoint``."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
