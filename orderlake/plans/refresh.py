@@ -19,6 +19,7 @@ from orderlake.sources.bronze import (
     MissingDropError,
     land_bronze_by_date,
     read_bronze,
+    read_partition,
     replace_partitions,
     utc_today,
 )
@@ -83,7 +84,7 @@ def refresh_drop(spark: SparkSession, drop: DataFrame, run_date: dt.date, lake:
     snapshot = read_bronze(spark, f"{lake}/bronze", run_date)
     conformed = conform_transactions(snapshot, F.lit(ingested_at), keep=[PARTITION])
     replace_partitions(conformed, f"{lake}/silver")
-    return spark.read.parquet(f"{lake}/silver").where(F.col(PARTITION) == F.lit(run_date))
+    return read_partition(spark, f"{lake}/silver", run_date)
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, run_date: dt.date | str | None = None,
