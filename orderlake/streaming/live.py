@@ -44,10 +44,19 @@ def live_order_totals(messages: DataFrame) -> DataFrame:
     )
 
 
+def write_snapshot_stream(aggregate: DataFrame, target: str, checkpoint: str, available_now: bool = False,
+                          trigger_seconds: int = TRIGGER_SECONDS) -> StreamingQuery:
+    """Keep the complete result of a streaming aggregate at ``target``: every
+    trigger stores the whole result as the newest snapshot (read it with
+    :func:`orderlake.streaming.sinks.read_latest_snapshot`), and the checkpoint
+    lets a restart resume without recounting."""
+    return _start(aggregate, "complete", snapshot_writer(target), checkpoint, available_now, trigger_seconds)
+
+
 def start_live_order_metrics(messages: DataFrame, gold_path: str, checkpoint: str,
                              available_now: bool = False) -> StreamingQuery:
     """Keep the one-row gold table of live totals, replaced every trigger."""
-    return _start(live_order_totals(messages), "complete", snapshot_writer(gold_path), checkpoint, available_now)
+    return write_snapshot_stream(live_order_totals(messages), gold_path, checkpoint, available_now)
 
 
 def live_daily_totals(messages: DataFrame) -> DataFrame:
