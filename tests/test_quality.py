@@ -24,6 +24,7 @@ def test_job_matches_its_sql(spark, sf001, job, sql):
 
 
 def _landing(spark, rows):
+    """Landing lines made up for the tests below."""
     cols = "invoice string, stock_code string, quantity string, price string, customer_id string"
     return spark.createDataFrame(rows, cols)
 
@@ -48,6 +49,7 @@ def test_price_share_counts_only_non_null_values(spark):
 
 
 def test_integer_type_rejects_fractions_and_words(spark):
+    # Made-up quantity texts, several deliberately malformed.
     values = ["6", "-3", "+2", "6.0", "12.5", "six", "1O", "12 pcs", None, "99999999999999999999"]
     rows = [("1", "A", v, "1.0", "7") for v in values]
     row = q.validate(_landing(spark, rows), (q.Rule(q.OF_TYPE, "quantity", "Quantity"),)).first()

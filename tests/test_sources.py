@@ -3,6 +3,7 @@ from orderlake.sources.tables import materialize, read_stored, sql_over_path
 
 
 def test_inferred_csv_types(spark, scratch):
+    # A made-up drop; the appended line carries a deliberately malformed quantity.
     path = f"{scratch}/drop.csv"
     with open(path, "w", encoding="utf-8") as handle:
         handle.write("Invoice,Quantity,Price,Customer ID\n1,6,2.5,101.0\n2,7,3,\n")
