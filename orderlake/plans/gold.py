@@ -125,7 +125,8 @@ def dim_customer_scd2_incremental(spark: SparkSession, data_dir: str,
         batch = changes.where(month == F.lit(start))
         known = changes.where(month <= F.lit(start))
         dimension = apply_change_batch(dimension, known, batch)
-        dimension = read_stored(spark, write_version(dimension, f"{folder}/v{i:04d}"))
+        schema = dimension.schema
+        dimension = spark.read.schema(schema).parquet(write_version(dimension, f"{folder}/v{i:04d}"))
     if dimension is None:
         return build_dim_customer(changes)
     return dimension

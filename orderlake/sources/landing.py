@@ -62,6 +62,15 @@ def read_landing_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*columns)
 
 
+def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """CSV files with a header, fields bound to ``schema`` by position; a field
+    that does not parse as its type, or is missing, reads null instead of
+    failing the read."""
+    return (spark.read.option("header", "true").option("escape", '"')
+            .option("mode", "PERMISSIVE").option("enforceSchema", "true")
+            .schema(schema).csv(path))
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Landing CSV with column types inferred from every value, the way an
     exploratory read of a drop would type it."""

@@ -1,4 +1,4 @@
-from orderlake.sources.landing import read_csv_inferred
+from orderlake.sources.landing import read_csv_inferred, read_csv_typed
 from orderlake.sources.tables import materialize, read_stored, sql_over_path
 
 
@@ -25,3 +25,12 @@ def test_named_views_and_tables(spark, scratch):
     assert spark.sql("SELECT count(*) AS n FROM first_copy").first().n == 1
     assert over_path.limit(3).count() == 1
     assert read_stored(spark, f"{scratch}/first_model").count() == 1
+
+
+def test_typed_csv_reads_bad_fields_as_null(spark, scratch):
+    # A made-up drop with a malformed quantity and a missing trailing field.
+    path = f"{scratch}/typed.csv"
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write('Invoice,Quantity,Price\n1,6,2.5\n2,six,3\n3,4\n')
+    rows = read_csv_typed(spark, path, "invoice string, quantity int, price double").orderBy("invoice").collect()
+    assert [tuple(r) for r in rows] == [("1", 6, 2.5), ("2", None, 3.0), ("3", 4, None)]
