@@ -154,13 +154,17 @@ def push_churn_scores(spark: SparkSession, data_dir: str, model_path: str | None
     into the CRM churn table in one keyed merge; the merged table is stored as a
     new version and returned."""
     model = _model(spark, data_dir, model_path)
+    folder = folder or run_folder(spark, "crm_scores")
     scores = churn_model.score_customers(model, scoring_features(spark, data_dir, as_of), F.lit(scored_at))
     source = scores.select(
         "customer_id", "churn_probability", "churn_label", F.col("recency_days").cast("int"),
         F.col("frequency").cast("int"), "monetary", "scored_at")
+    # The scores are stored once: the merge reads its source twice (key check,
+    # union), and the model should score every customer only once.
+    batch = read_stored(spark, write_version(source, f"{folder}/batch"))
     crm = read_table(spark, data_dir, "crm_scores").select(*CRM_COLUMNS)
-    merged = upsert(crm, source, ["customer_id"])
-    return read_stored(spark, write_version(merged, f"{folder or run_folder(spark, 'crm_scores')}/v1"))
+    merged = upsert(crm, batch, ["customer_id"])
+    return read_stored(spark, write_version(merged, f"{folder}/v1"))
 
 
 def churn_refresh(spark: SparkSession, data_dir: str, scored_at: dt.datetime = RUN_TIME,

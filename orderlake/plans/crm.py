@@ -51,10 +51,12 @@ def upsert_scores(spark: SparkSession, data_dir: str, scored_at: dt.datetime = R
                   folder: str | None = None) -> DataFrame:
     """Merge a batch of scores into the CRM table by exact customer id and store
     the merged table as a new version; the batch here is the observed labels."""
-    source = labels_as_scores(churn_labels(spark, data_dir), scored_at)
-    merged = upsert(_crm(spark, data_dir).select(*CRM_COLUMNS), source, ["customer_id"])
-    path = write_version(merged, f"{folder or run_folder(spark, 'crm_scores')}/v1")
-    return read_stored(spark, path)
+    folder = folder or run_folder(spark, "crm_scores")
+    # The batch is stored first: the merge reads it twice (key check, union).
+    batch = read_stored(spark, write_version(labels_as_scores(churn_labels(spark, data_dir), scored_at),
+                                             f"{folder}/batch"))
+    merged = upsert(_crm(spark, data_dir).select(*CRM_COLUMNS), batch, ["customer_id"])
+    return read_stored(spark, write_version(merged, f"{folder}/v1"))
 
 
 def score_report_vs_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
