@@ -104,7 +104,8 @@ def customer_master_merge(spark: SparkSession, data_dir: str, split_at: dt.datet
         latest_per_key(changes.where(F.col("updated_at") < F.lit(split_at)), "customer_id", order),
         f"{folder}/v1")
     source = latest_per_key(changes.where(F.col("updated_at") >= F.lit(split_at)), "customer_id", order)
-    merged = upsert(read_stored(spark, master_path), source, ["customer_id"])
+    batch = read_stored(spark, write_version(source, f"{folder}/batch"))
+    merged = upsert(read_stored(spark, master_path), batch, ["customer_id"])
     return read_stored(spark, write_version(merged, f"{folder}/v2"))
 
 
