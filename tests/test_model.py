@@ -223,3 +223,23 @@ def test_report_with_an_empty_class_reads_zero(spark):
     report = {r["label"]: r for r in classification_report(
         spark.createDataFrame([(1, 1), (1, 1)], "y int, p int"), "y", "p").collect()}
     assert report["0"]["precision"] == 0.0 and report["0"]["f1"] == 0.0 and report["accuracy"]["f1"] == 1.0
+
+
+def test_class_quotas_properties():
+    from fractions import Fraction
+
+    from hypothesis import given
+    from hypothesis import strategies as st
+
+    @given(st.integers(0, 10_000), st.integers(0, 10_000), st.sampled_from([0.1, 0.2, 0.25, 0.3]))
+    def check(zeros, ones, share):
+        counts = {c: k for c, k in ((0, zeros), (1, ones)) if k}
+        quotas = class_quotas(counts, share)
+        n = zeros + ones
+        test_size = math.ceil(Fraction(str(share)) * n)
+        assert sum(quotas.values()) == test_size
+        for c, k in counts.items():
+            proportional = Fraction(test_size * k, n)
+            assert 0 <= quotas[c] <= k and abs(quotas[c] - proportional) < 1
+
+    check()
