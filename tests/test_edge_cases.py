@@ -139,3 +139,13 @@ def test_published_messages_parse_back(spark, sf001):
     want = sorted(map(tuple, silver.select(
         "invoice_id", "product_id", "description", "quantity", "invoice_date", "price", "country").collect()), key=repr)
     assert got == want
+
+
+def test_money_sum_is_the_same_for_any_partitioning(spark):
+    from orderlake.functions import money_sum
+    # Made-up line amounts with many decimals and signs, as quantity times price gives.
+    rng = __import__("random").Random(11)
+    amounts = [(rng.randint(-50, 200) * rng.choice([0.1, 0.07, 2.05, 3.33, 19.99]),) for _ in range(5000)]
+    df = spark.createDataFrame(amounts, "revenue double")
+    totals = {df.repartition(n).agg(money_sum(F.col("revenue"))).first()[0] for n in (1, 3, 7, 16)}
+    assert len(totals) == 1
