@@ -27,6 +27,7 @@ ANCHOR = 5
 # sent one by one, by the hash of the whole window.
 CROWDED = 2_000
 SHARD_ROWS = 20_000
+SEEN = 500_000  # stretches a task remembers having sent
 
 
 class Windows:
@@ -56,15 +57,17 @@ class Windows:
 
 
 def _anchors(window: int):
-    """(anchor, doc_id, text_hash, at): one row for each run of windows, ``at`` its first word."""
+    """One row for each run of windows: its anchor, text, first word, and whether it is the text's first with this anchor."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, data, offsets in words.pieces(batch.column(2)):
                 found = words.split_words(data, offsets, fold_case=False)
                 runs = Windows(found, window)
                 row = pa.array(low + runs.text)
+                new = np.zeros(len(runs.hash), bool)
+                new[np.unique(np.rec.fromarrays([runs.text, runs.hash]), return_index=True)[1]] = True
                 yield pa.record_batch([pa.array(runs.hash.view(np.int64)), batch.column(0).take(row), batch.column(1).take(row),
-                                       pa.array((runs.first - found.first[runs.text]).astype(np.int32))], ["anchor", "id", "text_hash", "at"])
+                                       pa.array((runs.first - found.first[runs.text]).astype(np.int32)), pa.array(new)], ["anchor", "id", "text_hash", "at", "new"])
     return run
 
 
@@ -72,8 +75,11 @@ STRETCH = "id long, text_hash long, at int, route long, stretch long, words bina
 
 
 def _stretches(window: int):
-    """The words of each wanted run of windows, of (id, text_hash, text, runs: array of (at, crowded))."""
+    """The stretch of words of each wanted run of windows, of (id, text_hash, text, runs: array of (at, crowded)).
+
+    A task sends the words and the route of equal stretches once; the other rows have null there."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.empty(0, np.uint64)
         for batch in batches:
             wanted = batch.column(3)
             ends = wanted.offsets.to_numpy()
@@ -95,12 +101,18 @@ def _stretches(window: int):
                 size = np.where(crowded[index], 1, length[index]) + window - 1
                 code = found.code
                 sums = _sequence_codes(code, begin, size)
-                flat = code.astype(np.uint32)[np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())]
-                bounds = pa.array(4 * np.concatenate([[0], np.cumsum(size)]), pa.int32())
-                binary = pa.Array.from_buffers(pa.binary(), len(size), [None, bounds.buffers()[1], pa.py_buffer(flat.tobytes())])
+                fresh = np.zeros(len(sums), bool)
+                fresh[np.unique(sums, return_index=True)[1]] = True
+                fresh &= ~np.isin(sums, seen)
+                seen = np.concatenate([seen if len(seen) < SEEN else seen[:0], sums[fresh]])
+                start, length = begin[fresh], size[fresh]
+                flat = code.astype(np.uint32)[np.repeat(start - np.cumsum(length) + length, length) + np.arange(length.sum())]
+                bounds = pa.array(4 * np.concatenate([[0], np.cumsum(length)]), pa.int32())
+                binary = pa.Array.from_buffers(pa.binary(), len(length), [None, bounds.buffers()[1], pa.py_buffer(flat.tobytes())])
                 row = pa.array(low + text[index])
                 yield pa.record_batch([batch.column(0).take(row), batch.column(1).take(row), pa.array((begin - found.first[text[index]]).astype(np.int32)),
-                                       pa.array(np.where(crowded[index], sums, route[index]).view(np.int64)), pa.array(sums.view(np.int64)), binary],
+                                       pa.array(np.where(crowded[index], sums, route[index]).view(np.int64), mask=~fresh), pa.array(sums.view(np.int64)),
+                                       binary.take(pa.array(np.cumsum(fresh) - 1, mask=~fresh))],
                                       ["id", "text_hash", "at", "route", "stretch", "words"])
     return run
 
@@ -134,7 +146,7 @@ def _earliest(window: int):
         if more.any():
             spans, back = np.unique(np.column_stack([low[more], high[more]]), axis=0, return_inverse=True)
             least[more] = np.minimum.reduceat(first, spans.ravel())[::2][back.ravel()]
-        return pa.table({"route": shard["route"], "stretch": shard["stretch"], "earliest": words.list_column(least, count)})
+        return pa.table({"stretch": shard["stretch"], "earliest": words.list_column(least, count)})
     return run
 
 
@@ -184,17 +196,17 @@ def remove_repeated_passages(documents: DataFrame, work: Workspace, window: int
     documents = documents.drop("n_words", "n_removed").withColumn("text", F.col("text").cast("string"))
     key = ["id", "text_hash"]
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash"), "text")
-    anchors = texts.mapInArrow(_anchors(window), "anchor long, id long, text_hash long, at int")
-    shared = anchors.groupBy("anchor").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.count("*").alias("n")).where("least < most")
+    anchors = texts.mapInArrow(_anchors(window), "anchor long, id long, text_hash long, at int, new boolean")
+    shared = anchors.where("new").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     runs = (anchors.join(shared.select("anchor", (F.col("n") > CROWDED).alias("crowded")), "anchor").groupBy(*key)
             .agg(F.sort_array(F.collect_set(F.struct("at", "crowded"))).alias("runs")))
     stretches = work.keep(texts.dropDuplicates(key).join(runs, key).select(*key, "text", "runs").mapInArrow(_stretches(window), STRETCH))
 
-    distinct = stretches.groupBy("route", "stretch").agg(F.min("id").alias("id"), F.first("words").alias("words"))
+    distinct = stretches.groupBy("stretch").agg(F.min("id").alias("id"), F.first("route", True).alias("route"), F.first("words", True).alias("words"))
     shards = max(1, stretches.count() // SHARD_ROWS)
-    earliest = distinct.groupBy(F.pmod("route", F.lit(shards)).alias("shard")).applyInArrow(_earliest(window), "route long, stretch long, earliest array<long>")
+    earliest = distinct.groupBy(F.pmod("route", F.lit(shards)).alias("shard")).applyInArrow(_earliest(window), "stretch long, earliest array<long>")
     starts = F.expr("filter(transform(earliest, (x, i) -> if(x < id, at + i, null)), x -> x is not null)")
-    found = (stretches.select(*key, "at", "route", "stretch").join(earliest, ["route", "stretch"]).select(*key, starts.alias("starts"))
+    found = (stretches.select(*key, "at", "stretch").join(earliest, "stretch").select(*key, starts.alias("starts"))
              .where("size(starts) > 0").groupBy(*key).agg(F.flatten(F.collect_list("starts")).alias("starts"))
              .withColumnsRenamed({"id": "_id", "text_hash": "_hash", "starts": "_starts"}))
     joined = documents.join(found, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left").drop("_id", "_hash")
