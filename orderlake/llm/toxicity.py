@@ -118,12 +118,9 @@ def _beginnings(column: pa.Array, restore) -> Iterator[tuple[int, int, np.ndarra
             texts = [np.frombuffer(restore(t.tobytes().decode()).encode(), np.uint8) if c else t for t, c in zip(texts, changed, strict=True)]
             data, offsets = np.concatenate(texts), np.concatenate([[0], np.cumsum([len(t) for t in texts])])
         found = words.split_words(data, offsets, True, WORD_BYTES)
-        text = found.text_of()
-        codes = []
-        for size in BEGINNINGS:
-            long = found.end - found.start >= size
-            codes.append((text[long], words.span_codes(data, found.start[long], found.start[long] + size, True)))
-        yield low, len(texts), np.concatenate([t for t, _ in codes]), np.concatenate([c for _, c in codes])
+        word, size = np.nonzero((found.end - found.start)[:, None] >= np.array(BEGINNINGS))
+        start = found.start[word]
+        yield low, len(texts), found.text_of()[word], words.span_codes(data, start, start + np.array(BEGINNINGS)[size], True)
 
 
 class Classifier(NamedTuple):
@@ -139,6 +136,10 @@ class Classifier(NamedTuple):
         """Log odds of each text's STRONGEST highest toxic shares. With a ``label``, the text's own vote is left out."""
         out = np.full((rows, STRONGEST), self.share)
         if len(self.code):
+            known = np.zeros(1 << 16, bool)  # most beginnings are told apart by 16 bits already
+            known[self.code >> np.uint64(48)] = True
+            maybe = known[code >> np.uint64(48)]
+            text, code = text[maybe], code[maybe]
             at = np.minimum(np.searchsorted(self.code, code), len(self.code) - 1)
             hit = self.code[at] == code
             text, at = text[hit], at[hit]
