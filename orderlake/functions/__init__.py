@@ -4,6 +4,7 @@ whole-stage code generation."""
 from orderlake.functions.parsing import (
     DECIMAL_TEXT,
     INTEGER_TEXT,
+    MONEY,
     ORDER_TIME_FORMAT,
     as_column,
     decimal_from_text,
@@ -18,7 +19,7 @@ from orderlake.functions.parsing import (
 )
 
 __all__ = [
-    "DECIMAL_TEXT", "INTEGER_TEXT", "ORDER_TIME_FORMAT", "as_column", "decimal_from_text",
+    "DECIMAL_TEXT", "INTEGER_TEXT", "MONEY", "ORDER_TIME_FORMAT", "as_column", "decimal_from_text",
     "int32_from_text", "int64_from_text", "is_decimal_text", "is_integer_text", "money_sum",
     "order_time_from_text", "plain_customer_id", "run_date_from_source_file",
 ]

@@ -7,13 +7,15 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Fixed-point type in which money is summed.
+MONEY = "decimal(28,8)"
 # An integer written as an optional sign followed by ASCII digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # A number in plain decimal notation: optional sign, digits, optional fraction.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # The one order-time layout the source system writes, and its shape.
 ORDER_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-ORDER_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+ORDER_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # Landing files are named lines_YYYYMMDD.csv after their run date.
 RUN_DATE_IN_PATH = r"lines_([0-9]{8})\.csv$"
 
@@ -68,9 +70,11 @@ def money_sum(amount: Column) -> Column:
 
     Doubles added in a different order can differ in the last bit, so a
     re-partitioned or retried job could report another total. Amounts are summed
-    as fixed-point decimals and the total is returned as a double; null when no
-    amount is non-null."""
-    return F.sum(amount.try_cast("decimal(18,4)")).cast("double")
+    as fixed-point decimals, those too large for that as doubles, and the total is
+    returned as a double; null when no amount is non-null."""
+    exact = amount.try_cast(MONEY)
+    total, rest = F.sum(exact).cast("double"), F.sum(F.when(exact.isNull(), amount.cast("double")))
+    return F.when(total.isNull(), rest).when(rest.isNull(), total).otherwise(total + rest)
 
 
 def utc_datetime(value: dt.datetime | str) -> dt.datetime:

@@ -77,9 +77,10 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
 
 def churn_probability(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Adds ``churn_probability`` (class-1 probability) and ``churn_label``
-    (1 when the probability is above 0.5; a tie is 0) to every row."""
+    (1 when the probability is above 0.5; a tie is 0) to every row. A model
+    trained on customers of whom none churned gives everyone a probability of 0."""
     scored = model.transform(features)
-    probability = vector_to_array(F.col("probability")).getItem(1)
+    probability = F.coalesce(F.get(vector_to_array(F.col("probability")), F.lit(1)), F.lit(0.0))
     keep = [c for c in features.columns]
     return scored.select(
         *keep,
@@ -107,7 +108,7 @@ def auc(scored: DataFrame) -> float:
     """Area under the ROC curve of ``churn_probability`` against the label, with
     tied scores forming one ROC point (counted half)."""
     evaluator = BinaryClassificationEvaluator(
-        rawPredictionCol="churn_probability", labelCol=LABEL, metricName="areaUnderROC")
+        rawPredictionCol="churn_probability", labelCol=LABEL, metricName="areaUnderROC", numBins=0)
     return evaluator.evaluate(scored.withColumn(LABEL, F.col(LABEL).cast("double")))
 
 

@@ -25,12 +25,13 @@ def _integer_field(doc: Column, name: str) -> tuple[Column, Column]:
     """(value, valid) for a field that must be an integer: a JSON integer, a number
     with zero fraction, or a string of digits with an optional sign."""
     kind = _field_type(doc, name)
-    as_decimal = F.try_variant_get(doc, f"$.{name}", "decimal(38,10)")
+    as_double = F.try_variant_get(doc, f"$.{name}", "double")
     as_text = F.try_variant_get(doc, f"$.{name}", "string")
-    whole_number = _is_number_type(kind) & (as_decimal == F.floor(as_decimal))
-    digits = (kind == "STRING") & as_text.rlike(r"^[+-]?[0-9]+$")
-    value = (F.when(whole_number, as_decimal.cast("bigint"))
-             .when(digits, as_text.try_cast("bigint")))
+    # A decimal is judged by its digits, since a double would round a small fraction away.
+    whole_number = _is_number_type(kind) & F.when(kind.startswith("DECIMAL"), as_text.rlike(r"^-?[0-9]+(\.0*)?\z")).otherwise(as_double == F.rint(as_double))
+    digits = (kind == "STRING") & as_text.rlike(r"^[+-]?[0-9]+\z")
+    value = (F.when(whole_number, as_double)
+             .when(digits, as_text.try_cast("double")))
     return value, F.coalesce(value.isNotNull(), F.lit(False))
 
 
@@ -49,6 +50,8 @@ def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     """Adds recency_days, frequency, monetary and ``error``: null for a valid
     request, else the first failing field (recency_days, frequency, monetary), or
     'body' when the body is not a JSON object."""
+    # An object that repeats a field is still an object; its last value counts.
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     doc = F.try_parse_json(F.col(body))
     is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
     recency, recency_ok = _integer_field(doc, "recency_days")

@@ -6,11 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions import money_sum, plain_customer_id
-
-
-def _decimal_revenue() -> Column:
-    return F.col("revenue").try_cast("decimal(18,4)")
+from orderlake.functions import MONEY, money_sum, plain_customer_id
 
 
 def fact_orders(silver: DataFrame, dim_customer: DataFrame) -> DataFrame:
@@ -125,19 +121,24 @@ def customer_value(silver: DataFrame) -> DataFrame:
     spreads a very large account over many shuffle partitions; the second
     aggregate then counts invoices without a distinct."""
     identified = silver.where(F.col("customer_id").isNotNull())
+    exact = F.col("revenue").try_cast(MONEY)
     invoices = identified.groupBy("customer_id", "invoice_id").agg(
-        F.sum(_decimal_revenue()).alias("invoice_revenue"),
+        F.sum(exact).alias("invoice_revenue"),
+        F.sum(F.when(exact.isNull(), F.col("revenue"))).alias("too_large"),
         F.min("invoice_date").alias("first_order"),
         F.max("invoice_date").alias("last_order"),
     )
     per_customer = invoices.groupBy("customer_id").agg(
-        F.sum("invoice_revenue").cast("double").alias("revenue"),
+        F.sum("invoice_revenue").cast("double").alias("exact"),
+        F.sum("too_large").alias("too_large"),
         F.count(F.lit(1)).alias("orders"),
         F.count_if(F.col("invoice_id").startswith("C")).alias("refund_orders"),
         F.min("first_order").alias("first_order"),
         F.max("last_order").alias("last_order"),
     )
-    return per_customer.select(
+    # Amounts beyond the fixed-point type are added as doubles.
+    revenue = F.coalesce(F.col("exact") + F.col("too_large"), "exact", "too_large")
+    return per_customer.withColumn("revenue", revenue).select(
         "customer_id", "revenue", "orders", "refund_orders",
         F.try_divide(F.col("revenue"), F.col("orders")).alias("avg_order_value"),
         "first_order", "last_order",

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions import as_column, money_sum
+from orderlake.functions import MONEY, as_column, money_sum
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
@@ -39,7 +39,7 @@ def reconcile(live: DataFrame, batch: DataFrame, tolerance: float = 0.01) -> Dat
     has_batch = F.col("_batch").isNotNull()
     revenue_agrees = (
         (F.col("live_revenue").isNull() & F.col("batch_revenue").isNull())
-        | (F.abs(F.col("live_revenue") - F.col("batch_revenue")) <= F.lit(tolerance))
+        | (F.abs(F.col("live_revenue").try_cast(MONEY) - F.col("batch_revenue").try_cast(MONEY)) <= F.lit(tolerance).cast(MONEY))
     )
     status = (
         F.when(~has_batch, F.lit("live_only"))
@@ -89,7 +89,7 @@ def freshness(arrivals: DataFrame, as_of, deadline_hour: int = 6) -> DataFrame:
     last_date = F.when(F.to_timestamp(F.to_date(latest_start)) < latest_start, F.to_date(latest_start)) \
         .otherwise(F.date_sub(F.to_date(latest_start), 1))
     calendar = per_date.agg(F.min("run_date").alias("first")).select(
-        F.explode(F.sequence(F.col("first"), last_date, F.make_interval(days=F.lit(1)))).alias("run_date"))
+        F.explode(F.when(F.col("first") <= last_date, F.sequence(F.col("first"), last_date, F.make_interval(days=F.lit(1))))).alias("run_date"))
     next_midnight = F.to_timestamp(F.date_add("run_date", 1))
     lag = _micros_between(F.col("arrived_at"), next_midnight)
     return calendar.join(per_date, "run_date", "left").select(

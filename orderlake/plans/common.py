@@ -64,7 +64,7 @@ bounds AS (
 
 def money_sum_sql(expr: str) -> str:
     """DuckDB form of the order-independent money sum."""
-    return f"CAST(SUM(TRY_CAST({expr} AS DECIMAL(18,4))) AS DOUBLE)"
+    return f"CAST(SUM(TRY_CAST({expr} AS DECIMAL(28,8))) AS DOUBLE)"
 
 
 # Per-customer RFM over feature rows, and the churn label joined to it.
@@ -72,7 +72,7 @@ RFM_SELECT = r"""
 SELECT i.customer_id,
        CAST(date_diff('day', CAST(max(i.invoice_date) AT TIME ZONE 'UTC' AS DATE), CAST(any_value(b.cutoff) AT TIME ZONE 'UTC' AS DATE)) AS INTEGER) AS recency_days,
        count(DISTINCT i.invoice_id) AS frequency,
-       CAST(SUM(TRY_CAST(i.revenue AS DECIMAL(18,4))) AS DOUBLE) AS monetary
+       CAST(SUM(TRY_CAST(i.revenue AS DECIMAL(28,8))) AS DOUBLE) AS monetary
 FROM identified i, bounds b
 WHERE i.invoice_date < b.cutoff
 GROUP BY i.customer_id"""

@@ -139,10 +139,12 @@ def backfill_silver(spark: SparkSession, data_dir: str, ingested_at: dt.datetime
     passing = stored.where("passed").select("run_date")
     drops = landing.join(F.broadcast(passing), "run_date", "left_semi")
     land_bronze_by_date(drops, f"{lake}/bronze")
-    bronze = spark.read.parquet(f"{lake}/bronze")
+    # The lake may hold dates landed by other jobs; only those that pass go on.
+    passing = F.broadcast(passing.withColumnRenamed("run_date", PARTITION))
+    bronze = spark.read.schema(drops.withColumnRenamed("run_date", PARTITION).schema).parquet(f"{lake}/bronze").join(passing, PARTITION, "left_semi")
     conformed = conform_transactions(bronze, F.lit(ingested_at), keep=[PARTITION])
     replace_partitions(conformed, f"{lake}/silver")
-    return spark.read.parquet(f"{lake}/silver")
+    return spark.read.schema(conformed.schema).parquet(f"{lake}/silver").join(passing, PARTITION, "left_semi").select(conformed.columns)
 
 
 def failing_drops(spark: SparkSession, lake: str) -> DataFrame:

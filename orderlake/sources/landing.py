@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,30 +37,45 @@ def drop_for(landing: DataFrame, run_date: dt.date | str | Column) -> DataFrame:
     return landing.where(F.col("source_file").endswith(f"lines_{day:%Y%m%d}.csv"))
 
 
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The CSV files at ``path`` by their first line; one row per file reaches the driver."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), "value",
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"))
+    files: dict[str, list[str]] = {}
+    for row in lines.groupBy("file").agg(F.min_by("value", "place").alias("header")).collect():
+        files.setdefault(row.header, []).append(row.file)
+    return files
+
+
 def read_landing_csv(spark: SparkSession, path: str) -> DataFrame:
     """Landing CSV files with a header, every field kept as text.
 
-    Fields are bound by header name, so a file that gains a column (``Channel``)
-    still reads; a doubled quote escapes a quote inside a quoted field. Each row
-    carries the file it came from and the file's modification time."""
-    raw = (
-        spark.read.option("header", "true")
-        .option("escape", '"')
-        .option("multiLine", "false")
-        .option("mode", "PERMISSIVE")
-        .option("inferSchema", "false")
-        .csv(path)
-    )
-    columns = [
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("file_modified_at"),
-    ]
-    for header, name in CSV_HEADER_TO_LANDING.items():
-        if header in raw.columns:
-            columns.append(F.col(f"`{header}`").alias(name))
-        else:
-            columns.append(F.lit(None).cast(T.StringType()).alias(name))
-    return raw.select(*columns)
+    Fields are bound by the header of their own file, so files with other columns
+    (``Channel``) or another order read side by side; a doubled quote escapes a quote
+    inside a quoted field. Each row carries the file it came from and the file's
+    modification time."""
+    parts = []
+    for files in _files_by_header(spark, path).values() or [path]:
+        raw = (
+            spark.read.option("header", "true")
+            .option("escape", '"')
+            .option("multiLine", "false")
+            .option("mode", "PERMISSIVE")
+            .option("inferSchema", "false")
+            .csv(files)
+        )
+        columns = [
+            F.col("_metadata.file_path").alias("source_file"),
+            F.col("_metadata.file_modification_time").alias("file_modified_at"),
+        ]
+        for header, name in CSV_HEADER_TO_LANDING.items():
+            if header in raw.columns:
+                columns.append(F.col(f"`{header}`").alias(name))
+            else:
+                columns.append(F.lit(None).cast(T.StringType()).alias(name))
+        parts.append(raw.select(*columns))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
