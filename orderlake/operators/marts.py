@@ -13,33 +13,43 @@ def fact_orders(silver: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """One row per invoice: lines, units, revenue, earliest order time, the
     account, and the customer dimension version valid at that time.
 
-    The version lookup is an equi-join on the account plus a half-open range
-    test. A very large account concentrates its invoices on one join key; with
-    adaptive execution the skewed partition is split and the few matching
-    dimension rows are replicated to each piece."""
-    invoices = silver.groupBy("invoice_id").agg(
+    Past versions are listed under each month they cover and looked up by
+    account and month, so an account with many orders and many versions never
+    compares them all. An account has one current version, looked up by account
+    alone. Lines are reduced by invoice and account first, since the smallest
+    account number is text, which only a sorting aggregate can find."""
+    exact = F.col("revenue").try_cast(MONEY)
+    parts = silver.groupBy("invoice_id", "customer_id").agg(
         F.min("invoice_date").alias("invoice_date"),
-        F.min("customer_id").alias("customer_id"),
         F.count(F.lit(1)).alias("lines"),
-        F.sum("quantity").cast("bigint").alias("units"),
-        money_sum(F.col("revenue")).alias("revenue"),
-    ).withColumn("is_refund", F.col("invoice_id").startswith("C"))
-    versions = dim_customer.select(
-        F.col("customer_id").alias("dim_customer_id"),
-        F.col("version").alias("customer_version"),
-        F.col("country").alias("customer_country"),
-        "valid_from",
-        "valid_to",
-    )
-    covering = (
-        (plain_customer_id(F.col("customer_id")) == F.col("dim_customer_id"))
-        & (F.col("valid_from") <= F.col("invoice_date"))
-        & (F.col("valid_to").isNull() | (F.col("invoice_date") < F.col("valid_to")))
+        F.sum("quantity").alias("units"),
+        F.sum(exact).alias("exact"),
+        F.sum(F.when(exact.isNull(), F.col("revenue"))).alias("too_large"),
     )
-    joined = invoices.join(versions, covering, "left")
+    total, rest = F.sum("exact").cast("double"), F.sum("too_large")
+    invoices = parts.groupBy("invoice_id").agg(
+        F.min("invoice_date").alias("invoice_date"),
+        F.min("customer_id").alias("customer_id"),
+        F.sum("lines").alias("lines"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.coalesce(total + rest, total, rest).alias("revenue"),
+    ).select("*", F.col("invoice_id").startswith("C").alias("is_refund"),
+             plain_customer_id(F.col("customer_id")).alias("account"),
+             F.trunc(F.to_date("invoice_date"), "month").alias("month"))
+    versions = dim_customer.select(F.col("customer_id").alias("account"), "valid_from", "valid_to",
+                                   F.struct("version", "country").alias("found"))
+    months = F.expr("sequence(trunc(to_date(valid_from), 'month'), trunc(to_date(valid_to), 'month'), interval 1 month)")
+    past = versions.where(F.col("valid_to").isNotNull()).select("*", F.explode(months).alias("month")).alias("past")
+    current = versions.where(F.col("valid_to").isNull()).alias("current")
+    orders = invoices.alias("orders")
+    joined = orders.join(past, (F.col("orders.account") == F.col("past.account")) & (F.col("orders.month") == F.col("past.month"))
+                         & (F.col("past.valid_from") <= F.col("invoice_date")) & (F.col("invoice_date") < F.col("past.valid_to")), "left")
+    joined = joined.join(current, (F.col("orders.account") == F.col("current.account"))
+                         & (F.col("current.valid_from") <= F.col("invoice_date")), "left")
+    found = F.coalesce("past.found", "current.found")
     return joined.select(
         "invoice_id", "invoice_date", "customer_id", "lines", "units", "revenue", "is_refund",
-        "customer_version", "customer_country",
+        found["version"].alias("customer_version"), found["country"].alias("customer_country"),
     )
 
 
@@ -48,20 +58,22 @@ def dim_product(silver: DataFrame, catalog: DataFrame) -> DataFrame:
     first and last sale.
 
     Latest means latest order time with undated rows last; equal times prefer
-    the larger text or value. ``max_by`` on an ordering struct is a partial
-    aggregate, so a best-selling product is reduced map-side."""
-    dated = F.col("invoice_date").isNotNull()
-    by_description = F.when(F.col("description").isNotNull(),
-                            F.struct(dated, F.col("invoice_date"), F.col("description")))
-    by_price = F.when(F.col("price").isNotNull(),
-                      F.struct(dated, F.col("invoice_date"), F.col("price")))
-    sold = F.col("quantity") > 0
-    products = silver.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
-        F.max_by("description", by_description).alias("description"),
-        F.max_by("price", by_price).alias("price"),
-        F.min(F.when(sold, F.col("invoice_date"))).alias("first_sold"),
-        F.max(F.when(sold, F.col("invoice_date"))).alias("last_sold"),
+    the larger text or value. Lines are first reduced to the distinct
+    descriptions and prices of each product by a hash aggregate; only those few
+    rows are ordered."""
+    sold = F.when(F.col("quantity") > 0, F.col("invoice_date"))
+    variants = silver.where(F.col("product_id").isNotNull()).groupBy("product_id", "description", "price").agg(
+        F.max("invoice_date").alias("latest"),
+        F.min(sold).alias("first_sold"),
+        F.max(sold).alias("last_sold"),
     )
+
+    def newest(column: str) -> Column:
+        order = F.struct(F.col("latest").isNotNull(), F.col("latest"), F.col(column))
+        return F.max_by(column, F.when(F.col(column).isNotNull(), order)).alias(column)
+    products = variants.groupBy("product_id").agg(
+        newest("description"), newest("price"),
+        F.min("first_sold").alias("first_sold"), F.max("last_sold").alias("last_sold"))
     categories = catalog.select(F.col("stock_code").alias("product_id"), "category")
     return products.join(categories, "product_id", "left").select(
         "product_id", "description", "price", "category", "first_sold", "last_sold")

@@ -54,7 +54,8 @@ def dim_customer_scd2(changes: DataFrame, bucket_seconds: int = BUCKET_SECONDS)
         F.min(F.when(F.col("opens_inside"), F.col("updated_at"))).alias("first_inside_at"),
     )
     across = Window.partitionBy("customer_id").orderBy("bucket")
-    later = across.rowsBetween(1, Window.unboundedFollowing)
+    # Later buckets come first here, so that one running frame serves all rows.
+    later = Window.partitionBy("customer_id").orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
     before = F.lag("last_normalized").over(across)
     first_opens = before.isNull() | (before != F.col("first_normalized"))
     stitched = buckets.select(
@@ -65,7 +66,7 @@ def dim_customer_scd2(changes: DataFrame, bucket_seconds: int = BUCKET_SECONDS)
     offsets = stitched.select(
         "customer_id", "bucket", "first_opens",
         (F.sum("opened").over(across) - F.col("opened")).alias("opened_before"),
-        F.first("first_opened_at", ignorenulls=True).over(later).alias("next_bucket_start"),
+        F.last("first_opened_at", ignorenulls=True).over(later).alias("next_bucket_start"),
         F.coalesce(F.max("opened").over(later), F.lit(0)).alias("opened_after"),
     )
     opening = ranked.join(offsets, ["customer_id", "bucket"]).where(

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 QUINTILES = [0.2, 0.4, 0.6, 0.8]
-# Rank accuracy of the quintile sketch: boundaries are within 1/ACCURACY of the
-# exact rank, and exact when there are fewer values than this.
-ACCURACY = 10_000
+# Ranges that distinct values are dealt into to be counted up in parallel.
+SLICES = 200
 
 # Segments on the (recency score, frequency score) grid as inclusive score
 # ranges (lowest r, highest r, lowest f, highest f); the first match wins.
@@ -23,16 +22,33 @@ SEGMENT_RULES = [
 ]
 
 
+def quantiles(df: DataFrame, values: dict[str, Column], shares: list[float]) -> dict[str, list[float]]:
+    """For each named value and share, the smallest value that at least this share of the non-null ones don't exceed.
+
+    Exact at any size. Equal values are counted first, so a frequent one is a
+    single row. Approximate quantiles only deal the distinct values into ranges;
+    each range is counted up on its own, from the number of rows before it. One
+    number per value and share reaches the driver, and none for a value without rows."""
+    named = F.array(*[F.struct(F.lit(name).alias("name"), value.cast("double").alias("value")) for name, value in values.items()])
+    counts = df.select(F.inline(named)).where(F.col("value").isNotNull()).groupBy("name", "value").agg(F.count(F.lit(1)).alias("n"))
+    # One row per name, then one per name and range.
+    edges = counts.groupBy("name").agg(
+        F.percentile_approx("value", [i / SLICES for i in range(1, SLICES)], 10 * SLICES).alias("edges"), F.sum("n").alias("rows"))
+    sliced = counts.join(F.broadcast(edges), "name").select(
+        "name", "value", "n", "rows", F.size(F.filter("edges", lambda edge: edge < F.col("value"))).alias("slice"))
+    before = sliced.groupBy("name", "slice").agg(F.sum("n").alias("inside")).select(
+        "name", "slice", (F.sum("inside").over(Window.partitionBy("name").orderBy("slice")) - F.col("inside")).alias("before"))
+    inside = F.sum("n").over(Window.partitionBy("name", "slice").orderBy("value"))
+    ranked = sliced.join(F.broadcast(before), ["name", "slice"]).select("name", "value", "rows", (F.col("before") + inside).alias("rank"))
+    found = ranked.groupBy("name").agg(F.array(*[
+        F.min(F.when(F.col("rank") >= F.ceil(F.lit(share) * F.col("rows")), F.col("value"))) for share in shares]).alias("found")).collect()
+    return {name: [] for name in values} | {row["name"]: row["found"] for row in found}
+
+
 def quintile_bounds(features: DataFrame) -> dict[str, list[float]]:
     """Quintile boundaries of recency, frequency and monetary value (a missing
-    monetary value counts as the lowest). One aggregate; twelve numbers reach
-    the driver."""
-    row = features.agg(
-        F.percentile_approx(F.col("recency_days").cast("double"), QUINTILES, ACCURACY).alias("r"),
-        F.percentile_approx(F.col("frequency").cast("double"), QUINTILES, ACCURACY).alias("f"),
-        F.percentile_approx(_monetary(), QUINTILES, ACCURACY).alias("m"),
-    ).first()
-    return {k: list(row[k] or []) for k in ("r", "f", "m")}
+    monetary value counts as the lowest)."""
+    return quantiles(features, {"r": F.col("recency_days"), "f": F.col("frequency"), "m": _monetary()}, QUINTILES)
 
 
 def _monetary() -> Column:
@@ -73,13 +89,12 @@ def population_stability(expected: DataFrame, actual: DataFrame, score: str, bin
                          floor_share: float = 1e-4) -> DataFrame:
     """Population stability of ``actual`` scores against ``expected`` ones.
 
-    Bins are the quantiles of the expected scores (one aggregate; ``bins - 1``
-    boundaries reach the driver). Per bin: both shares and the stability term
+    Bins are the exact quantiles of the expected scores (``bins - 1`` boundaries
+    reach the driver). Per bin: both shares and the stability term
     (a - e) * ln(a / e), shares floored at ``floor_share`` so an empty bin stays
     finite. The sum of the terms is the population stability index."""
     cuts = [i / bins for i in range(1, bins)]
-    bounds = expected.agg(F.percentile_approx(F.col(score), cuts, ACCURACY)).first()[0] or []
-    edges = sorted(set(bounds))
+    edges = sorted(set(quantiles(expected, {score: F.col(score)}, cuts)[score]))
 
     def binned(df: DataFrame, side: str) -> DataFrame:
         position = F.lit(1)

@@ -78,7 +78,9 @@ def extended_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The catalog is joined by exact code. It holds one row per product, so the
     optimizer's size check broadcasts it and the skewed product keys of the
-    order lines never meet in one shuffle partition."""
+    order lines never meet in one shuffle partition. Categories are gathered as
+    a set, which is as small as the catalog's list of them; a second distinct
+    count would copy every line."""
     tx = silver(spark, data_dir)
     cutoff = ops.cutoff_of(tx)
     catalog = read_table(spark, data_dir, "products").select(
@@ -89,7 +91,7 @@ def extended_features(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("invoice_date").alias("last_order"),
         F.count_distinct("invoice_id").alias("frequency"),
         money_sum(F.col("revenue")).alias("monetary"),
-        F.count_distinct("category").alias("categories"),
+        F.size(F.collect_set("category")).cast("bigint").alias("categories"),
         F.count_if(F.col("quantity") < 0).alias("returns"),
         F.count("quantity").alias("lines_with_quantity"),
     )

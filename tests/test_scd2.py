@@ -71,3 +71,15 @@ def test_batches_in_any_grouping_equal_a_rebuild(spark):
         again = apply_change_batch(dimension, known, batch)
         assert spark_rows(again) == spark_rows(dimension)
     assert spark_rows(dimension) == rebuilt
+
+
+def test_customer_active_in_very_many_hours(spark):
+    # Made up: one customer changes country every hour. Work per change must not grow with the number of hours.
+    hours = 100_000
+    changes = spark.range(hours).selectExpr(
+        "id AS change_id", "'hot' AS customer_id", "CAST(id % 2 AS string) AS country",
+        "timestamp_seconds(id * 3600) AS updated_at")
+    found = dim_customer_scd2(changes).selectExpr(
+        "count(*) AS n", "max(version) AS last", "count_if(is_current) AS current",
+        "count_if(valid_to = valid_from + INTERVAL 1 HOUR) AS closed").first()
+    assert tuple(found) == (hours, hours, 1, hours - 1)

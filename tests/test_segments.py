@@ -67,3 +67,14 @@ def test_population_stability_against_brute_force(spark):
         assert math.isclose(r["stability_term"], (a - e) * math.log(a / e), abs_tol=1e-12)
         total += r["stability_term"]
     assert total > 0.0
+
+
+def test_quantiles_are_exact_on_many_distinct_and_repeated_values(spark):
+    from pyspark.sql import functions as F
+    from orderlake.operators.segments import quantiles
+    rows = spark.range(60_000).select(F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") * 7919 % 60_001).alias("x"),
+                                      F.lit(None).cast("double").alias("none"))
+    values = [7 if i % 3 == 0 else i * 7919 % 60_001 for i in range(60_000)]
+    shares = [0.001, 0.2, 0.34, 0.5, 0.999, 1.0]
+    assert quantiles(rows, {"x": F.col("x"), "none": F.col("none")}, shares) == {
+        "x": [_inverted_cdf(values, p) for p in shares], "none": []}
