@@ -13,7 +13,7 @@ import sys
 
 from orderlake.operators.quality import QualityGateError, enforce_gate
 from orderlake.plans import churn, churn_model, crm, gold, live, monitoring, quality, refresh
-from orderlake.session import build_session
+from orderlake.session import build_session, size_shuffles
 
 JOB_MODULES = (churn, quality, refresh, gold, crm, churn_model, monitoring, live)
 
@@ -34,12 +34,14 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("data_dir")
     run.add_argument("--output", help="folder for the result; printed when omitted")
     run.add_argument("--run-date", help="run date for jobs that take one (YYYY-MM-DD)")
+    run.add_argument("--lake", help="folder of the tables that a job keeps from run to run")
     gate = commands.add_parser("gate", help="exit 1 when a landing drop fails the quality gate")
     gate.add_argument("data_dir")
     gate.add_argument("--run-date", help="run date (default: every landing line)")
     args = parser.parse_args(argv)
 
     spark = build_session()
+    size_shuffles(spark, args.data_dir)
     if args.command == "gate":
         report = quality.landing_quality_gate(spark, args.data_dir, args.run_date)
         report.show(truncate=False)
@@ -51,10 +53,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     job = find_job(args.job)
     options = {}
-    if args.run_date:
-        if "run_date" not in inspect.signature(job).parameters:
-            raise SystemExit(f"{args.job} takes no run date")
-        options["run_date"] = args.run_date
+    for name, value in (("run_date", args.run_date), ("lake", args.lake)):
+        if value:
+            if name not in inspect.signature(job).parameters:
+                raise SystemExit(f"{args.job} takes no {name.replace('_', ' ')}")
+            options[name] = value
     result = job(spark, args.data_dir, **options)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def email_token(email: Column, key: str = "") -> Column:
+def email_token(email: Column, key: str) -> Column:
     """A stable token for an email address: equal for two addresses exactly when
     they match after trimming and lower-casing. A keyed SHA-256 in upper-case hex,
-    so it holds no '@' and no part of the address."""
+    so it holds no '@' and no part of the address, and nobody without the key can
+    find addresses by trying them. An empty key is refused."""
+    if not key:
+        raise ValueError("email tokens need a secret key")
     normalized = F.lower(F.trim(email))
     return F.when(email.isNotNull(), F.upper(F.sha2(F.concat(F.lit(key), normalized), 256)))
 
@@ -23,7 +26,7 @@ def phone_tail(phone: Column, keep: int = 3) -> Column:
     return F.when(phone.isNotNull(), F.concat(F.repeat(F.lit("*"), hidden), tail))
 
 
-def mask_customer_pii(changes: DataFrame, key: str = "") -> DataFrame:
+def mask_customer_pii(changes: DataFrame, key: str) -> DataFrame:
     """The customer change feed with names removed, emails tokenised and phones
     reduced to their last three digits; other columns unchanged."""
     return changes.select(

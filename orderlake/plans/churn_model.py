@@ -25,10 +25,9 @@ from orderlake.operators import churn as ops
 from orderlake.operators.segments import population_stability
 from orderlake.plans.churn import churn_labels
 from orderlake.plans.common import LABELLED_CTES, RUN_TIME, silver
-from orderlake.schemas import CRM_COLUMNS
+from orderlake.plans.crm import merge_scores
 from orderlake.session import run_folder, shared_root, use_utc
 from orderlake.sources.landing import read_table
-from orderlake.sources.tables import read_stored, upsert, write_version
 
 log = logging.getLogger(__name__)
 
@@ -148,31 +147,22 @@ def compare_churn_models(spark: SparkSession, data_dir: str, folder: str | None
 
 
 def push_churn_scores(spark: SparkSession, data_dir: str, model_path: str | None = None,
-                      scored_at: dt.datetime = RUN_TIME, folder: str | None = None,
+                      scored_at: dt.datetime = RUN_TIME, lake: str | None = None,
                       as_of: dt.datetime | None = None) -> DataFrame:
     """Score every labelled customer with the saved model and merge the scores
-    into the CRM churn table in one keyed merge; the merged table is stored as a
-    new version and returned."""
+    into the lake's CRM churn table in one keyed merge; returns the merged table."""
     model = _model(spark, data_dir, model_path)
-    folder = folder or run_folder(spark, "crm_scores")
     scores = churn_model.score_customers(model, scoring_features(spark, data_dir, as_of), F.lit(scored_at))
     source = scores.select(
         "customer_id", "churn_probability", "churn_label", F.col("recency_days").cast("int"),
         F.col("frequency").cast("int"), "monetary", "scored_at")
-    # The scores are stored once: the merge reads its source twice (key check,
-    # union), and the model should score every customer only once.
-    batch = read_stored(spark, write_version(source, f"{folder}/batch"))
-    crm = read_table(spark, data_dir, "crm_scores").select(*CRM_COLUMNS)
-    merged = upsert(crm, batch, ["customer_id"])
-    return read_stored(spark, write_version(merged, f"{folder}/v1"))
+    return merge_scores(spark, data_dir, source, lake)
 
 
 def churn_refresh(spark: SparkSession, data_dir: str, scored_at: dt.datetime = RUN_TIME,
-                  folder: str | None = None) -> DataFrame:
+                  lake: str | None = None) -> DataFrame:
     """Silver to trained model to merged CRM scores in one run."""
-    folder = folder or run_folder(spark, "churn_refresh")
-    trained = train(spark, data_dir, f"{folder}/training")
-    return push_churn_scores(spark, data_dir, trained.model_path, scored_at, f"{folder}/crm")
+    return push_churn_scores(spark, data_dir, train(spark, data_dir).model_path, scored_at, lake)
 
 
 def serve_churn_predictions(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:

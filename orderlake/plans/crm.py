@@ -13,7 +13,7 @@ from orderlake.plans.common import LABELLED_CTES, RUN_TIME
 from orderlake.schemas import CRM_COLUMNS
 from orderlake.session import run_folder, use_utc
 from orderlake.sources.landing import read_table
-from orderlake.sources.tables import read_stored, upsert, write_version
+from orderlake.sources.tables import merge_current, read_stored, write_version
 
 
 def _crm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,15 +48,21 @@ def labels_as_scores(labels: DataFrame, scored_at: dt.datetime) -> DataFrame:
 
 
 def upsert_scores(spark: SparkSession, data_dir: str, scored_at: dt.datetime = RUN_TIME,
-                  folder: str | None = None) -> DataFrame:
-    """Merge a batch of scores into the CRM table by exact customer id and store
-    the merged table as a new version; the batch here is the observed labels."""
-    folder = folder or run_folder(spark, "crm_scores")
-    # The batch is stored first: the merge reads it twice (key check, union).
-    batch = read_stored(spark, write_version(labels_as_scores(churn_labels(spark, data_dir), scored_at),
-                                             f"{folder}/batch"))
-    merged = upsert(_crm(spark, data_dir).select(*CRM_COLUMNS), batch, ["customer_id"])
-    return read_stored(spark, write_version(merged, f"{folder}/v1"))
+                  lake: str | None = None) -> DataFrame:
+    """Merge a batch of scores into the CRM table by exact customer id; the batch
+    here is the observed labels."""
+    return merge_scores(spark, data_dir, labels_as_scores(churn_labels(spark, data_dir), scored_at), lake)
+
+
+def merge_scores(spark: SparkSession, data_dir: str, scores: DataFrame, lake: str | None) -> DataFrame:
+    """Merge scores into the table ``crm_scores`` of a lake and return it.
+
+    The table starts as a copy of the one in ``data_dir``; every later merge goes
+    on from what the last one left. Without a lake, a new one is made."""
+    # The scores are stored first: the merge reads them twice (key check, union).
+    batch = read_stored(spark, write_version(scores, run_folder(spark, "score_batch")))
+    return merge_current(spark, f"{lake or run_folder(spark, 'lake')}/crm_scores", batch, ["customer_id"],
+                         first=_crm(spark, data_dir).select(*CRM_COLUMNS))
 
 
 def score_report_vs_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

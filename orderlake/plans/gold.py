@@ -5,6 +5,7 @@ master data."""
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from orderlake.plans.common import (
 )
 from orderlake.session import run_folder, use_utc
 from orderlake.sources.landing import read_table
-from orderlake.sources.tables import read_stored, upsert, write_version
+from orderlake.sources.tables import merge_current, read_stored, write_version
 
 # Changes before this time seed the customer master; later ones are merged into it.
 MASTER_SPLIT = dt.datetime(2023, 7, 1, tzinfo=dt.timezone.utc)
@@ -85,28 +86,28 @@ def order_totals_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.order_totals(silver(spark, data_dir), exact=False)
 
 
-def mask_customer_pii(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer change feed with personal columns masked for analysts."""
-    return mask(_changes(spark, data_dir))
+def mask_customer_pii(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """The customer change feed with personal columns masked for analysts.
+
+    Email tokens of different runs agree if the runs share a secret ``key``;
+    without one, each run draws its own."""
+    return mask(_changes(spark, data_dir), key or secrets.token_hex(32))
 
 
 def customer_master_merge(spark: SparkSession, data_dir: str, split_at: dt.datetime = MASTER_SPLIT,
-                          folder: str | None = None) -> DataFrame:
-    """Golden customer records: the master holds each customer's last change
-    before ``split_at``; the last change of each customer since then is merged
-    into it by customer id, and the merged master is stored as a new version."""
+                          lake: str | None = None) -> DataFrame:
+    """Golden customer records: the lake's table ``customer_master`` starts with
+    each customer's last change before ``split_at``; the last change of each
+    customer since then is merged into it by customer id. Later runs go on from
+    the stored master."""
     # Identical repeated changes need no de-duplication: a copy can never change
     # which row is the last of its customer.
     changes = _changes(spark, data_dir)
     order = ["updated_at", "change_id"]
-    folder = folder or run_folder(spark, "customer_master")
-    master_path = write_version(
-        latest_per_key(changes.where(F.col("updated_at") < F.lit(split_at)), "customer_id", order),
-        f"{folder}/v1")
+    first = latest_per_key(changes.where(F.col("updated_at") < F.lit(split_at)), "customer_id", order)
     source = latest_per_key(changes.where(F.col("updated_at") >= F.lit(split_at)), "customer_id", order)
-    batch = read_stored(spark, write_version(source, f"{folder}/batch"))
-    merged = upsert(read_stored(spark, master_path), batch, ["customer_id"])
-    return read_stored(spark, write_version(merged, f"{folder}/v2"))
+    batch = read_stored(spark, write_version(source, run_folder(spark, "customer_batch")))
+    return merge_current(spark, f"{lake or run_folder(spark, 'lake')}/customer_master", batch, ["customer_id"], first)
 
 
 def dim_customer_scd2_incremental(spark: SparkSession, data_dir: str,
@@ -239,8 +240,9 @@ QUALIFY rank <= 20"""
 
 DEDUPLICATE_SILVER_SQL = f"WITH {SILVER_CTE} SELECT DISTINCT * FROM silver"
 
+# With the key "made-up key".
 MASK_CUSTOMER_PII_SQL = """SELECT change_id, customer_id, CAST(NULL AS VARCHAR) AS full_name,
-  CASE WHEN email IS NULL THEN NULL ELSE upper(sha256(lower(trim(email)))) END AS email_token,
+  CASE WHEN email IS NULL THEN NULL ELSE upper(sha256('made-up key' || lower(trim(email)))) END AS email_token,
   CASE WHEN phone IS NULL THEN NULL
        ELSE repeat('*', greatest(length(phone) - length(tail), 0)) || tail END AS phone_masked,
   country, updated_at, extracted_at

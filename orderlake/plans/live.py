@@ -12,17 +12,21 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.ml.model import load_model
+from orderlake.ml.serving import score_requests
 from orderlake.plans.churn_model import train
 from orderlake.plans.common import PARSED_MESSAGES_CTE, RUN_TIME
 from orderlake.session import run_folder, use_utc
 from orderlake.sources.landing import read_table
 from orderlake.streaming.live import (
+    live_daily_totals,
+    live_order_totals,
+    live_silver_rows,
     start_live_daily_metrics,
     start_live_order_metrics,
     start_stream_to_silver,
 )
 from orderlake.streaming.requests import start_request_scoring
-from orderlake.streaming.sinks import read_appended, read_latest_per_key, read_latest_snapshot
+from orderlake.streaming.sinks import read_appended, read_current_result
 from orderlake.streaming.sources import stream_table
 
 
@@ -36,30 +40,33 @@ def live_order_metrics(spark: SparkSession, data_dir: str, folder: str | None =
     """Stream every order message from the start and keep the all-time totals
     of orders, revenue and units in a one-row gold table."""
     folder = folder or run_folder(spark, "live_order_metrics")
-    query = start_live_order_metrics(_messages(spark, data_dir), f"{folder}/gold",
+    messages = _messages(spark, data_dir)
+    query = start_live_order_metrics(messages, f"{folder}/gold",
                                      f"{folder}/checkpoint", available_now=True)
     query.awaitTermination()
-    return read_latest_snapshot(spark, f"{folder}/gold")
+    return read_current_result(spark, f"{folder}/gold", live_order_totals(messages).schema)
 
 
 def live_daily_metrics(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Live order count and revenue per order day, late messages dropped by the
     10-minute watermark once their day is closed."""
     folder = folder or run_folder(spark, "live_daily_metrics")
-    query = start_live_daily_metrics(_messages(spark, data_dir), f"{folder}/daily",
+    messages = _messages(spark, data_dir)
+    query = start_live_daily_metrics(messages, f"{folder}/daily",
                                      f"{folder}/checkpoint", available_now=True)
     query.awaitTermination()
-    return read_latest_per_key(spark, f"{folder}/daily", ["order_date"])
+    return read_current_result(spark, f"{folder}/daily", live_daily_totals(messages).schema)
 
 
 def stream_to_silver(spark: SparkSession, data_dir: str, ingested_at: dt.datetime = RUN_TIME,
                      folder: str | None = None) -> DataFrame:
     """Append conformed live order lines to silver, each batch exactly once."""
     folder = folder or run_folder(spark, "live_silver")
-    query = start_stream_to_silver(_messages(spark, data_dir), f"{folder}/silver",
+    messages = _messages(spark, data_dir)
+    query = start_stream_to_silver(messages, f"{folder}/silver",
                                    f"{folder}/checkpoint", ingested_at, available_now=True)
     query.awaitTermination()
-    return read_appended(spark, f"{folder}/silver")
+    return read_appended(spark, f"{folder}/silver", live_silver_rows(messages).schema)
 
 
 def score_requests_stream(spark: SparkSession, data_dir: str, model_path: str | None = None,
@@ -76,7 +83,7 @@ def score_requests_stream(spark: SparkSession, data_dir: str, model_path: str |
     query = start_request_scoring(model, requests, f"{folder}/answers", f"{folder}/checkpoint",
                                   available_now=True)
     query.awaitTermination()
-    return read_appended(spark, f"{folder}/answers")
+    return read_appended(spark, f"{folder}/answers", score_requests(model, requests).schema)
 
 
 # DuckDB SQL stating what each job above returns; the tests compare the jobs with it.

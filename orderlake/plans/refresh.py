@@ -63,10 +63,10 @@ def read_bronze_snapshot(spark: SparkSession, data_dir: str, run_date: dt.date |
                          lake: str | None = None) -> DataFrame:
     """Land every run date's drop into bronze, then read one date's snapshot
     (default: the current UTC date; a date never landed reads no rows)."""
-    landing = with_run_date(_landing(spark, data_dir))
+    landing = with_run_date(_landing(spark, data_dir)).where(F.col("run_date").isNotNull())
     bronze = f"{lake or run_folder(spark, 'lake')}/bronze"
-    land_bronze_by_date(landing.where(F.col("run_date").isNotNull()), bronze)
-    return read_bronze(spark, bronze, run_date)
+    land_bronze_by_date(landing, bronze)
+    return read_bronze(spark, bronze, run_date, landing.withColumnRenamed("run_date", PARTITION).schema)
 
 
 def refresh_drop(spark: SparkSession, drop: DataFrame, run_date: dt.date, lake: str,
@@ -135,7 +135,7 @@ def backfill_silver(spark: SparkSession, data_dir: str, ingested_at: dt.datetime
     landing = with_run_date(_landing(spark, data_dir)).where(F.col("run_date").isNotNull())
     decisions = gate_by(landing, ["run_date"]).withColumn("run_month", F.trunc("run_date", "month"))
     replace_partitions(decisions, f"{lake}/gate_decisions", partition="run_month")
-    stored = spark.read.parquet(f"{lake}/gate_decisions").drop("run_month")
+    stored = spark.read.schema(decisions.schema).parquet(f"{lake}/gate_decisions").drop("run_month")
     passing = stored.where("passed").select("run_date")
     drops = landing.join(F.broadcast(passing), "run_date", "left_semi")
     land_bronze_by_date(drops, f"{lake}/bronze")

@@ -46,6 +46,13 @@ def build_session(app_name: str = "orderlake", master: str | None = None,
     return builder.getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, data_dir: str) -> None:
+    """Sets the number of shuffle partitions to suit jobs over all of ``data_dir``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(data_dir)
+    size = folder.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(folder).getLength()
+    spark.conf.set("spark.sql.shuffle.partitions", shuffle_partitions_for(size, spark.sparkContext.defaultParallelism))
+
+
 def use_utc(spark: SparkSession) -> None:
     """Order times are UTC wall-clock text and calendar days are UTC days, so the
     session clock must be UTC for parsing and date truncation to mean that."""

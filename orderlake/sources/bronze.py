@@ -8,6 +8,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 PARTITION = "ingest_date"
 
@@ -51,23 +52,28 @@ def land_bronze_by_date(drops: DataFrame, bronze_root: str, date_col: str = "run
     replace_partitions(drops.withColumnRenamed(date_col, PARTITION), bronze_root)
 
 
-def read_partition(spark: SparkSession, root: str, value: dt.date, partition: str = PARTITION) -> DataFrame:
+def read_partition(spark: SparkSession, root: str, value: dt.date, partition: str = PARTITION,
+                   schema: StructType | None = None) -> DataFrame:
     """The rows of one partition of a table partitioned by ``partition``.
 
     The partition folder is read directly, with the table root as base path so
     the partition column stays in the rows: only that folder is listed, however
-    many dates the table holds. A partition that does not exist reads no rows."""
+    many dates the table holds. A partition that does not exist reads no rows; a
+    table without any rows can only be read with its ``schema``."""
+    reader = spark.read.schema(schema) if schema else spark.read
     try:
-        return (spark.read.option("basePath", root)
+        return (reader.option("basePath", root)
                 .parquet(f"{root.rstrip('/')}/{partition}={value.isoformat()}"))
     except Exception as error:
         if "PATH_NOT_FOUND" not in str(error):
             raise
-        return spark.read.parquet(root).where(F.col(partition) == F.lit(value))
+        reader = spark.read.schema(schema) if schema else spark.read
+        return reader.parquet(root).where(F.col(partition) == F.lit(value))
 
 
-def read_bronze(spark: SparkSession, bronze_root: str, run_date: dt.date | str | None = None) -> DataFrame:
+def read_bronze(spark: SparkSession, bronze_root: str, run_date: dt.date | str | None = None,
+                schema: StructType | None = None) -> DataFrame:
     """One run date's snapshot (default: the current UTC date); a date without a
     snapshot reads no rows."""
     run_date = utc_today() if run_date is None else dt.date.fromisoformat(str(run_date))
-    return read_partition(spark, bronze_root, run_date)
+    return read_partition(spark, bronze_root, run_date, schema=schema)

@@ -98,6 +98,40 @@ def write_version(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     return path
 
 
+def _versions(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """Names of the version folders of a lasting table that match ``pattern``, oldest first."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{pattern}")
+    found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folder) or []
+    return sorted(next(part for part in reversed(str(f.getPath()).split("/")) if part.startswith("v")) for f in found)
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version of a lasting table, or None before the first.
+
+    A version is complete once Spark has marked its folder with ``_SUCCESS``, the
+    last step of a write. That one file switches readers to the new version; a
+    write that fails leaves them on the one before."""
+    complete = _versions(spark, path, "v*/_SUCCESS")
+    return spark.read.parquet(f"{path.rstrip('/')}/{complete[-1]}") if complete else None
+
+
+def replace_current(df: DataFrame, path: str) -> DataFrame:
+    """Make ``df``, which may read the table itself, the new version of a lasting table, and return that.
+
+    Of two writers that start from the same version, the later one fails."""
+    spark = df.sparkSession
+    taken = _versions(spark, path, "v*")
+    number = int(taken[-1][1:]) + 1 if taken else 1
+    return spark.read.schema(df.schema).parquet(write_version(df, f"{path.rstrip('/')}/v{number:010d}"))
+
+
+def merge_current(spark: SparkSession, path: str, source: DataFrame, keys: list[str], first: DataFrame) -> DataFrame:
+    """Merge ``source`` into a lasting table by ``keys`` and return the new version.
+    A table without a version yet starts from the rows of ``first``."""
+    stored = read_current(spark, path)
+    return replace_current(upsert(first if stored is None else stored, source, keys), path)
+
+
 def materialize(spark: SparkSession, df: DataFrame, name: str, kind: str = "view",
                 path: str | None = None) -> DataFrame:
     """Store a query under a name later queries use: a temporary view, or a

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.functions import as_column, money_sum
 from orderlake.schemas import SILVER_COLUMNS
 from orderlake.sources.messages import parse_order_messages
-from orderlake.streaming.sinks import batch_partition_writer, snapshot_writer
+from orderlake.streaming.sinks import batch_partition_writer, current_result_writer
 
 WATERMARK = "10 minutes"
 TRIGGER_SECONDS = 10
@@ -47,10 +47,10 @@ def live_order_totals(messages: DataFrame) -> DataFrame:
 def write_snapshot_stream(aggregate: DataFrame, target: str, checkpoint: str, available_now: bool = False,
                           trigger_seconds: int = TRIGGER_SECONDS) -> StreamingQuery:
     """Keep the complete result of a streaming aggregate at ``target``: every
-    trigger stores the whole result as the newest snapshot (read it with
-    :func:`orderlake.streaming.sinks.read_latest_snapshot`), and the checkpoint
+    trigger replaces it (read it with
+    :func:`orderlake.streaming.sinks.read_current_result`), and the checkpoint
     lets a restart resume without recounting."""
-    return _start(aggregate, "complete", snapshot_writer(target), checkpoint, available_now, trigger_seconds)
+    return _start(aggregate, "complete", current_result_writer(target), checkpoint, available_now, trigger_seconds)
 
 
 def start_live_order_metrics(messages: DataFrame, gold_path: str, checkpoint: str,
@@ -73,8 +73,8 @@ def live_daily_totals(messages: DataFrame) -> DataFrame:
 
 def start_live_daily_metrics(messages: DataFrame, path: str, checkpoint: str,
                              available_now: bool = False) -> StreamingQuery:
-    """Update-mode daily metrics, stored as a change log keyed by order date."""
-    return _start(live_daily_totals(messages), "update", batch_partition_writer(path), checkpoint, available_now)
+    """Update-mode daily metrics: a table of one row per order date."""
+    return _start(live_daily_totals(messages), "update", current_result_writer(path, ["order_date"]), checkpoint, available_now)
 
 
 def live_silver_rows(messages: DataFrame, ingested_at=None) -> DataFrame:

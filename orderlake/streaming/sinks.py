@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 BATCH = "batch_id"
+SLOT = "slot"
 
 
 def batch_partition_writer(path: str):
@@ -20,29 +22,39 @@ def batch_partition_writer(path: str):
     return write
 
 
-def read_appended(spark: SparkSession, path: str) -> DataFrame:
-    """Everything the batch-partition sink has committed, without the batch id."""
-    return spark.read.parquet(path).drop(BATCH)
+def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Everything the batch-partition sink has committed, without the batch id.
+    ``schema`` is that of the written rows; before any were, there are none."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def snapshot_writer(path: str):
-    """A ``foreachBatch`` function for complete-mode results: each batch stores
-    the whole result as a new version keyed by batch id."""
-    return batch_partition_writer(path)
+def current_result_writer(path: str, keys: list[str] | None = None):
+    """A ``foreachBatch`` function that keeps only the current result at ``path``.
+
+    Batches write to two slots in turn, so the folder never holds more than the
+    current result and the one before, which stays readable while the next is
+    written. A retried batch writes its own slot again. Without ``keys`` a batch is
+    the whole result; with ``keys`` it replaces the rows of its keys."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        result = batch
+        if keys and batch_id > 0:
+            before = _slots(batch.sparkSession, path, batch.schema).where(F.col(SLOT) == (batch_id - 1) % 2)
+            result = before.select(*batch.columns).join(batch.select(*keys), keys, "left_anti").select(*batch.columns).unionByName(batch)
+        (result.withColumn(BATCH, F.lit(batch_id).cast("bigint")).withColumn(SLOT, F.lit(batch_id % 2))
+         .write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(SLOT)
+         .parquet(path))
+    return write
 
 
-def read_latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete-mode snapshot."""
-    versions = spark.read.parquet(path)
-    newest = versions.agg(F.max(BATCH)).scalar()
-    return versions.where(F.col(BATCH) == newest).drop(BATCH)
+def _slots(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(StructType([*schema.fields, StructField(BATCH, LongType()), StructField(SLOT, IntegerType())])).parquet(path)
 
 
-def read_latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Current rows of an update-mode result stored as a change log: per key, the
-    row of the newest batch. A partial ``max_by`` aggregate, so no key is ever
-    gathered into one task."""
-    log = spark.read.parquet(path)
-    columns = [c for c in log.columns if c != BATCH]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*columns), F.col(BATCH)).alias("row"))
-    return latest.select("row.*")
+def read_current_result(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The current result of a stream that keeps it with :func:`current_result_writer`;
+    ``schema`` is that of the result."""
+    slots = _slots(spark, path, schema)
+    newest = slots.agg(F.max(BATCH)).first()[0]
+    return slots.where(F.col(BATCH) == F.lit(newest).cast("bigint")).select(*schema.names)

@@ -122,12 +122,16 @@ def test_masking_hides_personal_data(spark):
         (3, "8", "Bo Fenn", None, None, "FR", None, None),
     ], "change_id bigint, customer_id string, full_name string, email string, phone string, "
        "country string, updated_at timestamp, extracted_at timestamp")
-    rows = mask_customer_pii(changes).orderBy("change_id").collect()
+    rows = mask_customer_pii(changes, "made-up key").orderBy("change_id").collect()
     assert [r["full_name"] for r in rows] == [None, None, None]
     assert rows[0]["email_token"] == rows[1]["email_token"] and rows[2]["email_token"] is None
     assert "@" not in rows[0]["email_token"] and "quill" not in rows[0]["email_token"].lower()
     assert rows[0]["phone_masked"].endswith("243") and len(re.findall(r"[0-9]", rows[0]["phone_masked"])) == 3
     assert rows[1]["phone_masked"] == "12" and rows[2]["phone_masked"] is None
+    other = mask_customer_pii(changes, "another").orderBy("change_id").first()
+    assert other["email_token"] != rows[0]["email_token"]
+    with pytest.raises(ValueError):
+        mask_customer_pii(changes, "")
 
 
 def test_published_messages_parse_back(spark, sf001):

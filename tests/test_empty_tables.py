@@ -1,6 +1,6 @@
 import pytest
 
-from orderlake.plans import churn, crm, gold, monitoring, quality, refresh
+from orderlake.plans import churn, crm, gold, live, monitoring, quality, refresh
 
 TABLES = ["landing_lines", "order_messages", "customer_updates", "products", "crm_scores", "predict_requests"]
 
@@ -21,7 +21,8 @@ EMPTY_JOBS = [
     gold.customer_value, gold.product_performance, gold.deduplicate_silver, gold.mask_customer_pii,
     gold.cohort_retention, crm.rank_churn_risk, crm.score_report_vs_outcomes,
     monitoring.parse_order_messages, monitoring.reconcile_live_batch, monitoring.stream_lag_report,
-    monitoring.freshness_report,
+    monitoring.freshness_report, live.stream_to_silver, live.live_daily_metrics, refresh.backfill_silver,
+    refresh.read_bronze_snapshot, crm.upsert_scores, gold.customer_master_merge,
 ]
 
 

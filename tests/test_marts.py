@@ -15,7 +15,6 @@ CASES = [
     (gold.cohort_retention, gold.COHORT_RETENTION_SQL),
     (gold.product_performance, gold.PRODUCT_PERFORMANCE_SQL),
     (gold.deduplicate_silver, gold.DEDUPLICATE_SILVER_SQL),
-    (gold.mask_customer_pii, gold.MASK_CUSTOMER_PII_SQL),
     (gold.customer_master_merge, gold.CUSTOMER_MASTER_MERGE_SQL),
     (crm.rank_churn_risk, crm.RANK_CHURN_RISK_SQL),
     (crm.upsert_scores, crm.UPSERT_SCORES_SQL),
@@ -33,6 +32,10 @@ def test_job_matches_its_sql(spark, sf001, job, sql):
     assert_matches_sql(job(spark, sf001), sf001, sql)
 
 
+def test_masked_customers_match_sql(spark, sf001):
+    assert_matches_sql(gold.mask_customer_pii(spark, sf001, "made-up key"), sf001, gold.MASK_CUSTOMER_PII_SQL)
+
+
 def test_published_messages_parse_to_the_expected_encoding(spark, sf001, scratch):
     written = monitoring.publish_order_messages(spark, sf001, f"{scratch}/topic")
     got = sorted(json.dumps(json.loads(r["value"]), sort_keys=True) for r in written.collect())

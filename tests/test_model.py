@@ -182,7 +182,7 @@ def test_calibration_matches_brute_force(spark, sf01):
 def test_churn_refresh_merges_every_labelled_customer(spark, sf001, scratch):
     import datetime as dt
     stamp = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
-    merged = jobs.churn_refresh(spark, sf001, stamp, folder=scratch).collect()
+    merged = jobs.churn_refresh(spark, sf001, stamp, lake=scratch).collect()
     by_id = {r["customer_id"]: r for r in merged}
     assert len(by_id) == len(merged)
     features = {r["customer_id"]: r for r in jobs.scoring_features(spark, sf001).collect()}
@@ -200,7 +200,7 @@ def test_churn_refresh_merges_every_labelled_customer(spark, sf001, scratch):
 
 def test_push_with_missing_model_fails_before_writing(spark, sf001, scratch):
     with pytest.raises(churn_model.ModelMissingError):
-        jobs.push_churn_scores(spark, sf001, model_path=f"{scratch}/absent", folder=f"{scratch}/crm")
+        jobs.push_churn_scores(spark, sf001, model_path=f"{scratch}/absent", lake=f"{scratch}/crm")
     import os
     assert not os.path.exists(f"{scratch}/crm")
 

@@ -3,8 +3,15 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from orderlake.plans import gold, live, monitoring
-from orderlake.streaming.live import start_live_daily_metrics, start_live_order_metrics, start_stream_to_silver
-from orderlake.streaming.sinks import read_appended, read_latest_per_key, read_latest_snapshot
+from orderlake.streaming.live import (
+    live_daily_totals,
+    live_order_totals,
+    live_silver_rows,
+    start_live_daily_metrics,
+    start_live_order_metrics,
+    start_stream_to_silver,
+)
+from orderlake.streaming.sinks import read_appended, read_current_result
 from orderlake.streaming.sources import stream_folder
 from tests.rows import assert_matches_sql, duckdb_rows, spark_rows
 
@@ -43,12 +50,12 @@ def test_live_totals_equal_batch_for_any_batching_and_restart(spark, sf001, scra
     first = stream_folder(spark, f"{inputs}/part-[01]", schema, max_files_per_trigger=1)
     start_live_order_metrics(first, f"{scratch}/gold", f"{scratch}/cp", available_now=True).awaitTermination()
     start_live_order_metrics(stream, f"{scratch}/gold", f"{scratch}/cp", available_now=True).awaitTermination()
-    totals = read_latest_snapshot(spark, f"{scratch}/gold").first()
+    totals = read_current_result(spark, f"{scratch}/gold", live_order_totals(stream).schema).first()
     assert totals["total_revenue"] == exact["total_revenue"]
     assert totals["total_items_sold"] == exact["total_items_sold"]
     assert abs(totals["total_orders"] - exact["total_orders"]) <= 0.15 * exact["total_orders"]
-    batches = spark.read.parquet(f"{scratch}/gold").select("batch_id").distinct().count()
-    assert batches >= 4
+    # The current row and the one before, however many batches there were.
+    assert sorted(r["batch_id"] for r in spark.read.parquet(f"{scratch}/gold").collect()) == [2, 3]
 
 
 def test_stream_to_silver_survives_restart_without_duplicates(spark, sf001, scratch):
@@ -60,7 +67,7 @@ def test_stream_to_silver_survives_restart_without_duplicates(spark, sf001, scra
     whole = stream_folder(spark, f"{inputs}/*", schema, max_files_per_trigger=1)
     start_stream_to_silver(whole, f"{scratch}/silver", f"{scratch}/cp", stamp, True).awaitTermination()
     _, expected = duckdb_rows(sf001, live.STREAM_TO_SILVER_SQL)
-    assert spark_rows(read_appended(spark, f"{scratch}/silver")) == expected
+    assert spark_rows(read_appended(spark, f"{scratch}/silver", live_silver_rows(whole).schema)) == expected
 
 
 def test_daily_window_drops_late_message(spark, scratch):
@@ -86,9 +93,9 @@ def test_daily_window_drops_late_message(spark, scratch):
     schema = spark.read.parquet(f"{scratch}/in/b0").schema
     stream = stream_folder(spark, f"{scratch}/in/*", schema, max_files_per_trigger=1)
     start_live_daily_metrics(stream, f"{scratch}/daily", f"{scratch}/cp", available_now=True).awaitTermination()
-    daily = {r["order_date"]: r["live_revenue_today"] for r in read_latest_per_key(spark, f"{scratch}/daily", ["order_date"]).collect()}
+    daily = {r["order_date"]: r["live_revenue_today"] for r in read_current_result(spark, f"{scratch}/daily", live_daily_totals(stream).schema).collect()}
     assert daily == {dt.date(2011, 6, 1): 11.0, dt.date(2011, 6, 2): 100100.0}
     stream_all = stream_folder(spark, f"{scratch}/in/*", schema, max_files_per_trigger=1)
     start_live_order_metrics(stream_all, f"{scratch}/total", f"{scratch}/cp2", available_now=True).awaitTermination()
-    total = read_latest_snapshot(spark, f"{scratch}/total").first()
+    total = read_current_result(spark, f"{scratch}/total", live_order_totals(stream_all).schema).first()
     assert total["total_revenue"] == 111111.0 and total["total_orders"] == 6
