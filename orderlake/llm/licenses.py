@@ -1,15 +1,16 @@
 """License notices in texts, told apart by how well each known wording predicts them.
 
-Blocks of lines that speak of licenses are compressed with zstandard, once
-alone and once with each known wording as a raw dictionary. The wordings that
-shrink a block most are then compared with it word by word; the closest one is
-reported, with its differences, if few words differ."""
+Passages of lines that speak of licenses are compressed with zstandard, once
+alone and once with each known wording as a raw dictionary. Every wording is
+compared word by word; of those from which few words differ, the one that saves
+most bytes is reported, with its differences."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from difflib import SequenceMatcher
+from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 import zstandard
@@ -41,7 +42,8 @@ WORDINGS = {
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
 }
 CUE = r"(?i)licen[cs]e|copyright|permission|redistribut|warrant|permitted|gnu general public"
-RANKED = 4  # wordings compared word by word, best compression first
+SIGNS = re.compile(r"[^\w\s]*")
+WORD = re.compile(r"[^\W_]+(?:[.+/'-][^\W_]+)*")
 MOST_DIFFERENT = 0.15  # of a wording's words
 
 NOTICE = "doc_id long, start int, end int, license string, reduction double, missing array<string>, added array<string>"
@@ -64,39 +66,108 @@ def _blocks(text: str) -> Iterator[tuple[int, int]]:
         yield begin, end
 
 
-def differences(wording: list[str], words: list[str]) -> tuple[list[str], list[str]]:
-    """Words of the wording that the text lacks, and words that stand among the rest of it in the text."""
-    missing, added = [], []
-    for kind, a, b, c, d in SequenceMatcher(None, wording, words, autojunk=False).get_opcodes():
-        if kind != "equal":
-            missing += wording[a:b]
-            if 0 < a and b < len(wording):  # what stands before or behind the wording is other text
-                added += words[c:d]
-    return missing, added
+def _shown(text: str, start: int, end: int) -> str:
+    """A word with the signs around it, in lower case."""
+    while start and not text[start - 1].isspace():
+        start -= 1
+    while end < len(text) and not text[end].isspace():
+        end += 1
+    return text[start:end].lower()
+
+
+class Match(NamedTuple):
+    """A wording in a text: places of the words they share, words of the wording that the text lacks, and words that stand among the rest of it."""
+    at: list[int]
+    missing: list[int]
+    added: list[int]
+
+
+def align(wording: list[str], words: list[str]) -> Match:
+    """The place in ``words`` that differs least from the wording; what stands before or behind it is other text."""
+    cost = [[0] * (len(words) + 1)]
+    for i, word in enumerate(wording, 1):
+        above, row = cost[-1], [i]
+        for j, other in enumerate(words):
+            row.append(above[j] if word == other else 1 + min(above[j + 1], row[j]))
+        cost.append(row)
+    i, j = len(wording), cost[-1].index(min(cost[-1]))
+    at, missing, added = [], [], []
+    while i:
+        if j and wording[i - 1] == words[j - 1]:
+            i, j = i - 1, j - 1
+            at.append(j)
+        elif j and cost[i][j] == cost[i][j - 1] + 1:
+            j -= 1
+            added.append(j)
+        else:
+            i -= 1
+            missing.append(i)
+    return Match(at[::-1], missing[::-1], added[::-1])
+
+
+class Notice(NamedTuple):
+    start: int
+    end: int
+    license: str
+    reduction: float
+    missing: list[str]
+    added: list[str]
+
+
+class Wording:
+    def __init__(self, name: str, text: str):
+        self.name = name
+        self.words = [m[0].lower() for m in WORD.finditer(text)]
+        self.shown = [_shown(text, *m.span()) for m in WORD.finditer(text)]
+        self.allowed = int(MOST_DIFFERENT * len(self.words))
+        raw = zstandard.ZstdCompressionDict(" ".join(text.lower().split()).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        self.compressor = zstandard.ZstdCompressor(level=19, dict_data=raw, write_content_size=False)
+        # Each difference spoils one piece at most, so a text with the wording has one of them word for word.
+        edges = [len(self.words) * i // (self.allowed + 1) for i in range(self.allowed + 2)]
+        self.pieces = [(a, self.words[a:b]) for a, b in zip(edges, edges[1:], strict=False)]
 
 
 class Matcher:
     def __init__(self, wordings: dict[str, list[str]]):
         self.plain = zstandard.ZstdCompressor(level=19, write_content_size=False)
-        self.known = []
-        for name, texts in wordings.items():
-            for text in texts:
-                text = " ".join(text.lower().split())
-                raw = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                self.known.append((name, text.split(), zstandard.ZstdCompressor(level=19, dict_data=raw, write_content_size=False)))
-
-    def best(self, block: str) -> tuple[str, float, list[str], list[str]] | None:
-        words = block.lower().split()
-        data = " ".join(words).encode()
-        alone = len(self.plain.compress(data))
-        ranked = sorted(((1 - len(c.compress(data)) / alone, i) for i, (_, _, c) in enumerate(self.known)), reverse=True)[:RANKED]
+        self.known = [Wording(name, text) for name, texts in wordings.items() for text in texts]
+        self.pieces: dict[str, list[tuple[int, int, list[str]]]] = {}
+        for i, wording in enumerate(self.known):
+            for offset, piece in wording.pieces:
+                self.pieces.setdefault(piece[0], []).append((i, offset, piece))
+        self.sizes = lru_cache(10_000)(self._sizes)
+
+    def _sizes(self, i: int, passage: str) -> tuple[int, int]:
+        """Compressed bytes of a passage alone and with a wording."""
+        return len(self.plain.compress(passage.encode())), len(self.known[i].compressor.compress(passage.encode()))
+
+    def _matches(self, words: list[str]) -> Iterator[tuple[int, Match]]:
+        """All wordings that differ little from some place in ``words``."""
+        places = {(i, at - offset) for at, word in enumerate(words) for i, offset, piece in self.pieces.get(word, ()) if words[at: at + len(piece)] == piece}
+        for i, at in sorted(places):
+            wording = self.known[i]
+            low = max(0, at - wording.allowed)
+            found = align(wording.words, words[low: at + len(wording.words) + wording.allowed])
+            if len(found.missing) + len(found.added) <= wording.allowed:
+                yield i, Match([low + j for j in found.at], found.missing, [low + j for j in found.added])
+
+    def notices(self, text: str) -> list[Notice]:
+        """The notices in a text. Of wordings that share words of it, the one that saves most bytes is reported."""
+        spans = [m.span() for m in WORD.finditer(text)]
+        ranked = []
+        for i, match in self._matches([text[a:b].lower() for a, b in spans]):
+            start, end = spans[match.at[0]][0], spans[match.at[-1]][1]
+            alone, known = self.sizes(i, " ".join(text[start:end].lower().split()))
+            ranked.append((known - alone, len(match.missing) + len(match.added), i, start, end, 1 - known / alone, match))
+        taken: set[int] = set()
         found = []
-        for reduction, i in ranked:
-            name, wording, _ = self.known[i]
-            missing, added = differences(wording, words)
-            if len(missing) + len(added) <= MOST_DIFFERENT * len(wording):
-                found.append((len(missing) + len(added), -len(wording), name, reduction, missing, added))
-        return min(found)[2:] if found else None
+        for _, _, i, start, end, reduction, match in sorted(ranked):
+            if taken.isdisjoint(match.at):
+                taken.update(match.at)
+                end = SIGNS.match(text, end).end()
+                added = [_shown(text, *spans[j]) for j in match.added]
+                found.append(Notice(start, end, self.known[i].name, reduction, [self.known[i].shown[j] for j in match.missing], added))
+        return sorted(found)
 
 
 def license_notices(documents: DataFrame, wordings: dict[str, list[str]] = WORDINGS) -> DataFrame:
@@ -104,19 +175,13 @@ def license_notices(documents: DataFrame, wordings: dict[str, list[str]] = WORDI
     compression gained and the words that differ. Null and empty texts have none; repeated rows give repeated notices."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(wordings)
-        seen: dict[str, tuple | None] = {}
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 text = text.as_py()
                 for start, end in _blocks(text):
-                    block = text[start:end]
-                    if block not in seen:
-                        if len(seen) >= 10_000:
-                            seen.clear()
-                        seen[block] = matcher.best(block)
-                    if seen[block]:
-                        rows.append((doc_id, start, end, *seen[block]))
+                    if found := matcher.notices(text[start:end]):
+                        rows.append((doc_id, start, end, *found[0][2:]))
             if rows:
                 yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), TYPES, strict=True)], NOTICE_NAMES)
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(F.col("text").rlike(CUE)).mapInArrow(run, NOTICE)
