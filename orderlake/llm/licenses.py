@@ -180,8 +180,7 @@ def license_notices(documents: DataFrame, wordings: dict[str, list[str]] = WORDI
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 text = text.as_py()
                 for start, end in _blocks(text):
-                    if found := matcher.notices(text[start:end]):
-                        rows.append((doc_id, start, end, *found[0][2:]))
+                    rows += [(doc_id, start + n.start, start + n.end, *n[2:]) for n in matcher.notices(text[start:end])]
             if rows:
                 yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), TYPES, strict=True)], NOTICE_NAMES)
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(F.col("text").rlike(CUE)).mapInArrow(run, NOTICE)
