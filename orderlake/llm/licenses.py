@@ -1,9 +1,10 @@
 """License notices in texts, told apart by how well each known wording predicts them.
 
-Passages of lines that speak of licenses are compressed with zstandard, once
-alone and once with each known wording as a raw dictionary. Every wording is
-compared word by word; of those from which few words differ, the one that saves
-most bytes is reported, with its differences."""
+Every wording is compared word by word with the places that share a piece of it,
+across line breaks and comment signs. Where few words differ, the passage is
+compressed with zstandard, once alone and once with the wording as a raw
+dictionary; of wordings for the same words, the one that saves most bytes is
+reported, with its differences."""
 
 from __future__ import annotations
 
@@ -13,6 +14,7 @@ from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +43,6 @@ WORDINGS = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
 }
-CUE = r"(?i)licen[cs]e|copyright|permission|redistribut|warrant|permitted|gnu general public"
 SIGNS = re.compile(r"[^\w\s]*")
 WORD = re.compile(r"[^\W_]+(?:[.+/'-][^\W_]+)*")
 MOST_DIFFERENT = 0.15  # of a wording's words
@@ -50,22 +51,6 @@ NOTICE = "doc_id long, start int, end int, license string, reduction double, mis
 NOTICE_NAMES = ["doc_id", "start", "end", "license", "reduction", "missing", "added"]
 
 
-def _blocks(text: str) -> Iterator[tuple[int, int]]:
-    """Spans of consecutive lines that each hold a cue."""
-    begin = end = None
-    at = 0
-    for line in text.splitlines(keepends=True):
-        if re.search(CUE, line):
-            begin = at if begin is None else begin
-            end = at + len(line.rstrip())
-        elif begin is not None:
-            yield begin, end
-            begin = None
-        at += len(line)
-    if begin is not None:
-        yield begin, end
-
-
 def _shown(text: str, start: int, end: int) -> str:
     """A word with the signs around it, in lower case."""
     while start and not text[start - 1].isspace():
@@ -135,6 +120,9 @@ class Matcher:
         for i, wording in enumerate(self.known):
             for offset, piece in wording.pieces:
                 self.pieces.setdefault(piece[0], []).append((i, offset, piece))
+        # For a quick look at whole columns; other signs than ASCII letters and digits count as blanks here.
+        pieces = {r"[^0-9A-Za-z]+".join(map(re.escape, piece)) for wording in self.known for _, piece in wording.pieces}
+        self.hint = "|".join(sorted(pieces))
         self.sizes = lru_cache(10_000)(self._sizes)
 
     def _sizes(self, i: int, passage: str) -> tuple[int, int]:
@@ -176,14 +164,13 @@ def license_notices(documents: DataFrame, wordings: dict[str, list[str]] = WORDI
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(wordings)
         for batch in batches:
+            batch = batch.filter(pc.match_substring_regex(batch.column(1), matcher.hint, ignore_case=True))
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                text = text.as_py()
-                for start, end in _blocks(text):
-                    rows += [(doc_id, start + n.start, start + n.end, *n[2:]) for n in matcher.notices(text[start:end])]
+                rows += [(doc_id, *notice) for notice in matcher.notices(text.as_py())]
             if rows:
                 yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), TYPES, strict=True)], NOTICE_NAMES)
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(F.col("text").rlike(CUE)).mapInArrow(run, NOTICE)
+    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("text is not null").mapInArrow(run, NOTICE)
 
 
 TYPES = [pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.float64(), pa.list_(pa.string()), pa.list_(pa.string())]
