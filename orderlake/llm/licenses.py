@@ -35,6 +35,27 @@ WORDINGS = {
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     ],
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.",
+    ],
+    "LGPL-2.0": [
+        "This work is licensed under the GNU Library General Public License, version 2.",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Library General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version.",
+    ],
+    "LGPL-2.1": [
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License, or (at your option) any later version.",
+    ],
+    "LGPL-3.0": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
+    "AGPL-3.0": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
     "BSD-3-Clause": [
         "Released under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
@@ -43,6 +64,10 @@ WORDINGS = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
 }
+# Names and versions that tell licenses apart. Where a wording has one, the text must have it word for word.
+TELLING = re.compile(
+    r"(?i)apache license|mit license|gnu (?:(?:lesser|library|affero) )?general public license|bsd \d-clause|cc by[a-z-]* [\d.]*\d"
+    r"|creative commons attribution[a-z-]* [\d.]*\d|version [\d.]*\d")
 SIGNS = re.compile(r"[^\w\s]*")
 WORD = re.compile(r"[^\W_]+(?:[.+/'-][^\W_]+)*")
 MOST_DIFFERENT = 0.15  # of a wording's words
@@ -102,8 +127,9 @@ class Notice(NamedTuple):
 class Wording:
     def __init__(self, name: str, text: str):
         self.name = name
-        self.words = [m[0].lower() for m in WORD.finditer(text)]
-        self.shown = [_shown(text, *m.span()) for m in WORD.finditer(text)]
+        spans = [m.span() for m in WORD.finditer(text)]
+        self.words, self.shown = [text[a:b].lower() for a, b in spans], [_shown(text, a, b) for a, b in spans]
+        self.telling = [[i for i, (a, b) in enumerate(spans) if m.start() <= a and b <= m.end()] for m in TELLING.finditer(text)]
         self.allowed = int(MOST_DIFFERENT * len(self.words))
         raw = zstandard.ZstdCompressionDict(" ".join(text.lower().split()).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.compressor = zstandard.ZstdCompressor(level=19, dict_data=raw, write_content_size=False)
@@ -112,6 +138,15 @@ class Wording:
         self.pieces = [(a, self.words[a:b]) for a, b in zip(edges, edges[1:], strict=False)]
 
 
+    def accepts(self, match: Match) -> bool:
+        """Whether few words differ, and none of those that tell the license from others."""
+        if len(match.missing) + len(match.added) > self.allowed:
+            return False
+        present = [i for i in range(len(self.words)) if i not in match.missing]
+        place = dict(zip(present, match.at, strict=True))
+        return all(name[0] in place and all(place.get(i) == place[name[0]] + i - name[0] for i in name) for name in self.telling)
+
+
 class Matcher:
     def __init__(self, wordings: dict[str, list[str]]):
         self.plain = zstandard.ZstdCompressor(level=19, write_content_size=False)
@@ -136,7 +171,7 @@ class Matcher:
             wording = self.known[i]
             low = max(0, at - wording.allowed)
             found = align(wording.words, words[low: at + len(wording.words) + wording.allowed])
-            if len(found.missing) + len(found.added) <= wording.allowed:
+            if wording.accepts(found):
                 yield i, Match([low + j for j in found.at], found.missing, [low + j for j in found.added])
 
     def notices(self, text: str) -> list[Notice]:
