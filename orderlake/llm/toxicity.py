@@ -3,14 +3,18 @@
 Insults are often written with digits for letters, letters drawn out or blanks
 between them ("1d10t", "idiiiot", "i d i o t"). Such words span a lattice of
 possible letters; the Viterbi path through it that a character model of the
-whole corpus finds likeliest is the restored word. Restored texts are scored by
+whole corpus finds likeliest is the restored word. Letters with blanks between them
+may be several words; a second Viterbi path, over the words of the labelled texts,
+places the breaks. Restored texts are scored by
 the beginnings of their words, which also catch inflected and compound forms:
 each beginning has the share of toxic texts among the labelled ones that hold
 it, and a logistic regression weighs the strongest of a text."""
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -32,13 +36,15 @@ DISGUISED = re.compile(
     rf"(?<![^\W_])(?:[^\W_][ .*_-]){{3,}}[^\W_](?![^\W_])"  # single letters with something between them
     rf"|(?<!\w)(?:{LETTER}|{SIGN})*?(?:{LETTER}{SIGN}+{LETTER}|{SIGN}{LETTER})(?:{LETTER}|{SIGN})*"
     rf"|{LETTER}*?({LETTER})\1\1{LETTER}*")
-LONGEST = 40  # characters of a disguised word; longer runs of letters and digits are keys and the like
+BETWEEN = re.compile(r"[ .*_-]")
 ALPHABET = 64  # the border, a to z, and classes of other letters
+UNKNOWN_LETTER = -math.log(10)  # log probability of each letter of an unknown word
 SUBSTITUTED = -1.0  # log probability that a sign stands for a letter
 
 LABELLED_ROWS = 20_000  # labelled texts that the classifier is fitted on, at most
 BEGINNINGS = (4, 5, 6)  # bytes
 FEATURES = 5_000
+EVIDENCE = 3  # toxic texts that hold a beginning, at least
 PRIOR = 6.0  # weight of the overall toxic share in each beginning's own, in texts
 STRONGEST = 3
 WORD_BYTES = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
@@ -69,25 +75,72 @@ def letter_model(texts: DataFrame) -> np.ndarray:
     return np.log((total + 0.1) / (total + 0.1).sum(2, keepdims=True)).astype(np.float32)
 
 
-def restore_word(word: str, model: np.ndarray) -> str:
-    """The likeliest word behind a disguised one: the Viterbi path over (last two letters), with signs
-    read as letters, drawn-out letters once or twice, and separators dropped."""
-    units = [(m[1], len(m[0])) for m in re.finditer(r"(.)\1*", re.sub(r"[ .*_-]", "", word.lower()), re.DOTALL)]
-    paths = {(0, 0): (0.0, "")}
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total: Counter[str] = Counter()
+    for batch in batches:
+        for text in batch.column(0):
+            total.update(re.findall(f"{LETTER}+", (text.as_py() or "").lower()))
+    if total:
+        yield pa.record_batch([pa.array(total, pa.string()), pa.array(total.values(), pa.int64())], ["word", "n"])
+
+
+class Spelling(NamedTuple):
+    """Log probabilities of letter classes after two others, and of words."""
+    letters: np.ndarray
+    words: dict[str, float]
+    unknown: float  # log probability of an unknown word, before its letters
+    longest: int
+
+    @classmethod
+    def learn(cls, texts: DataFrame, labelled: DataFrame) -> Spelling:
+        """Letters come from all ``texts``, words from the ``labelled``; a word rarer than EVIDENCE can't be evidence."""
+        found = labelled.select("text").mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+        count = {r.word: r.n for r in found.where(F.col("n") >= EVIDENCE).collect()}
+        total = sum(count.values()) or 1
+        return cls(letter_model(texts), {w: math.log(n / total) for w, n in count.items()}, -math.log(total), max(map(len, count), default=1))
+
+    def split(self, letters: str) -> str:
+        """Letters with the likeliest word breaks."""
+        best = [(0.0, 0)]
+        for end in range(1, len(letters) + 1):
+            best.append(max((best[start][0] + self.words.get(letters[start:end], self.unknown + UNKNOWN_LETTER * (end - start)), start)
+                            for start in range(max(0, end - self.longest), end)))
+        found, end = [], len(letters)
+        while end:
+            start = best[end][1]
+            found.append(letters[start:end])
+            end = start
+        return " ".join(reversed(found))
+
+
+def restore_word(word: str, spelling: Spelling) -> str:
+    """The likeliest text behind a disguised word: the Viterbi path over (last two letters), with signs read as
+    letters and drawn-out letters once or twice. Letters with something between them are split into words."""
+    letters = BETWEEN.sub("", word.lower())
+    spaced = len(letters) < len(word)
+    units = [(m[1], len(m[0])) for m in re.finditer(r"(.)\1*", letters, re.DOTALL)]
+    paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
     for sign, count in [*units, ("", 1)]:
-        best: dict[tuple[int, int], tuple[float, str]] = {}
+        best: dict[tuple[int, int], tuple[float, tuple]] = {}
         for letter in SIGNS.get(sign, sign) or [""]:
-            for times in (1, 2) if count > 1 else (1,):
-                for (a, b), (score, text) in paths.items():
+            # Of two equal letters that stand apart, one may end a word and one begin the next.
+            for times in (1,) if count == 1 else (2,) if spaced and count == 2 else (1, 2):
+                for (a, b), (score, before) in paths.items():
                     score += SUBSTITUTED if sign in SIGNS else 0.0
                     for _ in range(times):
                         code = letter_class(letter) if letter else 0
-                        score += float(model[a, b, code])
+                        score += float(spelling.letters[a, b, code])
                         a, b = b, code
                     if (a, b) not in best or score > best[a, b][0]:
-                        best[a, b] = score, text + letter * times
+                        best[a, b] = score, (letter * times, before)
         paths = best
-    return max(paths.values())[1]
+    _, path = max(paths.values(), key=lambda x: x[0])
+    found = []
+    while path:
+        letter, path = path
+        found.append(letter)
+    text = "".join(reversed(found))
+    return spelling.split(text) if spaced else text
 
 
 def _suspect(data: np.ndarray) -> bool:
@@ -101,9 +154,9 @@ def _suspect(data: np.ndarray) -> bool:
 SIGN_BYTES = np.frombuffer("".join(SIGNS).encode(), np.uint8)
 
 
-def restorer(model: np.ndarray):
+def restorer(spelling: Spelling):
     """A function that restores all disguised words of a text."""
-    cached = lru_cache(100_000)(lambda word: restore_word(word, model) if len(word) <= LONGEST else word)
+    cached = lru_cache(100_000)(lambda word: restore_word(word, spelling))
 
     def restore(text: str) -> str:
         return DISGUISED.sub(lambda m: cached(m[0]), text)
@@ -125,7 +178,7 @@ def _beginnings(column: pa.Array, restore) -> Iterator[tuple[int, int, np.ndarra
 
 class Classifier(NamedTuple):
     """Toxic and all labelled texts by word beginning, and the weights of the strongest shares."""
-    model: np.ndarray
+    spelling: Spelling
     code: np.ndarray
     toxic: np.ndarray
     texts: np.ndarray
@@ -158,10 +211,10 @@ class Classifier(NamedTuple):
         return 1 / (1 + np.exp(-(strongest @ self.weights[:-1] + self.weights[-1])))
 
 
-def _count_beginnings(model):
+def _count_beginnings(spelling):
     """Toxic and all texts by word beginning, of (text, toxic)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restore = restorer(model.value)
+        restore = restorer(spelling.value)
         for batch in batches:
             label = batch.column(1).to_numpy()
             for low, _, text, code in _beginnings(batch.column(0), restore):
@@ -174,7 +227,7 @@ def _count_beginnings(model):
 
 def _evidence(classifier):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restore = restorer(classifier.value.model)
+        restore = restorer(classifier.value.spelling)
         for batch in batches:
             label = batch.column(1).to_numpy()
             for low, rows, text, code in _beginnings(batch.column(0), restore):
@@ -194,20 +247,20 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def fit(texts: DataFrame, labelled: DataFrame) -> Classifier:
-    """Learns from ``labelled`` (text, toxic); the letter model covers all ``texts`` (text)."""
+    """Learns from ``labelled`` (text, toxic); the letter probabilities cover all ``texts`` (text)."""
     spark = texts.sparkSession
-    model = letter_model(texts)
-    shared = spark.sparkContext.broadcast(model)
+    spelling = Spelling.learn(texts, labelled)
+    shared = spark.sparkContext.broadcast(spelling)
     found = (labelled.mapInArrow(_count_beginnings(shared), "code long, toxic long, texts long").groupBy("code")
              .agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts")))
     # Only beginnings that lean towards toxic texts are evidence; at most FEATURES come to the driver.
-    best = found.where("toxic >= 3 and 2 * toxic >= texts").orderBy(F.desc(F.col("toxic") / (F.col("texts") + PRIOR)), "code").limit(FEATURES).collect()
+    best = found.where(f"toxic >= {EVIDENCE} and 2 * toxic >= texts").orderBy(F.desc(F.col("toxic") / (F.col("texts") + PRIOR)), "code").limit(FEATURES).collect()
     code = np.array([r.code for r in best], np.int64).view(np.uint64)
     order = np.argsort(code)
     toxic, count = (np.array([r[k] for r in best], np.int64)[order] for k in ("toxic", "texts"))
     total = labelled.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
     share = (total.toxic or 0) / max(total.n, 1)
-    classifier = Classifier(model, code[order], toxic, count, share, np.zeros(STRONGEST + 1))
+    classifier = Classifier(spelling, code[order], toxic, count, share, np.zeros(STRONGEST + 1))
     rows = labelled.mapInArrow(_evidence(spark.sparkContext.broadcast(classifier)), "evidence array<double>, toxic int").collect()
     if rows:
         classifier = classifier._replace(weights=_logistic(np.array([r.evidence for r in rows]), np.array([r.toxic for r in rows])))
@@ -216,7 +269,7 @@ def fit(texts: DataFrame, labelled: DataFrame) -> Classifier:
 
 def _score(classifier, column: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restore = restorer(classifier.value.model)
+        restore = restorer(classifier.value.spelling)
         for batch in batches:
             found = [classifier.value.score(classifier.value.strongest(rows, text, code)) for _, rows, text, code in _beginnings(batch.column(column), restore)]
             if found:
