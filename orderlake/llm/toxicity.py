@@ -3,12 +3,12 @@
 Insults are often written with digits for letters, letters drawn out or blanks
 between them ("1d10t", "idiiiot", "i d i o t"). Such words span a lattice of
 possible letters; the Viterbi path through it that a character model of the
-whole corpus finds likeliest is the restored word. Letters with blanks between them
-may be several words; a second Viterbi path, over the words of the labelled texts,
-places the breaks. Restored texts are scored by
-the beginnings of their words, which also catch inflected and compound forms:
-each beginning has the share of toxic texts among the labelled ones that hold
-it, and a logistic regression weighs the strongest of a text."""
+whole corpus finds likeliest is the restored word. Letters with blanks between
+them may be several words; a second Viterbi path, over the words of the labelled
+texts, places the breaks. Restored texts are scored by the beginnings of their
+words, which also catch inflected and compound forms, and by short words as a
+whole: each has the share of toxic texts among the labelled ones that hold it, and
+a logistic regression weighs the strongest of a text."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ SIGNS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t",
 SIGN = "[" + re.escape("".join(SIGNS)) + "]"
 LETTER = r"[^\W\d_]"
 DISGUISED = re.compile(
-    rf"(?<![^\W_])(?:[^\W_][ .*_-]){{3,}}[^\W_](?![^\W_])"  # single letters with something between them
+    rf"(?<![^\W_])(?:[^\W_][ .*_-]){{2,}}[^\W_](?![^\W_])"  # single letters with something between them
     rf"|(?<!\w)(?:{LETTER}|{SIGN})*?(?:{LETTER}{SIGN}+{LETTER}|{SIGN}{LETTER})(?:{LETTER}|{SIGN})*"
     rf"|{LETTER}*?({LETTER})\1\1{LETTER}*")
 BETWEEN = re.compile(r"[ .*_-]")
@@ -42,7 +42,7 @@ UNKNOWN_LETTER = -math.log(10)  # log probability of each letter of an unknown w
 SUBSTITUTED = -1.0  # log probability that a sign stands for a letter
 
 LABELLED_ROWS = 20_000  # labelled texts that the classifier is fitted on, at most
-BEGINNINGS = (4, 5, 6)  # bytes
+BEGINNINGS = (4, 5, 6)  # bytes; shorter words count whole
 FEATURES = 5_000
 EVIDENCE = 3  # toxic texts that hold a beginning, at least
 PRIOR = 6.0  # weight of the overall toxic share in each beginning's own, in texts
@@ -164,7 +164,7 @@ def restorer(spelling: Spelling):
 
 
 def _beginnings(column: pa.Array, restore) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first text, texts, text index, code) of the distinct word beginnings in restored texts."""
+    """(first text, texts, text index, code) of the word beginnings and short words in restored texts."""
     for low, data, offsets in words.pieces(column):
         texts = [data[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
         if any(changed := [_suspect(t) for t in texts]):
@@ -172,8 +172,10 @@ def _beginnings(column: pa.Array, restore) -> Iterator[tuple[int, int, np.ndarra
             data, offsets = np.concatenate(texts), np.concatenate([[0], np.cumsum([len(t) for t in texts])])
         found = words.split_words(data, offsets, True, WORD_BYTES)
         word, size = np.nonzero((found.end - found.start)[:, None] >= np.array(BEGINNINGS))
-        start = found.start[word]
-        yield low, len(texts), found.text_of()[word], words.span_codes(data, start, start + np.array(BEGINNINGS)[size], True)
+        start, text = found.start[word], found.text_of()
+        short = found.end - found.start < min(BEGINNINGS)
+        code = words.span_codes(data, start, start + np.array(BEGINNINGS)[size], True)
+        yield low, len(texts), np.concatenate([text[word], text[short]]), np.concatenate([code, found.code[short]])
 
 
 class Classifier(NamedTuple):
