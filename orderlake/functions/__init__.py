@@ -16,10 +16,12 @@ from orderlake.functions.parsing import (
     order_time_from_text,
     plain_customer_id,
     run_date_from_source_file,
+    without_outer_space,
 )
 
 __all__ = [
     "DECIMAL_TEXT", "INTEGER_TEXT", "MONEY", "ORDER_TIME_FORMAT", "as_column", "decimal_from_text",
     "int32_from_text", "int64_from_text", "is_decimal_text", "is_integer_text", "money_sum",
     "order_time_from_text", "plain_customer_id", "run_date_from_source_file",
+    "without_outer_space",
 ]

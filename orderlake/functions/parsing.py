@@ -62,7 +62,12 @@ def run_date_from_source_file(source_file: Column) -> Column:
 
 def plain_customer_id(customer_id: Column) -> Column:
     """Account number without the one trailing '.0' some sources append."""
-    return F.regexp_replace(customer_id, r"\.0$", "")
+    return F.regexp_replace(customer_id, r"\.0\z", "")
+
+
+def without_outer_space(text: Column) -> Column:
+    """The text without white space of any kind at its ends; ``trim`` removes blanks only."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+\z", "")
 
 
 def money_sum(amount: Column) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions import without_outer_space
+
 
 def email_token(email: Column, key: str) -> Column:
     """A stable token for an email address: equal for two addresses exactly when
@@ -13,7 +15,7 @@ def email_token(email: Column, key: str) -> Column:
     find addresses by trying them. An empty key is refused."""
     if not key:
         raise ValueError("email tokens need a secret key")
-    normalized = F.lower(F.trim(email))
+    normalized = F.lower(without_outer_space(email))
     return F.when(email.isNotNull(), F.upper(F.sha2(F.concat(F.lit(key), normalized), 256)))
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.functions import without_outer_space
+
 DIM_COLUMNS = ["customer_id", "version", "country", "valid_from", "valid_to", "is_current"]
 
 
@@ -32,8 +34,8 @@ def dim_customer_scd2(changes: DataFrame, bucket_seconds: int = BUCKET_SECONDS)
     bucket = F.floor(F.unix_micros("updated_at") / F.lit(bucket_seconds * 1_000_000)).cast("bigint")
     rows = changes.where(F.col("country").isNotNull()).select(
         "customer_id", "change_id", "updated_at",
-        F.trim(F.col("country")).alias("country"),
-        F.lower(F.trim(F.col("country"))).alias("normalized"),
+        without_outer_space(F.col("country")).alias("country"),
+        F.lower(without_outer_space(F.col("country"))).alias("normalized"),
         bucket.alias("bucket"),
     )
     in_bucket = Window.partitionBy("customer_id", "bucket").orderBy("updated_at", "change_id")

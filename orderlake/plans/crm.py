@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.ml.report import classification_report
+from orderlake.operators.profile import customer_profile as build_profile
 from orderlake.plans.churn import churn_labels
-from orderlake.plans.common import LABELLED_CTES, RUN_TIME
+from orderlake.plans.common import LABELLED_CTES, RUN_TIME, SILVER_CTE, money_sum_sql, silver
 from orderlake.schemas import CRM_COLUMNS
 from orderlake.session import run_folder, use_utc
 from orderlake.sources.landing import read_table
@@ -72,6 +73,11 @@ def score_report_vs_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification_report(truth.join(stored, "customer_id"), "churned", "churn_label")
 
 
+def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per customer: master data, order value and stored churn score."""
+    return build_profile(read_table(spark, data_dir, "customer_updates"), silver(spark, data_dir), _crm(spark, data_dir))
+
+
 # DuckDB SQL stating what each job above returns; the tests compare the jobs with it.
 
 RANK_CHURN_RISK_SQL = """SELECT CAST(row_number() OVER (ORDER BY churn_probability DESC, monetary DESC NULLS LAST, customer_id) AS INTEGER) AS rank,
@@ -89,6 +95,17 @@ src AS (
 SELECT * FROM crm_scores WHERE customer_id NOT IN (SELECT customer_id FROM src)
 UNION ALL SELECT * FROM src"""
 
+_PLAIN_ID = r"regexp_replace(customer_id, '\.0$', '')"
+CUSTOMER_PROFILE_SQL = f"""WITH {SILVER_CTE},
+master AS (SELECT {_PLAIN_ID} AS id, full_name, email, country FROM customer_updates
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, change_id DESC) = 1),
+worth AS (SELECT {_PLAIN_ID} AS id, count(DISTINCT invoice_id) AS orders, {money_sum_sql("revenue")} AS revenue, max(invoice_date) AS last_order
+          FROM silver WHERE customer_id IS NOT NULL GROUP BY id),
+score AS (SELECT {_PLAIN_ID} AS id, churn_probability, scored_at FROM crm_scores
+          QUALIFY row_number() OVER (PARTITION BY id ORDER BY scored_at DESC NULLS LAST, length(customer_id) DESC) = 1)
+SELECT id AS customer_id, full_name, email, country, coalesce(orders, 0) AS orders, revenue, last_order, churn_probability, scored_at
+FROM master FULL JOIN worth USING (id) FULL JOIN score USING (id)"""
+
 
 def report_sql(pairs: str) -> str:
     """DuckDB classification report over a ``pairs(y, p)`` relation."""
