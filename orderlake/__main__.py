@@ -12,10 +12,10 @@ import inspect
 import sys
 
 from orderlake.operators.quality import QualityGateError, enforce_gate
-from orderlake.plans import baskets, churn, churn_model, crm, gold, live, monitoring, quality, refresh
+from orderlake.plans import baskets, churn, churn_model, crm, gold, live, monitoring, nightly, publishing, quality, refresh
 from orderlake.session import build_session, size_shuffles
 
-JOB_MODULES = (baskets, churn, quality, refresh, gold, crm, churn_model, monitoring, live)
+JOB_MODULES = (baskets, churn, quality, refresh, gold, crm, churn_model, monitoring, live, nightly, publishing)
 
 
 def find_job(name: str):

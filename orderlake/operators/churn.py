@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions import as_column, money_sum
+from orderlake.functions import MONEY, as_column, money_sum
 from orderlake.operators.conform import identified_transactions
 
 HOLDOUT_DAYS = 180
@@ -137,6 +137,32 @@ def churn_labels(silver: DataFrame, cutoff=None, horizon_days: int = HORIZON_DAY
     )
 
 
+def churn_labels_at(silver: DataFrame, cutoffs: list[Column], horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """``churn_labels`` at each of several cutoffs, named by the column ``cutoff``, from one scan.
+
+    Lines are reduced to one row per customer and invoice that carries its part of
+    every cutoff's features, then to one per customer, so the lines are shuffled once however
+    many cutoffs there are. Rows after a cutoff's label window never touch its result."""
+    t, revenue = F.col("invoice_date"), F.col("revenue")
+    exact = revenue.try_cast(MONEY)
+    lines = identified_transactions(silver).where(F.array_max(F.array(*[t <= c + days(horizon_days) for c in cutoffs])))
+    parts, totals, rows = [F.min("invoice_date").alias("first_line")], [], []
+    for i, cutoff in enumerate(cutoffs):
+        before = t < cutoff
+        parts += [F.max(F.when(before, t)).alias(f"last_{i}"), F.sum(F.when(before, exact)).alias(f"exact_{i}"),
+                  F.sum(F.when(before & exact.isNull(), revenue)).alias(f"large_{i}"),
+                  F.max((t > cutoff) & (t <= cutoff + days(horizon_days))).alias(f"returned_{i}")]
+        total, rest = F.sum(f"exact_{i}").cast("double"), F.sum(f"large_{i}")
+        totals += [F.max(f"last_{i}").alias(f"last_{i}"), F.count_if(F.col("first_line") < cutoff).alias(f"frequency_{i}"),
+                   F.coalesce(total + rest, total, rest).alias(f"monetary_{i}"), F.max(f"returned_{i}").alias(f"returned_{i}")]
+        rows.append(F.struct(cutoff.alias("cutoff"), F.col(f"last_{i}").alias("last_order"), F.col(f"frequency_{i}").alias("frequency"),
+                             F.col(f"monetary_{i}").alias("monetary"), F.col(f"returned_{i}").alias("returned")))
+    customers = lines.groupBy("customer_id", "invoice_id").agg(*parts).groupBy("customer_id").agg(*totals)
+    return customers.select("customer_id", F.inline(F.array(*rows))).where(F.col("last_order").isNotNull()).select(
+        "cutoff", "customer_id", _recency(F.col("last_order"), F.col("cutoff")).alias("recency_days"), "frequency", "monetary",
+        F.when(F.col("returned"), 0).otherwise(1).alias("churned"))
+
+
 def churn_summary(labels: DataFrame, label_col: str, label_source: str) -> DataFrame:
     """Customer count, churner count and churn rate over rows with a label."""
     labelled = labels.where(F.col(label_col).isNotNull())

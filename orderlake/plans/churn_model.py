@@ -32,14 +32,15 @@ from orderlake.sources.landing import read_table
 log = logging.getLogger(__name__)
 
 
-def stratified_split(spark: SparkSession, data_dir: str, seed: int = churn_model.SEED) -> DataFrame:
-    """Labelled customers split 80/20 with exact class shares.
+def stratified_split(spark: SparkSession, data_dir: str, seed: int = churn_model.SEED, labels: DataFrame | None = None) -> DataFrame:
+    """Labelled customers (default: those of the order history in ``data_dir``) split 80/20 with exact class shares.
 
     The split reads its input three times (class counts, bucket counts,
     ranking), so the labels are checkpointed into the shared folder first and
     the order history is scanned once."""
     shared_root(spark)
-    return split_labels(churn_labels(spark, data_dir).checkpoint(eager=True), seed=seed)
+    labels = churn_labels(spark, data_dir) if labels is None else labels
+    return split_labels(labels.checkpoint(eager=True), seed=seed)
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,20 +64,21 @@ class TrainedModel:
         return self.labelled.where(F.col("split") == "test")
 
 
-def _stored_split(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+def _stored_split(spark: SparkSession, data_dir: str, folder: str, labels: DataFrame | None = None) -> DataFrame:
     path = f"{folder}/labelled"
-    stratified_split(spark, data_dir).write.parquet(path)
+    stratified_split(spark, data_dir, labels=labels).write.parquet(path)
     return spark.read.parquet(path)
 
 
-def train(spark: SparkSession, data_dir: str, folder: str | None = None) -> TrainedModel:
-    """Fit the class-weighted 100-tree forest on the training rows and save it.
+def train(spark: SparkSession, data_dir: str, folder: str | None = None, labels: DataFrame | None = None) -> TrainedModel:
+    """Fit the class-weighted 100-tree forest on the training rows of ``labels``
+    (default: the labelled customers of the order history in ``data_dir``) and save it.
 
     Side outputs stored beside the model: the test report, the feature
     importances and the customer count and churn rate."""
     use_utc(spark)
     folder = folder or run_folder(spark, "churn_model")
-    labelled = _stored_split(spark, data_dir, folder)
+    labelled = _stored_split(spark, data_dir, folder, labels)
     training = labelled.where(F.col("split") == "train")
     weights = class_weights(training)
     fitted = churn_model.fit(churn_model.forest_pipeline(), churn_model.with_class_weights(training, weights))
@@ -146,6 +148,47 @@ def compare_churn_models(spark: SparkSession, data_dir: str, folder: str | None
     return spark.createDataFrame(rows, "model string, test_rows bigint, accuracy double, auc double")
 
 
+def churn_backtest(spark: SparkSession, data_dir: str, cutoffs: list[dt.datetime] | None = None, folder: str | None = None) -> DataFrame:
+    """Test the churn model out of time: at every cutoff but the earliest, a model of
+    the customers labelled at the cutoff before predicts those labelled there.
+
+    ``cutoffs`` should lie at least one label window (90 days) apart; by default
+    they are the churn cutoff and those 90, 180 and 270 days earlier. A model then learns only from orders up
+    to the cutoff that it is tested at. The labels of all cutoffs come from one scan and are stored, customers in a fixed order,
+    so the same orders always give the same model. accuracy and auc are null if either side has no
+    customers, auc also if the test customers have one class. No cutoff gives no rows."""
+    tx = silver(spark, data_dir)
+    if cutoffs is None:
+        latest = ops.churn_cutoff(tx).select(F.unix_micros("cutoff")).first()[0]
+        step = ops.HORIZON_DAYS * 86_400_000_000
+        micros = [] if latest is None else [latest - i * step for i in range(3, -1, -1)]
+    else:
+        micros = sorted(round(c.timestamp() * 1_000_000) for c in cutoffs)
+    schema = "cutoff timestamp, train_customers bigint, test_customers bigint, churners bigint, accuracy double, auc double"
+    if len(micros) < 2:
+        return spark.createDataFrame([], schema)
+    path = f"{folder or run_folder(spark, 'churn_backtest')}/labelled"
+    at = [F.timestamp_micros(F.lit(m)) for m in micros]
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    labels = ops.churn_labels_at(tx, at).withColumn("at", F.unix_micros("cutoff"))
+    labels.repartition(parts, "customer_id").sortWithinPartitions("at", "customer_id").write.partitionBy("at").parquet(path)
+    labelled = spark.read.schema(labels.schema).parquet(path)
+    rows = []
+    for before, now in zip(micros, micros[1:]):
+        training, test = labelled.where(F.col("at") == before), labelled.where(F.col("at") == now)
+        trained_on = training.count()
+        tested, churners = test.agg(F.count("*"), F.count_if(F.col("churned") == 1)).first()
+        accuracy = area = None
+        if trained_on and tested:
+            model = churn_model.fit(churn_model.forest_pipeline(), churn_model.with_class_weights(training, class_weights(training)))
+            scored = churn_model.churn_probability(model, test)
+            accuracy = scored.agg(F.avg((F.col("churn_label") == F.col("churned")).cast("double"))).first()[0]
+            area = churn_model.auc(scored) if 0 < churners < tested else None
+        rows.append((now, trained_on, tested, churners, accuracy, area))
+    found = spark.createDataFrame(rows, schema.replace("cutoff timestamp", "cutoff bigint"))
+    return found.withColumn("cutoff", F.timestamp_micros("cutoff"))
+
+
 def push_churn_scores(spark: SparkSession, data_dir: str, model_path: str | None = None,
                       scored_at: dt.datetime = RUN_TIME, lake: str | None = None,
                       as_of: dt.datetime | None = None) -> DataFrame:
@@ -153,10 +196,13 @@ def push_churn_scores(spark: SparkSession, data_dir: str, model_path: str | None
     into the lake's CRM churn table in one keyed merge; returns the merged table."""
     model = _model(spark, data_dir, model_path)
     scores = churn_model.score_customers(model, scoring_features(spark, data_dir, as_of), F.lit(scored_at))
-    source = scores.select(
-        "customer_id", "churn_probability", "churn_label", F.col("recency_days").cast("int"),
-        F.col("frequency").cast("int"), "monetary", "scored_at")
-    return merge_scores(spark, data_dir, source, lake)
+    return merge_scores(spark, data_dir, scores_for_crm(scores), lake)
+
+
+def scores_for_crm(scores: DataFrame) -> DataFrame:
+    """Fresh scores in the layout of the CRM churn table."""
+    return scores.select("customer_id", "churn_probability", "churn_label", F.col("recency_days").cast("int"),
+                         F.col("frequency").cast("int"), "monetary", "scored_at")
 
 
 def churn_refresh(spark: SparkSession, data_dir: str, scored_at: dt.datetime = RUN_TIME,

@@ -31,7 +31,8 @@ from orderlake.sources.tables import append_table, read_stored
 CHANNEL_SINCE = dt.date(2023, 7, 1)
 
 
-def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of the landing table, read with the UTC clock."""
     use_utc(spark)
     return read_landing(spark, data_dir).select(*LANDING_COLUMNS)
 
@@ -52,18 +53,25 @@ def land_bronze(spark: SparkSession, data_dir: str, run_date: dt.date | str | No
                 lake: str | None = None) -> DataFrame:
     """Snapshot one run date's drop into bronze (default: the newest drop) and
     return the stored snapshot of that date."""
-    landing = _landing(spark, data_dir)
+    landing = landing_lines(spark, data_dir)
     run_date = newest_run_date(landing) if run_date is None else dt.date.fromisoformat(str(run_date))
     bronze = f"{lake or run_folder(spark, 'lake')}/bronze"
     snapshot_drop(drop_for(landing, run_date), bronze, run_date)
     return read_bronze(spark, bronze, run_date)
 
 
+def newest_bronze_snapshot(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
+    """The snapshot of the newest run date, after every run date's drop has been landed."""
+    landing = landing_lines(spark, data_dir)
+    newest = with_run_date(landing).agg(F.max("run_date")).first()[0]
+    return read_bronze_snapshot(spark, data_dir, newest, lake)
+
+
 def read_bronze_snapshot(spark: SparkSession, data_dir: str, run_date: dt.date | str | None = None,
                          lake: str | None = None) -> DataFrame:
     """Land every run date's drop into bronze, then read one date's snapshot
     (default: the current UTC date; a date never landed reads no rows)."""
-    landing = with_run_date(_landing(spark, data_dir)).where(F.col("run_date").isNotNull())
+    landing = with_run_date(landing_lines(spark, data_dir)).where(F.col("run_date").isNotNull())
     bronze = f"{lake or run_folder(spark, 'lake')}/bronze"
     land_bronze_by_date(landing, bronze)
     return read_bronze(spark, bronze, run_date, landing.withColumnRenamed("run_date", PARTITION).schema)
@@ -91,7 +99,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, run_date: dt.date | str |
                   ingested_at: dt.datetime = RUN_TIME, lake: str | None = None) -> DataFrame:
     """The daily refresh of one run date (default: today) from the landing table."""
     run_date = utc_today() if run_date is None else dt.date.fromisoformat(str(run_date))
-    drop = drop_for(_landing(spark, data_dir), run_date)
+    drop = drop_for(landing_lines(spark, data_dir), run_date)
     return refresh_drop(spark, drop, run_date, lake or run_folder(spark, "lake"), ingested_at)
 
 
@@ -116,14 +124,14 @@ def refresh_newest_drop(spark: SparkSession, data_dir: str, ingested_at: dt.date
                         lake: str | None = None) -> DataFrame:
     """The daily refresh of the newest drop that passes the gate: the catch-up
     run after failed drops have been held back."""
-    run_date = newest_run_date(_landing(spark, data_dir), passing_only=True)
+    run_date = newest_run_date(landing_lines(spark, data_dir), passing_only=True)
     return daily_refresh(spark, data_dir, run_date, ingested_at, lake)
 
 
 def backfill_silver(spark: SparkSession, data_dir: str, ingested_at: dt.datetime = RUN_TIME,
-                    lake: str | None = None) -> DataFrame:
-    """Replay the daily refresh for every run date in landing as one distributed
-    job, and return the complete silver table.
+                    lake: str | None = None, before: dt.date | None = None) -> DataFrame:
+    """Replay the daily refresh for every run date in landing (or those earlier than
+    ``before``) as one distributed job, and return the complete silver table.
 
     Every date is gated on its own rows by one grouped aggregate; the decisions
     (one row per date, failing rules named) are stored beside the lake. Passing
@@ -132,7 +140,9 @@ def backfill_silver(spark: SparkSession, data_dir: str, ingested_at: dt.datetime
     any processing order and a rerun changes nothing. The passing-date list has
     one row per calendar day, so broadcasting it is bounded by the calendar."""
     lake = lake or run_folder(spark, "lake")
-    landing = with_run_date(_landing(spark, data_dir)).where(F.col("run_date").isNotNull())
+    landing = with_run_date(landing_lines(spark, data_dir)).where(F.col("run_date").isNotNull())
+    if before is not None:
+        landing = landing.where(F.col("run_date") < F.lit(before))
     decisions = gate_by(landing, ["run_date"]).withColumn("run_month", F.trunc("run_date", "month"))
     replace_partitions(decisions, f"{lake}/gate_decisions", partition="run_month")
     stored = spark.read.schema(decisions.schema).parquet(f"{lake}/gate_decisions").drop("run_month")
@@ -157,7 +167,7 @@ def append_silver(spark: SparkSession, data_dir: str, ingested_at: dt.datetime =
     """Silver built by appends: the drops dated before the channel column existed
     first (ten columns), then every later drop with its channel. The second
     append widens the table; earlier rows read null in the new column."""
-    landing = with_run_date(_landing(spark, data_dir))
+    landing = with_run_date(landing_lines(spark, data_dir))
     path = f"{lake or run_folder(spark, 'lake')}/silver_appended"
     early = landing.where(F.col("run_date") < F.lit(CHANNEL_SINCE))
     late = landing.where(F.col("run_date") >= F.lit(CHANNEL_SINCE))
@@ -177,7 +187,7 @@ WHERE run_date = (SELECT max(run_date) FROM dated)"""
 
 READ_BRONZE_SNAPSHOT_SQL = f"""WITH {_DATED}
 SELECT {_LANDING_COLUMNS}, run_date AS ingest_date FROM dated
-WHERE run_date = CAST(now() AT TIME ZONE 'UTC' AS DATE)"""
+WHERE run_date = (SELECT max(run_date) FROM dated)"""
 
 _DECISIONS = f"""{rules_sql("run_date", f"SELECT *, {RUN_DATE_SQL} AS run_date FROM landing_lines")},
 decisions AS (SELECT run_date, bool_and(success) AS passed FROM rules GROUP BY run_date),

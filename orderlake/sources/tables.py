@@ -111,8 +111,21 @@ def read_current(spark: SparkSession, path: str) -> DataFrame | None:
     A version is complete once Spark has marked its folder with ``_SUCCESS``, the
     last step of a write. That one file switches readers to the new version; a
     write that fails leaves them on the one before."""
+    current = current_version(spark, path)
+    return None if current is None else spark.read.parquet(current)
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest complete version of a lasting table."""
     complete = _versions(spark, path, "v*/_SUCCESS")
-    return spark.read.parquet(f"{path.rstrip('/')}/{complete[-1]}") if complete else None
+    return f"{path.rstrip('/')}/{complete[-1]}" if complete else None
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The lasting tables kept below ``path`` that have a complete version, by name."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/*/v*/_SUCCESS")
+    found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folder) or []
+    return sorted({f.getPath().getParent().getParent().getName() for f in found})
 
 
 def replace_current(df: DataFrame, path: str) -> DataFrame:

@@ -6,7 +6,7 @@ from orderlake.sources.tables import read_current
 
 
 def _days(spark, data_dir):
-    decisions = refresh.gate_by(refresh.with_run_date(refresh._landing(spark, data_dir)), ["run_date"])
+    decisions = refresh.gate_by(refresh.with_run_date(refresh.landing_lines(spark, data_dir)), ["run_date"])
     passing = decisions.where("passed").agg(F.max("run_date")).first()[0]
     failing = decisions.where("NOT passed").agg(F.max("run_date")).first()[0]
     return passing, failing

@@ -15,7 +15,7 @@ def test_land_bronze_matches_sql(spark, sf001, scratch):
 
 
 def test_read_bronze_snapshot_matches_sql(spark, sf001, scratch):
-    assert_matches_sql(refresh.read_bronze_snapshot(spark, sf001, lake=scratch), sf001,
+    assert_matches_sql(refresh.newest_bronze_snapshot(spark, sf001, lake=scratch), sf001,
                        refresh.READ_BRONZE_SNAPSHOT_SQL)
 
 
@@ -35,7 +35,7 @@ def test_append_silver_matches_sql(spark, sf001, scratch):
 
 
 def _passing_days(spark, data_dir, n):
-    decisions = refresh.gate_by(refresh.with_run_date(refresh._landing(spark, data_dir)), ["run_date"])
+    decisions = refresh.gate_by(refresh.with_run_date(refresh.landing_lines(spark, data_dir)), ["run_date"])
     return [r[0] for r in decisions.where("passed").orderBy(F.col("run_date").desc()).limit(n).collect()]
 
 
@@ -67,7 +67,7 @@ def test_missing_drop_fails_and_writes_nothing(spark, sf001, scratch):
 
 
 def test_failing_gate_writes_nothing(spark, sf001, scratch):
-    decisions = refresh.gate_by(refresh.with_run_date(refresh._landing(spark, sf001)), ["run_date"])
+    decisions = refresh.gate_by(refresh.with_run_date(refresh.landing_lines(spark, sf001)), ["run_date"])
     failing_day = decisions.where("NOT passed").agg(F.min("run_date")).first()[0]
     with pytest.raises(QualityGateError):
         refresh.daily_refresh(spark, sf001, failing_day, lake=scratch)
