@@ -24,7 +24,7 @@ from orderlake.llm import words
 from orderlake.llm.codefilter import CodeFilter
 from orderlake.llm.tables import Workspace, read
 
-PIECE_BYTES = 1 << 23
+PIECE_BYTES = 4_000_000
 RANGE_BYTES = 1 << 24  # of text, per range of codes
 LONGEST = 4
 STRETCH = 0  # the size under which stretches are stored; other sizes are numbers of words
