@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from orderlake.llm.tables import Workspace, read
 
 BLOCK_LINES = 3000
+READ_BYTES = 1 << 26  # of archives, per task
+READ_SPAN = 1 << 18  # of an archive, read by the same task
 RECORD_ID = "urn:capture:"
 
 
@@ -38,11 +40,13 @@ def _open(folder: str) -> tuple[fs.FileSystem, str]:
 
 
 def url_key(url: Column) -> Column:
-    """``url`` without scheme, user, port and fragment, its host in lower case and reversed; a null is empty."""
+    """``url`` without blanks, tabs, line breaks, scheme, user, port and fragment, its host in lower case and reversed; a null is empty.
+
+    Index lines are split at tabs and line breaks, so no key may hold any."""
     parts = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)(?::[0-9]*)?([^#]*)"
-    url = F.coalesce(url, F.lit(""))
+    url = F.translate(F.coalesce(url, F.lit("")), "\n\r\t ", "")
     host = F.lower(F.regexp_extract(url, parts, 1))
-    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(")"), F.translate(F.regexp_extract(url, parts, 2), "\n\t ", ""))
+    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(")"), F.regexp_extract(url, parts, 2))
 
 
 def _record(page_id: int | None, url: str, html: str, response: int | None, date: str) -> bytes:
@@ -183,6 +187,7 @@ class Archive:
     def __init__(self, work: Workspace):
         self.work, self.folder = work, f"{work.root}/archive"
         self.files: list[tuple[str, str, str]] = []
+        self.bytes = 0
 
     def write(self, pages: DataFrame, least_bytes: int = 0, date: str | None = None) -> None:
         """Stores a record for each row of ``pages`` (page_id, url, html, ...); null html is an empty payload.
@@ -197,6 +202,7 @@ class Archive:
                 .agg(F.max("page_id").alias("response"), F.count("*").alias("n")).where("n > 1").drop("n"))
         rows = rows.join(kept, "digest", "left").select("key", "page_id", "url", "html", F.when(~F.col("response").eqNullSafe(F.col("page_id")), F.col("response")).alias("response"))
         captures = self.work.keep(rows.mapInArrow(_write_archive(self.folder, date), CAPTURE))
+        self.bytes = captures.agg(F.sum("length")).first()[0] or 0
         index = captures.repartitionByRange("key", "archive", "at").sortWithinPartitions("key", "archive", "at")
         # One row for each index file, so as many as there are partitions.
         self.files = sorted(map(tuple, index.mapInArrow(_write_index(self.folder), "first string, last string, index string").collect()))
@@ -210,7 +216,9 @@ class Archive:
         asked = keys.select("key", F.explode(F.filter(files, lambda f: (f["first"] <= F.col("key")) & (F.col("key") <= f["last"]))).alias("file"))
         captures = (asked.select("file.index", "key").repartition("index").sortWithinPartitions("index", "key")
                     .mapInArrow(_look_up(self.folder), CAPTURE))
-        return (captures.select("archive", "at", "length").repartition("archive").sortWithinPartitions("archive", "at")
+        # Captures are small beside the records they stand for, so the number of tasks follows those.
+        tasks = max(int(self.work.spark.conf.get("spark.sql.shuffle.partitions")), self.bytes // READ_BYTES)
+        return (captures.select("archive", "at", "length").repartition(tasks, "archive", F.floor(F.col("at") / READ_SPAN)).sortWithinPartitions("archive", "at")
                 .mapInArrow(_read_records(self.folder), PAGE))
 
 
