@@ -12,11 +12,11 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.ml import model as churn_model
+from orderlake.ml.calibration import calibrate, isotonic_ranges
 from orderlake.ml.report import classification_report
 from orderlake.ml.serving import score_requests
 from orderlake.ml.split import balanced_class_weights as class_weights
@@ -28,6 +28,7 @@ from orderlake.plans.common import LABELLED_CTES, RUN_TIME, silver
 from orderlake.plans.crm import merge_scores
 from orderlake.session import run_folder, shared_root, use_utc
 from orderlake.sources.landing import read_table
+from orderlake.sources.tables import write_version
 
 log = logging.getLogger(__name__)
 
@@ -234,12 +235,9 @@ def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     every CRM score. Fitting pairs are CRM customers that are also labelled."""
     crm = read_table(spark, data_dir, "crm_scores").where(F.col("churn_probability").isNotNull())
     pairs = crm.join(churn_labels(spark, data_dir).select("customer_id", "churned"), "customer_id")
-    if pairs.isEmpty():
-        return crm.select("customer_id", "churn_probability", F.lit(None).cast("double").alias("calibrated")).limit(0)
-    fitted = IsotonicRegression(featuresCol="churn_probability", labelCol="churned", isotonic=True) \
-        .fit(pairs.select("churn_probability", F.col("churned").cast("double")))
-    calibrated = fitted.transform(crm.select("customer_id", "churn_probability"))
-    return calibrated.select("customer_id", "churn_probability", F.col("prediction").alias("calibrated"))
+    ranges = isotonic_ranges(pairs, "churn_probability", "churned")
+    stored = spark.read.schema(ranges.schema).parquet(write_version(ranges, run_folder(spark, "calibration")))
+    return calibrate(crm.select("customer_id", "churn_probability"), stored, "churn_probability")
 
 
 # DuckDB SQL stating what each job above returns; the tests compare the jobs with it.
