@@ -7,6 +7,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from orderlake.operators.conform import conform_transactions
 from orderlake.operators.quality import enforce_gate, gate_by, gate_report
@@ -37,15 +38,11 @@ def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landing(spark, data_dir).select(*LANDING_COLUMNS)
 
 
-def newest_run_date(landing: DataFrame, passing_only: bool = False) -> dt.date:
-    """The newest run date named by a landing file (optionally: whose drop passes
-    the gate). One aggregate; a single date reaches the driver."""
-    dated = with_run_date(landing)
-    if passing_only:
-        dated = gate_by(dated, ["run_date"]).where("passed")
-    newest = dated.agg(F.max("run_date")).first()[0]
+def newest_run_date(landing: DataFrame) -> dt.date:
+    """The newest run date named by a landing file. One aggregate; a single date reaches the driver."""
+    newest = with_run_date(landing).agg(F.max("run_date")).first()[0]
     if newest is None:
-        raise MissingDropError("landing holds no drop" + (" that passes the gate" if passing_only else ""))
+        raise MissingDropError("landing holds no drop")
     return newest
 
 
@@ -120,11 +117,43 @@ def daily_refresh_csv(spark: SparkSession, landing_folder: str, run_date: dt.dat
     return refresh_drop(spark, drop, run_date, lake or run_folder(spark, "lake"), ingested_at)
 
 
+def gate_new_drops(spark: SparkSession, data_dir: str, lake: str) -> DataFrame:
+    """Gate the run dates with files that the lake has no decision about yet, or that
+    have arrived again, and return the newest decision for every run date.
+
+    Decisions are kept in the lake with the arrival of the date's last file. Only the
+    files of undecided dates are read beyond their names, so a night costs as much as its own drop."""
+    landing, path = landing_lines(spark, data_dir), f"{lake}/drop_decisions"
+    files = with_run_date(landing).where(F.col("run_date").isNotNull()).groupBy("run_date").agg(
+        F.max("file_modified_at").alias("arrived"), F.collect_set("source_file").alias("files"))
+    schema = gate_by(with_run_date(landing), ["run_date"]).withColumn("arrived", F.lit(None).cast("timestamp")).schema
+    try:
+        stored = spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+        stored = None
+    if stored is not None:
+        files = files.join(stored.select("run_date", "arrived"), ["run_date", "arrived"], "left_anti")
+    # One row per undecided run date reaches the driver; its file names let the scan skip all other files.
+    undecided = files.collect()
+    if undecided or stored is None:
+        names = sorted({name for row in undecided for name in row.files})
+        arrived = spark.createDataFrame([(row.run_date, row.arrived) for row in undecided], "run_date date, arrived timestamp")
+        fresh = gate_by(with_run_date(landing.where(F.col("source_file").isin(names))), ["run_date"]).join(F.broadcast(arrived), "run_date")
+        fresh.select(schema.names).write.mode("append").parquet(path)
+        stored = spark.read.schema(schema).parquet(path)
+    return stored.groupBy("run_date").agg(F.max_by(F.struct(*schema.names[1:]), "arrived").alias("newest")).select("run_date", "newest.*")
+
+
 def refresh_newest_drop(spark: SparkSession, data_dir: str, ingested_at: dt.datetime = RUN_TIME,
                         lake: str | None = None) -> DataFrame:
     """The daily refresh of the newest drop that passes the gate: the catch-up
-    run after failed drops have been held back."""
-    run_date = newest_run_date(landing_lines(spark, data_dir), passing_only=True)
+    run after failed drops have been held back. Only drops new to the lake are gated."""
+    lake = lake or run_folder(spark, "lake")
+    run_date = gate_new_drops(spark, data_dir, lake).where("passed").agg(F.max("run_date")).first()[0]
+    if run_date is None:
+        raise MissingDropError("landing holds no drop that passes the gate")
     return daily_refresh(spark, data_dir, run_date, ingested_at, lake)
 
 
