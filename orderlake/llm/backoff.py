@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from orderlake.llm import words
 from orderlake.llm.tables import Workspace, read
 
-BLOCK_TOKENS = 1 << 21
-RANGE_TOKENS = 1 << 21  # of the corpus, per range of codes
+BLOCK_TOKENS = 1 << 19
+RANGE_TOKENS = 1 << 20  # of the corpus, per range of codes
 DISCOUNTED = 5  # counts above this are taken as they are
 END = words.mix(np.array([0x656E64], np.uint64))  # the token that ends every text
 
@@ -91,7 +91,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.record_batch(row, ["block", "doc_id", "held_out", "sizes", "ids", "codes"])
 
     for batch in batches:
-        for low, data, offsets in words.pieces(batch.column(2)):
+        for low, data, offsets in words.pieces(batch.column(2), 1 << 19):
             found = words.split_words(data, offsets, fold_case=True)
             rows = len(offsets) - 1
             code = np.insert(found.code, found.first[1:], END[0])
@@ -101,6 +101,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield block()
     if waiting:
         yield block()
+    words.free_memory()
 
 
 def _levels(row: dict, order: int) -> tuple[np.ndarray, np.ndarray, list[Grams]]:
@@ -115,7 +116,8 @@ def _questions(order: int, bits: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
                 text, held, levels = _levels(row, order)
                 for n, grams in enumerate(levels, 1):
                     some = grams.at >= 0
@@ -127,6 +129,7 @@ def _questions(order: int, bits: int):
                     cuts = [0, *np.searchsorted(codes, bounds), len(codes)]
                     out = [{"order": n, "range": i, "block": row["block"], "codes": pack(codes[a:b]), "counts": pack(counts[a:b])} for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
                     yield pa.RecordBatch.from_pylist(out, QUESTION)
+        words.free_memory()
     return run
 
 
@@ -175,6 +178,7 @@ def _parts(order: int, discounts: list[Discounts]):
     """What a block knows: per text its scores as far as n-grams are seen, the contexts whose backoff weights it needs too,
     and per context the probabilities of the words seen in it, under this order and the next lower one."""
     def run(block: pa.Table, found: pa.Table) -> pa.Table:
+        words.free_memory()
         row = block.to_pylist()[0]
         text, held, levels = _levels(row, order)
         found = found.sort_by([("order", "ascending"), ("range", "ascending")])
@@ -211,7 +215,9 @@ def _parts(order: int, discounts: list[Discounts]):
             back = (gram >= 0) & ~seen
             context = levels[n].prefix[gram[back]]
             trained = counts[n - 1][context] > 0
-            needs.append((text[tokens[back]][trained], levels[n - 1].code[context[trained]]))
+            contexts_of_text, times = np.unique(text[tokens[back][trained]] * len(counts[n - 1]) + context[trained], return_counts=True)
+            where, context = np.divmod(contexts_of_text, max(1, len(counts[n - 1])))
+            needs.append({"position": where.astype(np.int32), "context": levels[n - 1].code[context].view(np.int64), "times": times})
             tokens = tokens[~seen]
         word = levels[0].at[tokens]
         score[tokens] = np.log10(np.where(counts[0][word] > 0, chance[0][word], unseen))
@@ -223,9 +229,7 @@ def _parts(order: int, discounts: list[Discounts]):
         tables = [pa.table({"position": position, "doc_id": pa.array(row["doc_id"], pa.int64()), "held_out": pa.array(held),
                             "n_tokens": by_text[0].astype(np.int64), "n_known": by_text[1].astype(np.int64), "base_score": by_text[2], "seen_score": by_text[3],
                             **{x: pa.nulls(texts, t) for x, t in (("context", pa.int64()), ("times", pa.int64()), ("seen", pa.float64()), ("lower", pa.float64()))}})]
-        for where, code in needs:
-            pairs, times = np.unique(np.stack([where.astype(np.uint64), code]), axis=1, return_counts=True) if len(code) else (np.zeros((2, 0), np.uint64), np.zeros(0, np.int64))
-            tables.append(pa.table({"position": pairs[0].astype(np.int32), "context": pairs[1].view(np.int64), "times": times}))
+        tables += map(pa.table, needs)
         for code, seen, lower in contexts:
             tables.append(pa.table({"context": code.view(np.int64), "seen": seen, "lower": lower}))
         out = pa.concat_tables(tables, promote_options="default")

@@ -55,6 +55,12 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return powers(_BASE), powers(pow(_BASE, -1, 1 << 64))
 
 
+def free_memory() -> None:
+    """Gives back what a finished task holds, since its worker goes on to other tasks."""
+    _powers.cache_clear()
+    pa.default_memory_pool().release_unused()
+
+
 def pieces(column: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(index of the first text, bytes, offsets) of consecutive whole texts; nulls are empty."""
     column = pc.fill_null(pc.cast(column, pa.large_binary()), b"")
@@ -72,7 +78,7 @@ def pieces(column: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[i
 def span_codes(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold_case: bool = False) -> np.ndarray:
     """A 64-bit code of the bytes in each span."""
     n = len(data)
-    power, inverse = _powers(1 << max(22, (n + 1).bit_length()))
+    power, inverse = _powers(1 << max(21, (n + 1).bit_length()))
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_byte_codes(fold_case)[data] * power[:n], out=sums[1:])
     return mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
