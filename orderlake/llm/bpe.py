@@ -3,7 +3,8 @@
 Texts are cut into parts by the usual split pattern, and each distinct part is
 encoded once. Parts of similar length form a padded matrix of token ids, one row
 a part. In every round each row merges its leftmost pair of the lowest rank,
-found in a hash table of pairs, and closes the gap; finished rows leave."""
+found in a hash table of pairs, and closes the gap; finished rows leave. Parts that are
+too long for a matrix merge in the same order through a heap of their pairs."""
 
 from __future__ import annotations
 
@@ -12,7 +13,8 @@ import hashlib
 import json
 import os
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,8 @@ from orderlake.llm.tables import read
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 OTHER, LETTER, NUMBER, SPACE = range(4)
 NO_RANK = np.int32(1 << 30)
+# Bytes of the longest parts in matrices, where a part's work grows with the square of its length.
+LONGEST_ROW = 256
 
 
 @lru_cache(1)
@@ -161,6 +165,36 @@ class ByteBPE:
             has = best < ids.shape[1] - 1
             rank[each[has], best[has]] = self.pair_ranks(ids[each[has], best[has]], ids[each[has], best[has] + 1])
 
+    @cached_property
+    def rank_of(self) -> dict[int, int]:
+        """Rank by pair, for single lookups."""
+        used = self.keys >= 0
+        return dict(zip(self.keys[used].tolist(), self.ranks[used].tolist(), strict=True))
+
+    def _merge_long(self, ids: np.ndarray) -> np.ndarray:
+        """The merged ids of one long part, whose tokens form a linked list."""
+        none, end = int(NO_RANK), len(ids)
+        rank = [*self.pair_ranks(ids[:-1], ids[1:]).tolist(), none]  # of the pair that begins at each place
+        ids, before, after = ids.tolist(), list(range(-1, end - 1)), list(range(1, end + 1))
+        heap = [(r << 32) | at for at, r in enumerate(rank) if r != none]
+        heapify(heap)
+        while heap:
+            lowest, at = divmod(heappop(heap), 1 << 32)
+            if rank[at] != lowest:
+                continue  # one side has merged with another token since
+            gone = after[at]
+            ids[at], ids[gone], rank[gone] = int(self.merged[lowest]), -1, none
+            after[at] = following = after[gone]
+            rank[at] = none
+            if following < end:
+                before[following] = at
+            for left, right in ((before[at], at), (at, following)):
+                if left >= 0 and right < end:
+                    rank[left] = new = self.rank_of.get((ids[left] << 32) | ids[right], none)
+                    if new != none:
+                        heappush(heap, (new << 32) | left)
+        return np.array([i for i in ids if i >= 0], np.int32)
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in a row, index of each text's first id and the end)."""
         start = split_parts(data, offsets)
@@ -169,7 +203,7 @@ class ByteBPE:
         size, begin = length[one], start[one]
         counts, flat, position = np.ones(len(one), np.int64), [], np.zeros(len(one), np.int64)
         total, width = 0, 1
-        while width < 2 * size.max(initial=0):  # lengths of 1, 2, 3-4, 5-8 and so on
+        while width < 2 * min(size.max(initial=0), LONGEST_ROW):  # lengths of 1, 2, 3-4, 5-8 and so on
             rows = np.flatnonzero((size > width // 2) & (size <= width))
             step = max(1, (1 << 21) // width)
             for some in (rows[i: i + step] for i in range(0, len(rows), step)):
@@ -182,6 +216,10 @@ class ByteBPE:
                 flat.append(ids[ids >= 0])
                 total += len(flat[-1])
             width *= 2
+        for one in np.flatnonzero(size > LONGEST_ROW).tolist():
+            flat.append(self._merge_long(self.of_byte[data[begin[one]: begin[one] + size[one]]]))
+            position[one], counts[one] = total, len(flat[-1])
+            total += len(flat[-1])
         flat = np.concatenate(flat) if flat else np.empty(0, np.int32)
         counts, position = counts[part], position[part]
         ends = np.concatenate([[0], np.cumsum(counts)])

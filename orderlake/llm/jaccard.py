@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from orderlake.llm import words
 from orderlake.llm.components import connected_components
 from orderlake.llm.counts import BLOCKS, as_blocks, collect_counts
-from orderlake.llm.tables import Workspace, read
+from orderlake.llm.tables import Workspace, read, unused_name
 
 # The n-gram frequencies that set the order are counted in so many hash slots,
 # 8 MB for a corpus of any size. N-grams that share a slot only lose some order,
@@ -184,10 +184,11 @@ def one_of_each_group(documents: DataFrame, work: Workspace, n: int = 5, percent
 
     Of rows that repeat a doc_id one stays; rows without a doc_id and texts without words all stay."""
     groups = work.keep(similar_documents(documents, work, n, percent))
-    kept = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows")).withColumnsRenamed({"doc_id": "_id", "rows": "_rows"})
-    found = documents.join(kept, F.col("doc_id") == F.col("_id")).drop("_id")
-    return (found.where("_rows = 1").drop("_rows")
-            .unionByName(found.where("_rows > 1").drop("_rows").dropDuplicates(["doc_id"]))
+    helper = unused_name(documents)
+    kept = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows")).select(F.struct("doc_id", "rows").alias(helper))
+    found = documents.join(kept, F.col("doc_id") == F.col(f"{helper}.doc_id"))
+    return (found.where(f"{helper}.rows = 1").drop(helper)
+            .unionByName(found.where(f"{helper}.rows > 1").drop(helper).dropDuplicates(["doc_id"]))
             .unionByName(documents.where("doc_id is null")))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from orderlake.llm import words
 from orderlake.llm.fm_index import FMIndex
-from orderlake.llm.tables import Workspace, read
+from orderlake.llm.tables import Workspace, read, unused_name
 
 WINDOW = 13
 ANCHOR = 5
@@ -194,7 +194,7 @@ def remove_repeated_passages(documents: DataFrame, work: Workspace, window: int
     empty or shorter than a window are left alone, and so are rows without a doc_id,
     which also make no other text lose words. Rows that repeat a doc_id don't affect each other."""
     documents = documents.drop("n_words", "n_removed").withColumn("text", F.col("text").cast("string"))
-    key = ["id", "text_hash"]
+    key, helper = ["id", "text_hash"], unused_name(documents)
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash"), "text")
     anchors = texts.mapInArrow(_anchors(window), "anchor long, id long, text_hash long, at int, new boolean")
     shared = anchors.where("new").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
@@ -208,8 +208,9 @@ def remove_repeated_passages(documents: DataFrame, work: Workspace, window: int
     starts = F.expr("filter(transform(earliest, (x, i) -> if(x < id, at + i, null)), x -> x is not null)")
     found = (stretches.select(*key, "at", "stretch").join(earliest, "stretch").select(*key, starts.alias("starts"))
              .where("size(starts) > 0").groupBy(*key).agg(F.flatten(F.collect_list("starts")).alias("starts"))
-             .withColumnsRenamed({"id": "_id", "text_hash": "_hash", "starts": "_starts"}))
-    joined = documents.join(found, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left").drop("_id", "_hash")
+             .select(F.struct(*key, "starts").alias(helper)))
+    joined = (documents.join(found, (F.col("doc_id") == F.col(f"{helper}.id")) & (F.xxhash64("text") == F.col(f"{helper}.text_hash")), "left")
+              .withColumn(helper, F.col(f"{helper}.starts")))
     schema = T.StructType([*documents.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
     return joined.mapInArrow(_cut(window, documents.columns.index("text")), schema)
 

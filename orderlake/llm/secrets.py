@@ -9,6 +9,7 @@ every text. Only trigrams that some rule asks for are indexed."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import product
 from re import _constants as op
 from re import _parser
@@ -17,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.tables import Workspace, read
+from orderlake.llm.tables import Workspace, read, unused_name
 
 
 class Rule(NamedTuple):
@@ -44,6 +45,8 @@ MOST_ALTERNATIVES = 256
 # Of an alternative's trigrams so many are looked up, spread over its length: more
 # of them would cost index work and hardly exclude a text.
 GRAMS = 3
+# Spans are added up in blocks, so that a text with very many of them isn't copied for each.
+BLOCK = 256
 
 
 def _alternatives(parsed) -> set[str]:
@@ -78,12 +81,30 @@ def trigram_query(pattern: str) -> list[frozenset[str]]:
     return sorted({frozenset(x[i * (len(x) - 1) // (GRAMS - 1)] for i in range(GRAMS)) for x in least}, key=sorted)
 
 
+SPANS = "array<struct<start:int,kind_order:int,end:int,kind:string>>"
+
+
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _in_blocks(items: Column, item_type: str, add_block: Callable[[Column, Column], Column]) -> Column:
+    """Folds blocks of an array into (at: a position in the text, found: one ``item_type`` for each block)."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{item_type}>").alias("found"))
+    blocks = F.transform(F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK)), lambda first: F.slice(items, first, BLOCK))
+    return F.aggregate(blocks, start, add_block)
+
+
+def _extended(state: Column, at: Column, found: Column) -> Column:
+    return F.struct(at.alias("at"), F.concat(state["found"], F.array(found)).alias("found"))
+
+
 def _spans(text: Column, rule: Rule, order: int) -> Column:
     """Spans of the rule's matches in code points: the pieces between matches and the matches themselves, added up."""
     pattern = F.lit(rule.pattern)
     pieces = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
                           F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,kind_order:int,end:int,kind:string>>").alias("found"))
 
     def add(state: Column, piece: Column) -> Column:
         begin = state["at"] + F.length(piece["gap"])
@@ -91,7 +112,11 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
         span = F.struct(begin.alias("start"), F.lit(order).alias("kind_order"), end.alias("end"), F.lit(rule.kind).alias("kind"))
         found = F.when(F.length(piece["value"]) >= rule.shortest, F.concat(state["found"], F.array(span))).otherwise(state["found"])
         return F.struct(end.alias("at"), found.alias("found"))
-    return F.when(text.rlike(rule.pattern), F.aggregate(pieces, start, add, lambda state: state["found"]))
+
+    def add_block(state: Column, block: Column) -> Column:
+        start = F.struct(state["at"].alias("at"), F.array().cast(SPANS).alias("found"))
+        return F.aggregate(block, start, add, lambda end: _extended(state, end["at"], end["found"]))
+    return F.when(text.rlike(rule.pattern), _bind(pieces, lambda items: F.flatten(_in_blocks(items, SPANS, add_block)["found"])))
 
 
 def candidates(documents: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
@@ -119,23 +144,35 @@ def find_secrets(documents: DataFrame, work: Workspace, rules: tuple[Rule, ...]
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     indexed = [rule for rule in rules if trigram_query(rule.pattern)]
     keyed = documents.select(F.col("doc_id").alias("id"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
-    found = work.keep(candidates(keyed, tuple(indexed))).withColumnsRenamed({"id": "_id", "text_hash": "_hash", "kinds": "_kinds"})
-    joined = documents.drop("secrets").join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash")), "left")
-    none = F.array().cast("array<struct<start:int,kind_order:int,end:int,kind:string>>")
-    spans = [F.coalesce(_spans(text, rule, i) if rule not in indexed else F.when(F.array_contains("_kinds", rule.kind), _spans(text, rule, i)), none)
+    documents = documents.drop("secrets")
+    helper = unused_name(documents)
+    found = work.keep(candidates(keyed, tuple(indexed))).select(F.struct("id", "text_hash", "kinds").alias(helper))
+    joined = documents.join(found, F.col("doc_id").eqNullSafe(F.col(f"{helper}.id")) & (F.xxhash64(text) == F.col(f"{helper}.text_hash")), "left")
+    none = F.array().cast(SPANS)
+    spans = [F.coalesce(_spans(text, rule, i) if rule not in indexed else F.when(F.array_contains(f"{helper}.kinds", rule.kind), _spans(text, rule, i)), none)
              for i, rule in enumerate(rules)]
-    return joined.withColumn("secrets", F.array_sort(F.concat(*spans))).drop("_id", "_hash", "_kinds")
+    return joined.withColumn("secrets", F.array_sort(F.concat(*spans))).drop(helper)
 
 
 def mask_secrets(found: DataFrame, mask: str = "[secret]") -> DataFrame:
     """The result of ``find_secrets`` with each secret's span in ``text`` replaced; overlapping spans become one mask."""
-    def add(state: Column, span: Column) -> Column:
-        new = span["start"] >= state["at"]
-        kept = F.when(new, F.concat(state["text"], F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"]), F.lit(mask)))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), kept.otherwise(state["text"]).alias("text"))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    masked = F.aggregate("secrets", start, add, lambda s: F.concat(s["text"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
-    return found.withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(F.col("text"))).drop("secrets")
+    text = F.col("text")
+
+    def add_block(state: Column, block: Column) -> Column:
+        base = state["at"]
+        start = F.struct(base.alias("at"), F.array().cast("array<string>").alias("found"))
+
+        def masked(part: Column) -> Column:
+            """The text from where the last block ended, with this block's spans masked."""
+            def add(inner: Column, span: Column) -> Column:
+                before = F.substring(part, inner["at"] - base + 1, span["start"] - inner["at"])
+                kept = F.when(span["start"] >= inner["at"], F.concat(inner["found"], F.array(before, F.lit(mask)))).otherwise(inner["found"])
+                return F.struct(F.greatest(inner["at"], span["end"]).alias("at"), kept.alias("found"))
+            return F.aggregate(block, start, add, lambda end: _extended(state, end["at"], F.array_join(end["found"], "")))
+        return _bind(F.substring(text, base + 1, F.array_max(F.transform(block, lambda span: span["end"])) - base), masked)
+    whole = _bind(_in_blocks(F.col("secrets"), "string", add_block),
+                  lambda end: F.concat(F.array_join(end["found"], ""), F.substring(text, end["at"] + 1, F.length(text))))
+    return found.withColumn("text", F.when(F.size("secrets") > 0, whole).otherwise(text)).drop("secrets")
 
 
 def _joined(spans: Column) -> Column:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.session import run_folder
 
@@ -11,6 +14,24 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def unused_name(df: DataFrame) -> str:
+    """A column name that ``df`` doesn't have, for a helper column beside its own."""
+    name, taken = "helper", {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def keep_columns(documents: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``operator`` makes of the rows (doc_id, text), with all columns of ``documents``.
+
+    The other columns travel in one struct, so the operator neither sees nor replaces them, whatever their names."""
+    others = [column for column in documents.columns if column not in ("doc_id", "text")]
+    packed = [F.struct(*(documents[f"`{column}`"] for column in others)).alias("others")] if others else []
+    done = operator(documents.select("doc_id", "text", *packed))
+    return done.select(*(F.col("others").getField(column).alias(column) if column in others else column for column in documents.columns))
+
+
 class Workspace:
     """A fresh folder below the cluster's shared checkpoint folder.
 

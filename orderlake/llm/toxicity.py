@@ -34,8 +34,11 @@ SIGN = "[" + re.escape("".join(SIGNS)) + "]"
 LETTER = r"[^\W\d_]"
 DISGUISED = re.compile(
     rf"(?<![^\W_])(?:[^\W_][ .*_-]){{2,}}[^\W_](?![^\W_])"  # single letters with something between them
-    rf"|(?<!\w)(?:{LETTER}|{SIGN})*?(?:{LETTER}{SIGN}+{LETTER}|{SIGN}{LETTER})(?:{LETTER}|{SIGN})*"
-    rf"|{LETTER}*?({LETTER})\1\1{LETTER}*")
+    rf"|(?<!\w){LETTER}*+{SIGN}++{LETTER}(?:{LETTER}|{SIGN})*+"
+    rf"|(?<!{LETTER}){LETTER}*?({LETTER})\1\1{LETTER}*+"
+    # Long runs of signs before no letter, which are taken whole so that no search starts at each of their signs.
+    rf"|(?P<signs>(?={SIGN}{{16,}}+(?!{LETTER})){SIGN}+(?={SIGN}))")
+LONGEST_CACHED = 64  # letters of a disguised word that is worth remembering
 BETWEEN = re.compile(r"[ .*_-]")
 ALPHABET = 64  # the border, a to z, and classes of other letters
 UNKNOWN_LETTER = -math.log(10)  # log probability of each letter of an unknown word
@@ -43,7 +46,6 @@ SUBSTITUTED = -1.0  # log probability that a sign stands for a letter
 
 LABELLED_ROWS = 20_000  # labelled texts that the classifier is fitted on, at most
 BEGINNINGS = (4, 5, 6)  # bytes; shorter words count whole
-FEATURES = 5_000
 EVIDENCE = 3  # toxic texts that hold a beginning, at least
 PRIOR = 6.0  # weight of the overall toxic share in each beginning's own, in texts
 STRONGEST = 3
@@ -89,7 +91,7 @@ class Spelling(NamedTuple):
     letters: np.ndarray
     words: dict[str, float]
     unknown: float  # log probability of an unknown word, before its letters
-    longest: int
+    lengths: list[int]  # that words have
 
     @classmethod
     def learn(cls, texts: DataFrame, labelled: DataFrame) -> Spelling:
@@ -97,14 +99,17 @@ class Spelling(NamedTuple):
         found = labelled.select("text").mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
         count = {r.word: r.n for r in found.where(F.col("n") >= EVIDENCE).collect()}
         total = sum(count.values()) or 1
-        return cls(letter_model(texts), {w: math.log(n / total) for w, n in count.items()}, -math.log(total), max(map(len, count), default=1))
+        return cls(letter_model(texts), {w: math.log(n / total) for w, n in count.items()}, -math.log(total), sorted(set(map(len, count))))
 
     def split(self, letters: str) -> str:
         """Letters with the likeliest word breaks."""
-        best = [(0.0, 0)]
+        best, unknown = [(0.0, 0)], (-math.inf, 0)
         for end in range(1, len(letters) + 1):
-            best.append(max((best[start][0] + self.words.get(letters[start:end], self.unknown + UNKNOWN_LETTER * (end - start)), start)
-                            for start in range(max(0, end - self.longest), end)))
+            # An unknown word grows by a letter or begins with this one.
+            unknown = max((unknown[0] + UNKNOWN_LETTER, unknown[1]), (best[-1][0] + self.unknown + UNKNOWN_LETTER, end - 1))
+            known = ((best[end - n][0] + self.words[letters[end - n: end]], end - n)
+                     for n in self.lengths if n <= end and letters[end - n: end] in self.words)
+            best.append(max([unknown, *known]))
         found, end = [], len(letters)
         while end:
             start = best[end][1]
@@ -158,8 +163,12 @@ def restorer(spelling: Spelling):
     """A function that restores all disguised words of a text."""
     cached = lru_cache(100_000)(lambda word: restore_word(word, spelling))
 
+    def restore_match(match: re.Match) -> str:
+        word = match[0]
+        return word if match["signs"] else cached(word) if len(word) <= LONGEST_CACHED else restore_word(word, spelling)
+
     def restore(text: str) -> str:
-        return DISGUISED.sub(lambda m: cached(m[0]), text)
+        return DISGUISED.sub(restore_match, text)
     return restore
 
 
@@ -255,8 +264,8 @@ def fit(texts: DataFrame, labelled: DataFrame) -> Classifier:
     shared = spark.sparkContext.broadcast(spelling)
     found = (labelled.mapInArrow(_count_beginnings(shared), "code long, toxic long, texts long").groupBy("code")
              .agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts")))
-    # Only beginnings that lean towards toxic texts are evidence; at most FEATURES come to the driver.
-    best = found.where(f"toxic >= {EVIDENCE} and 2 * toxic >= texts").orderBy(F.desc(F.col("toxic") / (F.col("texts") + PRIOR)), "code").limit(FEATURES).collect()
+    # Only beginnings that lean towards toxic texts are evidence. The labelled rows, whose number is bounded, bound theirs.
+    best = found.where(f"toxic >= {EVIDENCE} and 2 * toxic >= texts").collect()
     code = np.array([r.code for r in best], np.int64).view(np.uint64)
     order = np.argsort(code)
     toxic, count = (np.array([r[k] for r in best], np.int64)[order] for k in ("toxic", "texts"))
