@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.functions import as_column, money_sum
 from orderlake.schemas import SILVER_COLUMNS
 from orderlake.sources.messages import parse_order_messages
-from orderlake.streaming.sinks import batch_partition_writer, current_result_writer
+from orderlake.streaming.sinks import appending_writer, current_result_writer
 
 WATERMARK = "10 minutes"
 TRIGGER_SECONDS = 10
@@ -101,4 +101,4 @@ def start_stream_to_silver(messages: DataFrame, silver_path: str, checkpoint: st
                            available_now: bool = False) -> StreamingQuery:
     """Append live silver rows, each micro-batch written exactly once."""
     rows = live_silver_rows(messages, ingested_at)
-    return _start(rows, "append", batch_partition_writer(silver_path), checkpoint, available_now)
+    return _start(rows, "append", appending_writer(silver_path), checkpoint, available_now)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.ml.serving import score_requests
-from orderlake.streaming.sinks import batch_partition_writer
+from orderlake.streaming.sinks import appending_writer
 
 
 def start_request_scoring(model: PipelineModel, requests: DataFrame, answers_path: str,
@@ -17,7 +17,7 @@ def start_request_scoring(model: PipelineModel, requests: DataFrame, answers_pat
     batch is retried, and the checkpoint skips answered requests on restart."""
     answers = score_requests(model, requests)
     stream = (answers.writeStream.outputMode("append")
-              .foreachBatch(batch_partition_writer(answers_path))
+              .foreachBatch(appending_writer(answers_path))
               .option("checkpointLocation", checkpoint))
     stream = stream.trigger(availableNow=True) if available_now else stream.trigger(processingTime="10 seconds")
     return stream.start()
