@@ -12,7 +12,9 @@ from orderlake.functions.parsing import (
     int64_from_text,
     is_decimal_text,
     is_integer_text,
+    money_parts,
     money_sum,
+    money_total,
     order_time_from_text,
     plain_customer_id,
     run_date_from_source_file,
@@ -21,7 +23,7 @@ from orderlake.functions.parsing import (
 
 __all__ = [
     "DECIMAL_TEXT", "INTEGER_TEXT", "MONEY", "ORDER_TIME_FORMAT", "as_column", "decimal_from_text",
-    "int32_from_text", "int64_from_text", "is_decimal_text", "is_integer_text", "money_sum",
+    "int32_from_text", "int64_from_text", "is_decimal_text", "is_integer_text", "money_parts", "money_sum", "money_total",
     "order_time_from_text", "plain_customer_id", "run_date_from_source_file",
     "without_outer_space",
 ]

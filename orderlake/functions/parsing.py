@@ -70,6 +70,18 @@ def without_outer_space(text: Column) -> Column:
     return F.regexp_replace(text, r"(?U)^\s+|\s+\z", "")
 
 
+def money_parts(amount: Column) -> tuple[Column, Column]:
+    """An amount as a fixed-point decimal, and as a double where it is too large for that."""
+    exact = amount.try_cast(MONEY)
+    return exact, F.when(exact.isNull(), amount.cast("double"))
+
+
+def money_total(exact: Column, large: Column) -> Column:
+    """The total, as a double, of the sums of both parts; null when no amount is non-null."""
+    total = exact.cast("double")
+    return F.when(total.isNull(), large).when(large.isNull(), total).otherwise(total + large)
+
+
 def money_sum(amount: Column) -> Column:
     """Order-independent sum of money amounts.
 
@@ -77,9 +89,8 @@ def money_sum(amount: Column) -> Column:
     re-partitioned or retried job could report another total. Amounts are summed
     as fixed-point decimals, those too large for that as doubles, and the total is
     returned as a double; null when no amount is non-null."""
-    exact = amount.try_cast(MONEY)
-    total, rest = F.sum(exact).cast("double"), F.sum(F.when(exact.isNull(), amount.cast("double")))
-    return F.when(total.isNull(), rest).when(rest.isNull(), total).otherwise(total + rest)
+    exact, large = money_parts(amount)
+    return money_total(F.sum(exact), F.sum(large))
 
 
 def utc_datetime(value: dt.datetime | str) -> dt.datetime:

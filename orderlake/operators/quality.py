@@ -63,6 +63,16 @@ LANDING_RULES = (
 )
 
 
+# What a single line can break; a guest checkout without a customer is a good line.
+LINE_RULES = tuple(rule for rule in LANDING_RULES if rule.column != "customer_id")
+
+
+def broken_columns(rules=LINE_RULES) -> Column:
+    """The sorted header names of the rules that a line itself breaks; empty for a good line."""
+    broken = F.array(*[F.when(rule.unexpected(), F.lit(rule.header)) for rule in rules])
+    return F.sort_array(F.filter(broken, lambda header: header.isNotNull()))
+
+
 def meets_share(good: Column, total: Column, mostly: float) -> Column:
     """good >= mostly * total, in exact decimal arithmetic."""
     share = F.lit(Decimal(str(mostly)))

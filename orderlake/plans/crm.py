@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.ml.report import classification_report
+from orderlake.operators.persons import merge_duplicate_customers as merge_persons
 from orderlake.operators.profile import customer_profile as build_profile
 from orderlake.plans.churn import churn_labels
 from orderlake.plans.common import LABELLED_CTES, RUN_TIME, SILVER_CTE, money_sum_sql, silver
 from orderlake.schemas import CRM_COLUMNS
-from orderlake.session import run_folder, use_utc
+from orderlake.session import run_folder, shared_root, use_utc
 from orderlake.sources.landing import read_table
 from orderlake.sources.tables import merge_current, read_stored, write_version
 
@@ -78,6 +79,12 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_profile(read_table(spark, data_dir, "customer_updates"), silver(spark, data_dir), _crm(spark, data_dir))
 
 
+def merge_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One golden record per person, whose accounts are found through shared email addresses."""
+    shared_root(spark)
+    return merge_persons(read_table(spark, data_dir, "customer_updates"))
+
+
 # DuckDB SQL stating what each job above returns; the tests compare the jobs with it.
 
 RANK_CHURN_RISK_SQL = """SELECT CAST(row_number() OVER (ORDER BY churn_probability DESC, monetary DESC NULLS LAST, customer_id) AS INTEGER) AS rank,
@@ -106,6 +113,16 @@ score AS (SELECT {_PLAIN_ID} AS id, churn_probability, scored_at FROM crm_scores
 SELECT id AS customer_id, full_name, email, country, coalesce(orders, 0) AS orders, revenue, last_order, churn_probability, scored_at
 FROM master FULL JOIN worth USING (id) FULL JOIN score USING (id)"""
 
+MERGE_DUPLICATE_CUSTOMERS_SQL = r"""WITH RECURSIVE
+addresses AS (SELECT DISTINCT customer_id, lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS address FROM customer_updates WHERE regexp_matches(email, '\S')),
+reached AS (SELECT DISTINCT customer_id, customer_id AS other FROM customer_updates
+            UNION SELECT r.customer_id, b.customer_id FROM reached r JOIN addresses a ON a.customer_id = r.other JOIN addresses b USING (address)),
+persons AS (SELECT customer_id AS account, min(other) AS person FROM reached GROUP BY ALL)
+SELECT person AS customer_id, list_sort(list(DISTINCT account)) AS accounts,
+       arg_max_null(full_name, (updated_at, change_id)) AS full_name, arg_max_null(email, (updated_at, change_id)) AS email,
+       arg_max_null(phone, (updated_at, change_id)) AS phone, arg_max_null(country, (updated_at, change_id)) AS country
+FROM customer_updates c JOIN persons p ON p.account = c.customer_id GROUP BY person"""
+
 
 def report_sql(pairs: str) -> str:
     """DuckDB classification report over a ``pairs(y, p)`` relation."""
