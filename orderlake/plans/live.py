@@ -26,9 +26,13 @@ from orderlake.streaming.live import (
     start_stream_to_silver,
 )
 from orderlake.streaming.requests import start_request_scoring
+from orderlake.streaming.scores import order_lines, read_live_scores, start_live_scores
 from orderlake.streaming.sinks import read_appended, read_current_result
 from orderlake.streaming.sources import stream_table
 
+# The order topic holds every order from this time on.
+LIVE_SINCE = dt.datetime(2023, 3, 1, tzinfo=dt.timezone.utc)
+
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
@@ -86,6 +90,24 @@ def score_requests_stream(spark: SparkSession, data_dir: str, model_path: str |
     return read_appended(spark, f"{folder}/answers", score_requests(model, requests).schema)
 
 
+def live_churn_scores(spark: SparkSession, data_dir: str, model_path: str | None = None, folder: str | None = None,
+                      live_since: dt.datetime = LIVE_SINCE, as_of: dt.datetime = RUN_TIME, scored_at: dt.datetime = RUN_TIME) -> DataFrame:
+    """Update the churn scores of every customer who orders, as the orders stream in, and return the CRM table.
+
+    The landing lines supply the orders from before ``live_since``. The saved churn model is trained first when none is given."""
+    use_utc(spark)
+    folder = folder or run_folder(spark, "live_churn_scores")
+    if model_path is None:
+        model_path = train(spark, data_dir, f"{folder}/training").model_path
+    model = load_model(spark, model_path)
+    landing = stream_table(spark, data_dir, "landing_lines", read_table(spark, data_dir, "landing_lines").schema)
+    crm = read_table(spark, data_dir, "crm_scores")
+    lines = order_lines(landing, _messages(spark, data_dir), live_since, as_of)
+    query = start_live_scores(model, lines, crm, f"{folder}/scores", f"{folder}/checkpoint", as_of, scored_at, available_now=True)
+    query.awaitTermination()
+    return read_live_scores(crm, f"{folder}/scores")
+
+
 # DuckDB SQL stating what each job above returns; the tests compare the jobs with it.
 
 STREAM_TO_SILVER_SQL = f"""WITH {PARSED_MESSAGES_CTE}

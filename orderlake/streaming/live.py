@@ -17,8 +17,8 @@ WATERMARK = "10 minutes"
 TRIGGER_SECONDS = 10
 
 
-def _start(frame: DataFrame, mode: str, writer, checkpoint: str, available_now: bool,
-           trigger_seconds: int = TRIGGER_SECONDS) -> StreamingQuery:
+def start_writing(frame: DataFrame, mode: str, writer, checkpoint: str, available_now: bool,
+                  trigger_seconds: int = TRIGGER_SECONDS) -> StreamingQuery:
     stream = (frame.writeStream.outputMode(mode).foreachBatch(writer)
               .option("checkpointLocation", checkpoint))
     if available_now:
@@ -50,7 +50,7 @@ def write_snapshot_stream(aggregate: DataFrame, target: str, checkpoint: str, av
     trigger replaces it (read it with
     :func:`orderlake.streaming.sinks.read_current_result`), and the checkpoint
     lets a restart resume without recounting."""
-    return _start(aggregate, "complete", current_result_writer(target), checkpoint, available_now, trigger_seconds)
+    return start_writing(aggregate, "complete", current_result_writer(target), checkpoint, available_now, trigger_seconds)
 
 
 def start_live_order_metrics(messages: DataFrame, gold_path: str, checkpoint: str,
@@ -74,7 +74,7 @@ def live_daily_totals(messages: DataFrame) -> DataFrame:
 def start_live_daily_metrics(messages: DataFrame, path: str, checkpoint: str,
                              available_now: bool = False) -> StreamingQuery:
     """Update-mode daily metrics: a table of one row per order date."""
-    return _start(live_daily_totals(messages), "update", current_result_writer(path, ["order_date"]), checkpoint, available_now)
+    return start_writing(live_daily_totals(messages), "update", current_result_writer(path, ["order_date"]), checkpoint, available_now)
 
 
 def live_silver_rows(messages: DataFrame, ingested_at=None) -> DataFrame:
@@ -101,4 +101,4 @@ def start_stream_to_silver(messages: DataFrame, silver_path: str, checkpoint: st
                            available_now: bool = False) -> StreamingQuery:
     """Append live silver rows, each micro-batch written exactly once."""
     rows = live_silver_rows(messages, ingested_at)
-    return _start(rows, "append", appending_writer(silver_path), checkpoint, available_now)
+    return start_writing(rows, "append", appending_writer(silver_path), checkpoint, available_now)
