@@ -38,15 +38,16 @@ DISGUISED = re.compile(
     rf"|(?<!{LETTER}){LETTER}*?({LETTER})\1\1{LETTER}*+"
     # Long runs of signs before no letter, which are taken whole so that no search starts at each of their signs.
     rf"|(?P<signs>(?={SIGN}{{16,}}+(?!{LETTER})){SIGN}+(?={SIGN}))")
+COUNTED_WORDS = 500_000  # distinct words that a task counts before it passes them on
 LONGEST_CACHED = 64  # letters of a disguised word that is worth remembering
 BETWEEN = re.compile(r"[ .*_-]")
 ALPHABET = 64  # the border, a to z, and classes of other letters
 UNKNOWN_LETTER = -math.log(10)  # log probability of each letter of an unknown word
 SUBSTITUTED = -1.0  # log probability that a sign stands for a letter
 
-LABELLED_ROWS = 20_000  # labelled texts that the classifier is fitted on, at most
 BEGINNINGS = (4, 5, 6)  # bytes; shorter words count whole
 EVIDENCE = 3  # toxic texts that hold a beginning, at least
+RAREST = 2e-7  # share of all words or texts below which one is unknown, so that what a task holds stays bounded
 PRIOR = 6.0  # weight of the overall toxic share in each beginning's own, in texts
 STRONGEST = 3
 WORD_BYTES = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
@@ -79,11 +80,21 @@ def letter_model(texts: DataFrame) -> np.ndarray:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total: Counter[str] = Counter()
+
+    def counted() -> pa.RecordBatch:
+        return pa.record_batch([pa.array(total, pa.string()), pa.array(total.values(), pa.int64())], ["word", "n"])
     for batch in batches:
         for text in batch.column(0):
             total.update(re.findall(f"{LETTER}+", (text.as_py() or "").lower()))
-    if total:
-        yield pa.record_batch([pa.array(total, pa.string()), pa.array(total.values(), pa.int64())], ["word", "n"])
+        if len(total) > COUNTED_WORDS:
+            yield counted()
+            total.clear()
+    yield counted()
+
+
+def _fewest(total: int) -> int:
+    """Occurrences among ``total`` from which on a word or a beginning is known."""
+    return max(EVIDENCE, math.ceil(RAREST * total))
 
 
 class Spelling(NamedTuple):
@@ -94,11 +105,12 @@ class Spelling(NamedTuple):
     lengths: list[int]  # that words have
 
     @classmethod
-    def learn(cls, texts: DataFrame, labelled: DataFrame) -> Spelling:
+    def learn(cls, texts: DataFrame, labelled: DataFrame, work: Workspace) -> Spelling:
         """Letters come from all ``texts``, words from the ``labelled``; a word rarer than EVIDENCE can't be evidence."""
-        found = labelled.select("text").mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-        count = {r.word: r.n for r in found.where(F.col("n") >= EVIDENCE).collect()}
-        total = sum(count.values()) or 1
+        found = work.keep(labelled.select("text").mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")))
+        total = found.agg(F.sum("n")).first()[0] or 1
+        known = found.where(F.col("n") >= _fewest(total)).toArrow()
+        count = dict(zip(known["word"].to_pylist(), known["n"].to_pylist(), strict=True))
         return cls(letter_model(texts), {w: math.log(n / total) for w, n in count.items()}, -math.log(total), sorted(set(map(len, count))))
 
     def split(self, letters: str) -> str:
@@ -228,10 +240,10 @@ def _count_beginnings(spelling):
         restore = restorer(spelling.value)
         for batch in batches:
             label = batch.column(1).to_numpy()
-            for low, _, text, code in _beginnings(batch.column(0), restore):
-                pair = np.unique(np.rec.fromarrays([code, text]))
-                code, at = np.unique(pair.f0, return_inverse=True)
-                toxic = np.bincount(at, weights=label[low + pair.f1]).astype(np.int64)
+            for low, rows, text, code in _beginnings(batch.column(0), restore):
+                code, at = np.unique(code, return_inverse=True)
+                at, text = np.divmod(np.unique(at * rows + text), rows)  # a text counts once for each of its beginnings
+                toxic = np.bincount(at, weights=label[low + text]).astype(np.int64)
                 yield pa.record_batch([pa.array(code.view(np.int64)), pa.array(toxic), pa.array(np.bincount(at))], ["code", "toxic", "texts"])
     return run
 
@@ -247,34 +259,45 @@ def _evidence(classifier):
     return run
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Weights and intercept of a slightly regularised logistic regression, by Newton's method."""
-    x = np.column_stack([x, np.ones(len(x))])
-    weights = np.zeros(x.shape[1])
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        weights += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(weights)), x.T @ (y - p) - 0.1 * weights)
-    return weights
+def _logistic(rows: DataFrame) -> np.ndarray:
+    """Weights and intercept of a slightly regularised logistic regression over (evidence, toxic), by Newton's method.
 
-
-def fit(texts: DataFrame, labelled: DataFrame) -> Classifier:
-    """Learns from ``labelled`` (text, toxic); the letter probabilities cover all ``texts`` (text)."""
+    Each step sums the slope and the curvature over all rows; only these sums reach the driver."""
+    x = [*(F.col("evidence")[i] for i in range(STRONGEST)), F.lit(1.0)]
+    pairs = [(i, j) for i in range(len(x)) for j in range(i + 1)]
+    weights = np.zeros(len(x))
+    for _ in range(25):
+        odds = sum(float(w) * value for w, value in zip(weights, x, strict=True))
+        p = 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), odds))))
+        sums = np.array(rows.agg(*(F.sum(value * (F.col("toxic") - p)) for value in x), *(F.sum(x[i] * x[j] * p * (1 - p)) for i, j in pairs)).first())
+        curvature = 0.1 * np.eye(len(x))
+        for (i, j), value in zip(pairs, sums[len(x):], strict=True):
+            curvature[i, j] += value
+            curvature[j, i] = curvature[i, j]
+        step = np.linalg.solve(curvature, sums[:len(x)] - 0.1 * weights)
+        weights += step
+        if np.abs(step).max() < 1e-9:
+            break
+    return weights.round(9)  # the order of summation shows in later digits only
+
+
+def fit(texts: DataFrame, labelled: DataFrame, work: Workspace) -> Classifier:
+    """Learns from all ``labelled`` (text, toxic); the letter probabilities cover all ``texts`` (text)."""
     spark = texts.sparkSession
-    spelling = Spelling.learn(texts, labelled)
+    spelling = Spelling.learn(texts, labelled, work)
     shared = spark.sparkContext.broadcast(spelling)
+    total = labelled.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
     found = (labelled.mapInArrow(_count_beginnings(shared), "code long, toxic long, texts long").groupBy("code")
              .agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts")))
-    # Only beginnings that lean towards toxic texts are evidence. The labelled rows, whose number is bounded, bound theirs.
-    best = found.where(f"toxic >= {EVIDENCE} and 2 * toxic >= texts").collect()
-    code = np.array([r.code for r in best], np.int64).view(np.uint64)
+    # Only beginnings that lean towards toxic texts are evidence.
+    best = found.where((F.col("toxic") >= _fewest(total.n)) & (2 * F.col("toxic") >= F.col("texts"))).toArrow()
+    code = best["code"].to_numpy().view(np.uint64)
     order = np.argsort(code)
-    toxic, count = (np.array([r[k] for r in best], np.int64)[order] for k in ("toxic", "texts"))
-    total = labelled.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
     share = (total.toxic or 0) / max(total.n, 1)
-    classifier = Classifier(spelling, code[order], toxic, count, share, np.zeros(STRONGEST + 1))
-    rows = labelled.mapInArrow(_evidence(spark.sparkContext.broadcast(classifier)), "evidence array<double>, toxic int").collect()
-    if rows:
-        classifier = classifier._replace(weights=_logistic(np.array([r.evidence for r in rows]), np.array([r.toxic for r in rows])))
+    classifier = Classifier(spelling, code[order], best["toxic"].to_numpy()[order], best["texts"].to_numpy()[order], share, np.zeros(STRONGEST + 1))
+    if total.n:
+        rows = work.keep(labelled.mapInArrow(_evidence(spark.sparkContext.broadcast(classifier)), "evidence array<double>, toxic int"))
+        classifier = classifier._replace(weights=_logistic(rows))
     return classifier
 
 
@@ -302,17 +325,15 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def fit_labelled(documents: DataFrame, labels: DataFrame, work: Workspace, labelled_rows: int = LABELLED_ROWS) -> Classifier:
-    """The classifier for ``documents`` (doc_id, text, ...), from ``labels`` (doc_id, toxic, ...) that aren't held out.
+def fit_labelled(documents: DataFrame, labels: DataFrame, work: Workspace) -> Classifier:
+    """The classifier for ``documents`` (doc_id, text, ...), from all ``labels`` (doc_id, toxic, ...) that aren't held out.
 
-    Of these, the ``labelled_rows`` first by hash are used. A doc_id labelled twice
-    counts as toxic if one label says so; null labels are left out."""
-    chosen = (labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows))
+    A doc_id labelled twice counts as toxic if one label says so; null labels are left out."""
+    known = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     texts = documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    # At most ``labelled_rows`` ids.
-    labelled = work.keep(texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic"))
-    return fit(texts.select("text"), labelled)
+    # The labels grow with the corpus, so they are merged with the texts and not sent to every executor.
+    labelled = work.keep(texts.where(~held_out(F.col("doc_id"))).join(known.hint("merge"), "doc_id").select("text", "toxic"))
+    return fit(texts.select("text"), labelled, work)
 
 
 TOXIC = 0.7
