@@ -56,6 +56,8 @@ def deduplicate_silver(silver: DataFrame) -> DataFrame:
     """One silver row per distinct combination of the eight source fields.
 
     Null-safe and exact. The load stamp and revenue follow from the key within one
-    load, so any copy may be kept. Spark aggregates map-side first, so a line
-    repeated millions of times is collapsed before the shuffle."""
-    return silver.dropDuplicates(SILVER_SOURCE_KEY).select(*SILVER_COLUMNS)
+    load, so any copy may be kept. Rows are dealt out by key first: a well compressed
+    file holds far more distinct lines than one task should keep in memory."""
+    # Price is left out, as grouping treats 0.0 and -0.0 as equal and would deal the rows out again.
+    dealt = silver.repartition(*(name for name in SILVER_SOURCE_KEY if name != "price"))
+    return dealt.dropDuplicates(SILVER_SOURCE_KEY).select(*SILVER_COLUMNS)

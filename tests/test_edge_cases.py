@@ -153,3 +153,9 @@ def test_money_sum_is_the_same_for_any_partitioning(spark):
     df = spark.createDataFrame(amounts, "revenue double")
     totals = {df.repartition(n).agg(money_sum(F.col("revenue"))).first()[0] for n in (1, 3, 7, 16)}
     assert len(totals) == 1
+
+
+def test_silver_lines_are_dealt_out_before_they_are_grouped(spark):
+    text = "invoice string, stock_code string, description string, quantity string, invoice_date string, price string, customer_id string, country string"
+    plan = deduplicate_silver(conform_transactions(spark.createDataFrame([], text)))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
