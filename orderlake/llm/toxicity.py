@@ -278,7 +278,7 @@ def _logistic(rows: DataFrame) -> np.ndarray:
         weights += step
         if np.abs(step).max() < 1e-9:
             break
-    return weights.round(9)  # the order of summation shows in later digits only
+    return weights.round(12)  # the order of summation shows in later digits only
 
 
 def fit(texts: DataFrame, labelled: DataFrame, work: Workspace) -> Classifier:
