@@ -205,7 +205,7 @@ class ByteBPE:
         total, width = 0, 1
         while width < 2 * min(size.max(initial=0), LONGEST_ROW):  # lengths of 1, 2, 3-4, 5-8 and so on
             rows = np.flatnonzero((size > width // 2) & (size <= width))
-            step = max(1, (1 << 21) // width)
+            step = max(1, (1 << 18) // width)
             for some in (rows[i: i + step] for i in range(0, len(rows), step)):
                 column = np.arange(width)
                 inside = column < size[some, None]

@@ -56,13 +56,16 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def free_memory() -> None:
-    """Gives back what a finished task holds, since its worker goes on to other tasks."""
+    """Gives back what finished work holds, since the allocator and the worker would keep it through later tasks."""
     _powers.cache_clear()
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()  # what numpy has freed
 
 
 def pieces(column: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(index of the first text, bytes, offsets) of consecutive whole texts; nulls are empty."""
+    """(index of the first text, bytes, offsets) of consecutive whole texts; nulls are empty.
+
+    Memory that earlier batches and these pieces no longer use is given back at the end."""
     column = pc.fill_null(pc.cast(column, pa.large_binary()), b"")
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64)[column.offset: column.offset + len(column) + 1]
@@ -73,12 +76,14 @@ def pieces(column: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[i
         high = min(high, len(column))
         yield low, data[offsets[low]: offsets[high]], offsets[low: high + 1] - offsets[low]
         low = high
+    del column, data, offsets
+    free_memory()
 
 
 def span_codes(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold_case: bool = False) -> np.ndarray:
     """A 64-bit code of the bytes in each span."""
     n = len(data)
-    power, inverse = _powers(1 << max(21, (n + 1).bit_length()))
+    power, inverse = _powers(1 << max(16, (n + 1).bit_length()))
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_byte_codes(fold_case)[data] * power[:n], out=sums[1:])
     return mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
