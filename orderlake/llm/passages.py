@@ -198,17 +198,18 @@ def remove_repeated_passages(documents: DataFrame, work: Workspace, window: int
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash"), "text")
     anchors = texts.mapInArrow(_anchors(window), "anchor long, id long, text_hash long, at int, new boolean")
     shared = anchors.where("new").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    runs = (anchors.join(shared.select("anchor", (F.col("n") > CROWDED).alias("crowded")), "anchor").groupBy(*key)
-            .agg(F.sort_array(F.collect_set(F.struct("at", "crowded"))).alias("runs")))
+    # A stored step lets go of its shuffles: anchors, stretches and texts don't take up disk at the same time.
+    runs = work.keep(anchors.join(shared.select("anchor", (F.col("n") > CROWDED).alias("crowded")), "anchor").groupBy(*key)
+                     .agg(F.sort_array(F.collect_set(F.struct("at", "crowded"))).alias("runs")))
     stretches = work.keep(texts.dropDuplicates(key).join(runs, key).select(*key, "text", "runs").mapInArrow(_stretches(window), STRETCH))
 
     distinct = stretches.groupBy("stretch").agg(F.min("id").alias("id"), F.first("route", True).alias("route"), F.first("words", True).alias("words"))
     shards = max(1, stretches.count() // SHARD_ROWS)
     earliest = distinct.groupBy(F.pmod("route", F.lit(shards)).alias("shard")).applyInArrow(_earliest(window), "stretch long, earliest array<long>")
     starts = F.expr("filter(transform(earliest, (x, i) -> if(x < id, at + i, null)), x -> x is not null)")
-    found = (stretches.select(*key, "at", "stretch").join(earliest, "stretch").select(*key, starts.alias("starts"))
-             .where("size(starts) > 0").groupBy(*key).agg(F.flatten(F.collect_list("starts")).alias("starts"))
-             .select(F.struct(*key, "starts").alias(helper)))
+    found = work.keep(stretches.select(*key, "at", "stretch").join(earliest, "stretch").select(*key, starts.alias("starts"))
+                      .where("size(starts) > 0").groupBy(*key).agg(F.flatten(F.collect_list("starts")).alias("starts")))
+    found = found.select(F.struct(*key, "starts").alias(helper))
     joined = (documents.join(found, (F.col("doc_id") == F.col(f"{helper}.id")) & (F.xxhash64("text") == F.col(f"{helper}.text_hash")), "left")
               .withColumn(helper, F.col(f"{helper}.starts")))
     schema = T.StructType([*documents.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])

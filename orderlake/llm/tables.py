@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,11 +33,26 @@ def keep_columns(documents: DataFrame, operator: Callable[[DataFrame], DataFrame
     return done.select(*(F.col("others").getField(column).alias(column) if column in others else column for column in documents.columns))
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def removed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries that run inside have their shuffle files removed when they end, not when the driver collects its garbage."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 class Workspace:
     """A fresh folder below the cluster's shared checkpoint folder.
 
     ``keep`` writes a DataFrame there and reads it back, which cuts its lineage
-    in a way that survives the loss of any executor."""
+    in a way that survives the loss of any executor. Nothing needs the shuffles
+    behind a stored result, so they don't take up disk any longer."""
 
     def __init__(self, spark: SparkSession, job: str):
         self.spark, self.root, self.count = spark, run_folder(spark, job), 0
@@ -44,5 +60,6 @@ class Workspace:
     def keep(self, df: DataFrame) -> DataFrame:
         self.count += 1
         path = f"{self.root}/{self.count}"
-        df.write.parquet(path)
+        with removed_shuffles(self.spark):
+            df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
